@@ -1,0 +1,114 @@
+"""Keyed Parquet tables that take upserts, one folder per hash bucket of the key.
+
+Plain Parquet has no MERGE, so an upsert rewrites only the buckets its keys fall in:
+the new contents of those buckets (untouched rows plus the updates) are staged in the
+shared checkpoint folder, which cuts the lineage to the table being replaced, and then
+written back with dynamic partition overwrite, which replaces exactly the buckets present
+in the output.  Rows are never deleted; a table that needs deletes carries a flag column and
+writes tombstones, so a bucket never empties and every replaced bucket has output rows.
+"""
+
+import uuid
+from collections.abc import Sequence
+
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+from ledgerlake.sources.tables import BUCKET, checkpoint_dir
+
+DEFAULT_BUCKETS = 16
+
+
+def bucket_of(keys: Sequence[str], buckets: int) -> Column:
+    return F.pmod(F.xxhash64(*[F.col(k) for k in keys]), F.lit(buckets)).cast("int")
+
+
+def _path(spark: SparkSession, path: str):
+    jvm = spark.sparkContext._jvm
+    p = jvm.org.apache.hadoop.fs.Path(path)
+    return p, p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+
+
+def path_exists(spark: SparkSession, path: str) -> bool:
+    p, fs = _path(spark, path)
+    return fs.exists(p)
+
+
+def remove_own_folder(spark: SparkSession, path: str) -> None:
+    """Delete a staging folder this process created earlier in the same run."""
+    p, fs = _path(spark, path)
+    fs.delete(p, True)
+
+
+class Staging:
+    """Staging folders under the checkpoint directory, removed when the block exits."""
+
+    def __init__(self, spark: SparkSession):
+        self.spark = spark
+        self.made: list[str] = []
+
+    def __enter__(self) -> "Staging":
+        return self
+
+    def __exit__(self, *exc) -> None:
+        for path in self.made:
+            remove_own_folder(self.spark, path)
+
+    def stage(self, df: DataFrame, partition_by: Sequence[str] = ()) -> DataFrame:
+        path = f"{checkpoint_dir(self.spark).rstrip('/')}/staging/{uuid.uuid4().hex}"
+        writer = df.write.mode("errorifexists")
+        if partition_by:
+            writer = writer.partitionBy(*partition_by)
+        writer.parquet(path)
+        self.made.append(path)
+        return self.spark.read.parquet(path)
+
+
+def write_keyed(df: DataFrame, path: str, keys: Sequence[str], buckets: int = DEFAULT_BUCKETS) -> None:
+    """Create or replace a keyed table.  Each bucket is written by one task."""
+    (
+        df.withColumn(BUCKET, bucket_of(keys, buckets))
+        .repartition(BUCKET)
+        .write.mode("overwrite")
+        .partitionBy(BUCKET)
+        .parquet(path)
+    )
+
+
+def read_keyed(spark: SparkSession, path: str) -> DataFrame:
+    return spark.read.parquet(path)
+
+
+def upsert_keyed(
+    spark: SparkSession,
+    path: str,
+    updates: DataFrame,
+    keys: Sequence[str],
+    buckets: int = DEFAULT_BUCKETS,
+) -> None:
+    """Insert or replace rows by key.  ``updates`` holds at most one row per key and the
+    table's columns (without the bucket).  Keys compare NULL-safe."""
+    if not path_exists(spark, path):
+        write_keyed(updates, path, keys, buckets)
+        return
+    with Staging(spark) as staging:
+        staged = staging.stage(updates.withColumn(BUCKET, bucket_of(keys, buckets)))
+        touched = [r[0] for r in staged.select(BUCKET).distinct().collect()]
+        if not touched:
+            return
+        existing = read_keyed(spark, path).where(F.col(BUCKET).isin(touched))
+        update_keys = staged.select(*[F.col(k).alias(f"_u_{k}") for k in keys])
+        match = None
+        for k in keys:
+            cond = existing[k].eqNullSafe(update_keys[f"_u_{k}"])
+            match = cond if match is None else match & cond
+        survivors = existing.join(update_keys, match, "left_anti")
+        content = survivors.unionByName(staged.select(*existing.columns))
+        fresh = staging.stage(content.repartition(BUCKET), partition_by=[BUCKET])
+        (
+            fresh.repartition(BUCKET)
+            .write.mode("overwrite")
+            .option("partitionOverwriteMode", "dynamic")
+            .partitionBy(BUCKET)
+            .parquet(path)
+        )
