@@ -3,7 +3,7 @@
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from ledgerlake.functions.text import WHITESPACE, strip_whitespace
+from ledgerlake.functions.text import WHITESPACE
 
 # Bounds of a valid amount (both inclusive) and the threshold above which it is large.
 AMOUNT_MIN = 0.0
@@ -26,14 +26,15 @@ def is_amount_text(col: Column) -> Column:
 
 
 def parse_amount(col: Column) -> Column:
-    """The double nearest the number the text denotes, or NULL when it is not a number."""
-    bare = F.regexp_replace(strip_whitespace(col), "_", "")
-    low = F.lower(bare)
-    value = (
-        F.when(low.isin("nan", "+nan", "-nan"), F.lit(float("nan")))
-        .when(low.isin("inf", "+inf", "infinity", "+infinity"), F.lit(float("inf")))
-        .when(low.isin("-inf", "-infinity"), F.lit(float("-inf")))
-        .otherwise(bare.try_cast("double"))
+    """The double nearest the number the text denotes, or NULL when it is not a number.
+
+    Once the shape is checked, white space can only pad the ends and underscores only
+    separate digits, so one character-class replace leaves text Spark's cast reads exactly
+    (it knows 'inf', 'infinity' and 'nan' in any case, signed or not, but not a signed
+    'nan', which is why NaN is recognised first)."""
+    bare = F.regexp_replace(col, f"[{WHITESPACE}_]", "")
+    value = F.when(F.lower(col).contains("nan"), F.lit(float("nan"))).otherwise(
+        bare.try_cast("double")
     )
     return F.when(is_amount_text(col), value)
 

@@ -2,7 +2,8 @@
 
 Missing values follow the daily job: a profile with no email counts as the text 'null'
 (missing), a profile with no signup date counts as the default date (passes), and a
-transaction with a NULL amount or date fails.
+transaction with a NULL amount or date fails.  Each function reads the named columns of
+the record it is applied to.
 """
 
 from pyspark.sql import Column
@@ -30,36 +31,29 @@ def email_ok(email: Column) -> Column:
     return F.coalesce(email, F.lit(MISSING_EMAIL)) != F.lit(MISSING_EMAIL)
 
 
-def profile_ok(email: Column = F.col("email"), signup_date: Column = F.col("signup_date")) -> Column:
-    return email_ok(email) & profile_date_ok(signup_date)
+def profile_ok() -> Column:
+    return email_ok(F.col("email")) & profile_date_ok(F.col("signup_date"))
 
 
-def profile_failure(
-    email: Column = F.col("email"), signup_date: Column = F.col("signup_date")
-) -> Column:
+def profile_failure() -> Column:
     """First failing profile check, or NULL when the record passes."""
-    return F.when(~email_ok(email), F.lit(NULL_EMAIL)).when(
-        ~profile_date_ok(signup_date), F.lit(BAD_DATE)
+    return F.when(~email_ok(F.col("email")), F.lit(NULL_EMAIL)).when(
+        ~profile_date_ok(F.col("signup_date")), F.lit(BAD_DATE)
     )
 
 
-def transaction_ok(
-    amount: Column = F.col("amount"), transaction_date: Column = F.col("transaction_date")
-) -> Column:
-    value = parse_amount(amount)
-    return (
-        F.coalesce(amount_in_range(value), F.lit(False))
-        & transaction_date_ok(transaction_date)
+def transaction_ok() -> Column:
+    value = parse_amount(F.col("amount"))
+    return F.coalesce(amount_in_range(value), F.lit(False)) & transaction_date_ok(
+        F.col("transaction_date")
     )
 
 
-def transaction_failure(
-    amount: Column = F.col("amount"), transaction_date: Column = F.col("transaction_date")
-) -> Column:
+def transaction_failure() -> Column:
     """First failing transaction check, or NULL when the record passes."""
-    value = parse_amount(amount)
+    value = parse_amount(F.col("amount"))
     return (
         F.when(value.isNull(), F.lit(BAD_AMOUNT))
         .when(~amount_in_range(value), F.lit(OUT_OF_RANGE))
-        .when(~transaction_date_ok(transaction_date), F.lit(BAD_DATE))
+        .when(~transaction_date_ok(F.col("transaction_date")), F.lit(BAD_DATE))
     )
