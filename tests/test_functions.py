@@ -14,18 +14,17 @@ from ledgerlake.functions import (
 # Python's own float() and str.strip() are the behaviour these expressions reproduce.
 AMOUNTS = [
     "12", "12.", "12.50", ".5", "-3", "+4.25", "1e2", "1E-2", "1.5e+3", "1_250.50", "1e1_0",
-    " 7 ", "\t8\n", " 9　", "nan", "NaN", "-nan", "+inf", "-Infinity", "INF",
+    " 7 ", "\t8\n", "\u00a09\u3000", "nan", "NaN", "-nan", "+inf", "-Infinity", "INF",
     "", "abc", "12d", "0x1p3", "$19.99", "1,5", "1__0", "--3", "_1", "1_", "1._5", ".", "e5",
-    "N/A", "1 000", "١٢",
+    "N/A", "1 000", "\u0661\u0662",
 ]
 
 
 def python_float(text):
+    """Python's float(), except that non-ASCII digits do not count as digits."""
+    if any(ch.isdigit() and not ch.isascii() for ch in text):
+        return None
     try:
-        if text.strip() != text.strip(" \t\n\r\x0b\x0c\x1c\x1d\x1e\x1f\x85\xa0                　"):
-            return None
-        if any(ch.isdigit() and not ch.isascii() for ch in text):
-            return None
         return float(text)
     except ValueError:
         return None
@@ -48,9 +47,9 @@ def test_parse_amount_matches_python_float(spark):
 def test_clean_category_examples(spark):
     cases = {
         "  Food ! ": "Food ",
-        "Café & Bakery": "Caf  Bakery",
-        "Électronique": "lectronique",
-        "　Books ": "Books",
+        "Caf\u00e9 & Bakery": "Caf  Bakery",
+        "\u00c9lectronique": "lectronique",
+        "\u3000Books\u00a0": "Books",
         "Home  &  Garden": "Home    Garden",
         "@#$": "",
         "toys\U0001f9f8": "toys",

@@ -34,7 +34,7 @@ TXN_FILE = [
     "t04,3,2024-02-09 09:00:00,30,Books",
     "t05,4,2024-02-01 08:00:00,-5,Toys",
     "t05,4,2024-02-02 08:00:00,5,Books",
-    "t06,6,2024-03-01 00:00:00,0,Café",
+    "t06,6,2024-03-01 00:00:00,0,Caf\u00e9",
     "t07,7,2024-03-02,1000000,@#$",
     "t08,7,2024-03-03 00:00:00,1000000.01,Books",
     "t09,99,2024-03-04 00:00:00,1e2,Books",
