@@ -3,12 +3,13 @@
 The kept record of a key is the greatest by a fixed order, and "greatest" is associative,
 so the winner over all records ever seen equals the greater of the stored winner and the
 batch's winner.  A store therefore keeps, per key, the raw winner (passing or not: a failing
-winner still hides older records), and derives the silver row from it.
+winner still hides older records) in the same row as the silver row derived from it.
 
 Every batch is applied idempotently so that a retried batch (a restarted stream re-running
 its last uncommitted micro-batch) gives the same tables as one clean run: each state row
 records the batch that last changed it and the value it had before, and a batch always starts
-from the value before itself.  Rollup totals are kept the same way, updated by the
+from the value before itself.  A batch reads only the rows of its own keys and rewrites only
+the hash buckets those keys fall in.  Rollup totals are kept the same way, updated by the
 difference between each key's old and new silver row, so a batch costs work in proportion to
 its own size, not to the table's.
 """
@@ -60,20 +61,24 @@ class Rollup:
 
 
 class Store:
-    """Paths of one source's state, silver table and rollups."""
+    """One source's incrementally kept silver table and its rollups.
+
+    The silver table is a keyed table whose rows carry, beside the silver columns, the raw
+    winner of the key (kept even when it fails a check, since it still hides older records),
+    the winner before the last change, the batch of that change and whether the key is live.
+    State and silver row are one row, so one write updates both.  ``silver()`` is the table
+    as consumers see it: live keys, silver columns only."""
 
     def __init__(
         self,
         spark: SparkSession,
         rules: Rules,
-        state_path: str,
-        silver_path: str | None = None,
+        silver_path: str,
         rollups: Sequence[Rollup] = (),
         buckets: int = DEFAULT_BUCKETS,
     ):
         self.spark = spark
         self.rules = rules
-        self.state_path = state_path
         self.silver_path = silver_path
         self.rollups = list(rollups)
         self.buckets = buckets
@@ -105,9 +110,9 @@ class Store:
             key, F.struct(*[F.col(c) for c in rules.order]).alias("_batch_winner")
         )
         with Staging(self.spark) as staging:
-            if path_exists(self.spark, self.state_path):
+            if path_exists(self.spark, self.silver_path):
                 before = (
-                    read_keyed(self.spark, self.state_path)
+                    read_keyed(self.spark, self.silver_path)
                     .join(winners.select(key), key, "left_semi")
                     .select(
                         key,
@@ -118,7 +123,9 @@ class Store:
                 )
                 step = winners.join(before, key, "left")
             else:
-                step = winners.withColumn("_before", F.lit(None).cast(winners.schema["_batch_winner"].dataType))
+                step = winners.withColumn(
+                    "_before", F.lit(None).cast(winners.schema["_batch_winner"].dataType)
+                )
             step = staging.stage(
                 step.select(
                     key,
@@ -126,30 +133,18 @@ class Store:
                     F.greatest(F.col("_before"), F.col("_batch_winner")).alias("_after"),
                 )
             )
-            upsert_keyed(
-                self.spark,
-                self.state_path,
-                step.select(
-                    key,
-                    F.col("_after").alias("winner"),
-                    F.col("_before").alias("previous"),
-                    F.lit(batch).cast("long").alias("batch"),
-                ),
-                [key],
-                self.buckets,
-            )
             after_rows = rules.finish(step.select(key, *self._fields("_after")))
-            if self.silver_path:
-                live = after_rows.select(*rules.columns, F.lit(True).alias(LIVE))
-                dead = step.select(key).join(after_rows.select(key), key, "left_anti")
-                dead = dead.select(
-                    *[
-                        F.col(c) if c == key else F.lit(None).cast(live.schema[c].dataType).alias(c)
-                        for c in rules.columns
-                    ],
-                    F.lit(False).alias(LIVE),
-                )
-                upsert_keyed(self.spark, self.silver_path, live.unionByName(dead), [key], self.buckets)
+            silver_columns = [c for c in rules.columns if c != key]
+            marked = after_rows.withColumn("_found", F.lit(True))
+            rows = step.join(marked, key, "left").select(
+                key,
+                F.col("_after").alias("winner"),
+                F.col("_before").alias("previous"),
+                F.lit(batch).cast("long").alias("batch"),
+                F.coalesce(F.col("_found"), F.lit(False)).alias(LIVE),
+                *silver_columns,
+            )
+            upsert_keyed(self.spark, self.silver_path, rows, [key], self.buckets)
             if self.rollups:
                 before_rows = rules.finish(
                     step.where(F.col("_before").isNotNull()).select(key, *self._fields("_before"))
@@ -208,7 +203,7 @@ def transactions_merge(spark: SparkSession, source_dir: str, out_dir: str | None
     """Build the silver transaction table from the delivered records, then upsert the
     landed transaction lines into it."""
     run = out_dir or new_run_dir(spark, "transactions_merge")
-    store = Store(spark, TRANSACTION_RULES, f"{run}/transaction_state", f"{run}/silver_transactions")
+    store = Store(spark, TRANSACTION_RULES, f"{run}/silver_transactions")
     merge_batch(store, history.transaction_records(spark, source_dir), 0)
     return merge_batch(store, daily.transaction_scan(spark, source_dir), 1)
 
@@ -217,6 +212,6 @@ def profile_merge(spark: SparkSession, source_dir: str, out_dir: str | None = No
     """Build the silver profile table from the delivered records, then upsert the landed
     profile lines into it."""
     run = out_dir or new_run_dir(spark, "profile_merge")
-    store = Store(spark, PROFILE_RULES, f"{run}/profile_state", f"{run}/silver_profile")
+    store = Store(spark, PROFILE_RULES, f"{run}/silver_profile")
     merge_batch(store, history.profile_records(spark, source_dir), 0)
     return merge_batch(store, daily.profile_scan(spark, source_dir), 1)

@@ -87,23 +87,25 @@ def upsert_keyed(
     buckets: int = DEFAULT_BUCKETS,
 ) -> None:
     """Insert or replace rows by key.  ``updates`` holds at most one row per key and the
-    table's columns (without the bucket).  Keys compare NULL-safe."""
+    table's columns (without the bucket).  Keys compare NULL-safe.  ``updates`` may be
+    computed from the table itself: the new bucket contents are staged before the table is
+    replaced."""
     if not path_exists(spark, path):
         write_keyed(updates, path, keys, buckets)
         return
+    updates = updates.withColumn(BUCKET, bucket_of(keys, buckets))
+    touched = [r[0] for r in updates.select(BUCKET).distinct().collect()]
+    if not touched:
+        return
+    existing = read_keyed(spark, path).where(F.col(BUCKET).isin(touched))
+    update_keys = updates.select(*[F.col(k).alias(f"_u_{k}") for k in keys])
+    match = None
+    for k in keys:
+        cond = existing[k].eqNullSafe(update_keys[f"_u_{k}"])
+        match = cond if match is None else match & cond
+    survivors = existing.join(update_keys, match, "left_anti")
+    content = survivors.unionByName(updates.select(*existing.columns))
     with Staging(spark) as staging:
-        staged = staging.stage(updates.withColumn(BUCKET, bucket_of(keys, buckets)))
-        touched = [r[0] for r in staged.select(BUCKET).distinct().collect()]
-        if not touched:
-            return
-        existing = read_keyed(spark, path).where(F.col(BUCKET).isin(touched))
-        update_keys = staged.select(*[F.col(k).alias(f"_u_{k}") for k in keys])
-        match = None
-        for k in keys:
-            cond = existing[k].eqNullSafe(update_keys[f"_u_{k}"])
-            match = cond if match is None else match & cond
-        survivors = existing.join(update_keys, match, "left_anti")
-        content = survivors.unionByName(staged.select(*existing.columns))
         fresh = staging.stage(content.repartition(BUCKET), partition_by=[BUCKET])
         (
             fresh.repartition(BUCKET)

@@ -78,24 +78,20 @@ def _trigger(writer, available_now: bool):
 
 
 def transaction_store(
-    spark: SparkSession, root: str, silver: bool = True, customer: bool = False, category: bool = False
+    spark: SparkSession, root: str, customer: bool = False, category: bool = False
 ) -> Store:
+    """The silver transaction table under ``root``, with the customer and category totals
+    tables when asked for."""
     rollups = []
     if customer:
         rollups.append(Rollup(f"{root}/customer_totals", ["customer_id"]))
     if category:
         rollups.append(Rollup(f"{root}/category_totals", ["category"]))
-    return Store(
-        spark,
-        TRANSACTION_RULES,
-        f"{root}/transaction_state",
-        f"{root}/silver_transactions" if silver else None,
-        rollups,
-    )
+    return Store(spark, TRANSACTION_RULES, f"{root}/silver_transactions", rollups)
 
 
 def profile_store(spark: SparkSession, root: str) -> Store:
-    return Store(spark, PROFILE_RULES, f"{root}/profile_state", f"{root}/silver_profile")
+    return Store(spark, PROFILE_RULES, f"{root}/silver_profile")
 
 
 def run_to_end(query: StreamingQuery) -> None:

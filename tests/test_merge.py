@@ -34,7 +34,6 @@ def test_batches_equal_one_batch_and_retries_change_nothing(spark, scratch_dir):
     store = Store(
         spark,
         TRANSACTION_RULES,
-        f"{scratch_dir}/state",
         f"{scratch_dir}/silver",
         [Rollup(f"{scratch_dir}/by_customer", ["customer_id"]), Rollup(f"{scratch_dir}/by_category", ["category"])],
         buckets=4,
@@ -54,7 +53,7 @@ def test_batches_equal_one_batch_and_retries_change_nothing(spark, scratch_dir):
 def test_profile_batches(spark, scratch_dir):
     first = profile_records(spark, [("1", "A", "B", "a@x", "2024-01-01"), ("2", "C", "D", "c@x", "2024-01-01")])
     second = profile_records(spark, [("1", "A", "B", "null", "2024-02-01"), ("3", "E", "F", "e@x", "2024-01-01")])
-    store = Store(spark, PROFILE_RULES, f"{scratch_dir}/pstate", f"{scratch_dir}/psilver", buckets=4)
+    store = Store(spark, PROFILE_RULES, f"{scratch_dir}/psilver", buckets=4)
     store.apply(first, 0)
     store.apply(second, 1)
     assert rows(store.silver()) == rows(silver.silver_profiles(first.unionByName(second)))
@@ -62,7 +61,7 @@ def test_profile_batches(spark, scratch_dir):
 
 
 def test_untouched_buckets_are_not_rewritten(spark, scratch_dir):
-    store = Store(spark, TRANSACTION_RULES, f"{scratch_dir}/s2", f"{scratch_dir}/v2", buckets=8)
+    store = Store(spark, TRANSACTION_RULES, f"{scratch_dir}/v2", buckets=8)
     many = [(f"id{i}", "c", "2024-01-01 00:00:00", "1", "Books") for i in range(40)]
     store.apply(transaction_records(spark, many), 0)
     before = {d: os.listdir(f"{scratch_dir}/v2/{d}") for d in os.listdir(f"{scratch_dir}/v2") if d.startswith("key_bucket=")}
