@@ -438,6 +438,7 @@ ORACLE_SQL: dict[str, str] = {
     "landing_audit": LANDING_AUDIT_SQL,
     "late_transactions": LATE_TRANSACTIONS_SQL,
     "raw_landing": RAW_LANDING_SQL,
+    "raw_text_landing": RAW_LANDING_SQL,
     "silver_profile": SILVER_PROFILE_SQL,
     "silver_transactions": SILVER_TRANSACTIONS_SQL,
     "silver_transactions_by_date": SILVER_TRANSACTIONS_BY_DATE_SQL,

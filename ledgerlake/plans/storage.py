@@ -4,6 +4,7 @@ import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from ledgerlake.plans import daily
 from ledgerlake.schema import (
@@ -14,12 +15,12 @@ from ledgerlake.schema import (
     SILVER_TRANSACTION_SCHEMA,
     TRANSACTIONS,
 )
+from ledgerlake.sources.text_files import read_text_lines
 from ledgerlake.sources.tables import (
     new_run_dir,
     read_partitioned,
     read_table,
     write_append,
-    write_new,
     write_overwrite,
     write_partitioned,
 )
@@ -59,6 +60,48 @@ def raw_landing(
     return read_landed(spark, land_lines(lines, raw_root, batch_id))
 
 
+TEXT_PARTITIONS = T.StructType(
+    [T.StructField("source", T.StringType()), T.StructField("file_path", T.StringType())]
+)
+
+
+def land_text_files(lines: DataFrame, raw_root: str, batch_id: str) -> str:
+    """Land each delivered file as a text file, create-only, under
+    ``<raw_root>/batch_id=<batch_id>/source=<source>/file_path=<delivered path>/``.
+
+    All lines of a file go to one task, written in line order, so each delivered file
+    becomes exactly one text file whose lines are the delivered lines."""
+    target = f"{raw_root.rstrip('/')}/batch_id={batch_id}"
+    (
+        lines.repartition("source", "file_path")
+        .sortWithinPartitions("source", "file_path", "line_no")
+        .select("source", "file_path", "line")
+        .write.mode("errorifexists")
+        .partitionBy("source", "file_path")
+        .text(target)
+    )
+    return target
+
+
+def read_text_landing(spark: SparkSession, target: str) -> DataFrame:
+    """Landed text files back as lines with their delivered path and line number."""
+    return read_text_lines(
+        spark, target, path_column="text_file", line_sep="\n", partitions=TEXT_PARTITIONS
+    ).select("source", "file_path", "line_no", "line")
+
+
+def raw_text_landing(
+    spark: SparkSession,
+    source_dir: str,
+    raw_root: str | None = None,
+    batch_id: str | None = None,
+) -> DataFrame:
+    """Land every delivered file as a text file and read the landing back as lines."""
+    raw_root = raw_root or f"{new_run_dir(spark, 'raw_text_landing')}/raw_text"
+    lines = delivered_lines(daily.profile_lines(spark, source_dir), daily.transaction_lines(spark, source_dir))
+    return read_text_landing(spark, land_text_files(lines, raw_root, batch_id or uuid.uuid4().hex))
+
+
 def table_overwrite(spark: SparkSession, source_dir: str, out_dir: str | None = None) -> DataFrame:
     """Create the silver transaction table, overwrite it with the same rows, read it back."""
     path = f"{out_dir or new_run_dir(spark, 'table_overwrite')}/silver_transactions"
@@ -93,16 +136,3 @@ def spending_after_profile_rerun(
     """The spending query after the silver profile job appended its rows twice."""
     profiles = table_append(spark, source_dir, out_dir)
     return daily.spending_with_profile_table(profiles, daily.silver_transaction_rows(spark, source_dir))
-
-
-__all__ = [
-    "delivered_lines",
-    "land_lines",
-    "raw_landing",
-    "read_landed",
-    "silver_transactions_partitioned",
-    "spending_after_profile_rerun",
-    "table_append",
-    "table_overwrite",
-    "write_new",
-]

@@ -6,7 +6,7 @@ import pytest
 from pyspark.errors import AnalysisException
 from pyspark.sql import functions as F
 
-from ledgerlake.plans.storage import delivered_lines, land_lines, read_landed
+from ledgerlake.plans.storage import delivered_lines, land_lines, land_text_files, read_landed, read_text_landing
 from ledgerlake.schema import SILVER_TRANSACTION_SCHEMA
 from ledgerlake.sources.tables import read_partitioned, read_table, write_append, write_overwrite, write_partitioned
 from ledgerlake.sources.text_files import read_text_lines
@@ -79,3 +79,28 @@ def test_text_reader_numbers_lines_across_files_and_splits(spark, scratch_dir):
         assert sorted(tuple(r) for r in got.collect()) == sorted(expected)
     finally:
         spark.conf.unset("spark.sql.files.maxPartitionBytes")
+
+
+def test_text_landing_round_trip_is_exact(spark, scratch_dir):
+    # Made-up delivered files with a byte-order mark, blank and padded lines, quotes,
+    # Unicode, a repeated header and a file of one line.
+    files = {
+        "landing/transactions/2024-07-01/a.csv": [
+            "\ufefftransaction_id,customer_id,transaction_date,amount,category",
+            "t1,1,2024-07-01 00:00:00,5,\u3000Toys\u00a0",
+            "",
+            "   ",
+            't2,1,2024-07-01 00:00:00,"1,5",Caf\u00e9',
+            "transaction_id,customer_id,transaction_date,amount,category",
+            "t3 , 2 , x , y , z ,extra",
+        ],
+        "landing/transactions/2024-07-01/a_retry1.csv": ["h"],
+    }
+    tlines = lines_df(spark, files)
+    plines = tlines.limit(0)
+    both = delivered_lines(plines, tlines)
+    target = land_text_files(both, f"{scratch_dir}/raw_text", "b1")
+    got = sorted(tuple(r) for r in read_text_landing(spark, target).collect())
+    assert got == sorted(tuple(r) for r in both.collect())
+    with pytest.raises(AnalysisException):
+        land_text_files(both, f"{scratch_dir}/raw_text", "b1")
