@@ -21,37 +21,49 @@ def valid_profiles(profiles: DataFrame) -> DataFrame:
     return profiles.where(profile_ok())
 
 
-def with_profile_date_parts(profiles: DataFrame) -> DataFrame:
-    """Add ``year``, ``month`` and ``day``: the three '-' parts of the signup date as text
-    (a NULL date takes the default date's parts)."""
+def profile_silver_columns() -> list:
+    """The eight silver profile columns of a profile record: the five fields as delivered
+    and the three '-' parts of the signup date as text (a NULL date takes the default
+    date's parts)."""
     parts = dash_parts(F.coalesce(F.col("signup_date"), F.lit(DEFAULT_SIGNUP_DATE)))
-    return profiles.select(
-        *PROFILE_FIELDS,
+    return [
+        *[F.col(c) for c in PROFILE_FIELDS],
         F.get(parts, 0).alias("year"),
         F.get(parts, 1).alias("month"),
         F.get(parts, 2).alias("day"),
-    )
+    ]
+
+
+def with_profile_date_parts(profiles: DataFrame) -> DataFrame:
+    """Add ``year``, ``month`` and ``day`` to profile records."""
+    return profiles.select(*profile_silver_columns())
 
 
 def enrich_profiles(profiles: DataFrame) -> DataFrame:
     """Checks, then date parts: the silver profile columns."""
-    return with_profile_date_parts(valid_profiles(profiles))
+    return valid_profiles(profiles).select(*profile_silver_columns())
 
 
-def enrich_transactions(transactions: DataFrame) -> DataFrame:
-    """Keep records that pass the amount and date checks and build the nine silver columns:
-    ids and date text as delivered, the parsed amount, the cleaned category, the large flag
-    and the first three '-' parts of the date."""
+def transaction_silver_columns() -> list:
+    """The nine silver transaction columns of a transaction record: ids and date text as
+    delivered, the parsed amount, the cleaned category, the large flag and the first three
+    '-' parts of the date."""
     value = parse_amount(F.col("amount"))
     parts = transaction_date_parts(F.col("transaction_date"))
-    return transactions.where(transaction_ok()).select(
-        "transaction_id",
-        "customer_id",
-        "transaction_date",
+    return [
+        F.col("transaction_id"),
+        F.col("customer_id"),
+        F.col("transaction_date"),
         value.alias("amount"),
         clean_category(F.col("category")).alias("category"),
         is_large(value).alias("is_large_transaction"),
         F.get(parts, 0).alias("year"),
         F.get(parts, 1).alias("month"),
         F.get(parts, 2).alias("day"),
-    )
+    ]
+
+
+def enrich_transactions(transactions: DataFrame) -> DataFrame:
+    """Keep records that pass the amount and date checks and build the nine silver
+    columns."""
+    return transactions.where(transaction_ok()).select(*transaction_silver_columns())

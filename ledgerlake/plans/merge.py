@@ -17,7 +17,7 @@ its own size, not to the table's.
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ledgerlake.functions import round_money
@@ -26,7 +26,8 @@ from ledgerlake.operators.dedup import (
     TRANSACTION_ORDER_BY_CATEGORY,
     keep_greatest,
 )
-from ledgerlake.operators.enrich import enrich_profiles, enrich_transactions
+from ledgerlake.operators.checks import profile_ok, transaction_ok
+from ledgerlake.operators.enrich import profile_silver_columns, transaction_silver_columns
 from ledgerlake.plans import daily, history
 from ledgerlake.schema import SILVER_PROFILE_COLUMNS, SILVER_TRANSACTION_COLUMNS
 from ledgerlake.sources.keyed import DEFAULT_BUCKETS, Staging, path_exists, read_keyed, upsert_keyed
@@ -37,18 +38,30 @@ LIVE = "_live"
 
 @dataclass(frozen=True)
 class Rules:
-    """How one source becomes silver rows."""
+    """How one source becomes silver rows: the key, the winner order, the check a winner
+    must pass and the silver columns built from it."""
 
     key: str
     order: Sequence[str]
-    finish: Callable[[DataFrame], DataFrame]
+    check: Callable[[], Column]
+    silver: Callable[[], list]
     columns: Sequence[str]
 
+    def finish(self, records: DataFrame) -> DataFrame:
+        """Silver rows of the records that pass the check."""
+        return records.where(self.check()).select(*self.silver())
+
 
 TRANSACTION_RULES = Rules(
-    "transaction_id", TRANSACTION_ORDER_BY_CATEGORY, enrich_transactions, SILVER_TRANSACTION_COLUMNS
+    "transaction_id",
+    TRANSACTION_ORDER_BY_CATEGORY,
+    transaction_ok,
+    transaction_silver_columns,
+    SILVER_TRANSACTION_COLUMNS,
+)
+PROFILE_RULES = Rules(
+    "customer_id", PROFILE_ORDER, profile_ok, profile_silver_columns, SILVER_PROFILE_COLUMNS
 )
-PROFILE_RULES = Rules("customer_id", PROFILE_ORDER, enrich_profiles, SILVER_PROFILE_COLUMNS)
 
 
 @dataclass(frozen=True)
@@ -126,31 +139,51 @@ class Store:
                 step = winners.withColumn(
                     "_before", F.lit(None).cast(winners.schema["_batch_winner"].dataType)
                 )
-            step = staging.stage(
-                step.select(
-                    key,
-                    "_before",
-                    F.greatest(F.col("_before"), F.col("_batch_winner")).alias("_after"),
-                )
+            step = step.select(
+                key,
+                "_before",
+                F.greatest(F.col("_before"), F.col("_batch_winner")).alias("_after"),
             )
-            after_rows = rules.finish(step.select(key, *self._fields("_after")))
-            silver_columns = [c for c in rules.columns if c != key]
-            marked = after_rows.withColumn("_found", F.lit(True))
-            rows = step.join(marked, key, "left").select(
+            step = staging.stage(self._silver_sides(step))
+            rows = step.select(
                 key,
                 F.col("_after").alias("winner"),
                 F.col("_before").alias("previous"),
                 F.lit(batch).cast("long").alias("batch"),
-                F.coalesce(F.col("_found"), F.lit(False)).alias(LIVE),
-                *silver_columns,
+                F.col(LIVE),
+                *[c for c in rules.columns if c != key],
             )
-            upsert_keyed(self.spark, self.silver_path, rows, [key], self.buckets)
             if self.rollups:
-                before_rows = rules.finish(
-                    step.where(F.col("_before").isNotNull()).select(key, *self._fields("_before"))
+                after_rows = step.where(F.col(LIVE)).select(*rules.columns)
+                before_rows = step.where(F.col("_before_live")).select(
+                    key, *[F.col(f"_before_{c}").alias(c) for c in rules.columns if c != key]
                 )
                 for rollup in self.rollups:
                     self._apply_rollup(rollup, before_rows, after_rows, batch)
+            upsert_keyed(self.spark, self.silver_path, rows, [key], self.buckets)
+
+    def _silver_sides(self, step: DataFrame) -> DataFrame:
+        """Beside each key's winner before and after the batch, whether each passes the
+        check and the silver columns each gives (``_before_``-prefixed for the old one).
+        Plain projections, computed once, in the job that stages the step."""
+        rules = self.rules
+        key = rules.key
+        others = [c for c in rules.columns if c != key]
+        before = step.select(key, "_before", "_after", *self._fields("_before")).select(
+            key,
+            "_before",
+            "_after",
+            (F.col("_before").isNotNull() & F.coalesce(rules.check(), F.lit(False))).alias("_before_live"),
+            *[col.alias(f"_before_{name}") for col, name in zip(rules.silver(), rules.columns) if name != key],
+        )
+        carried = ["_before", "_before_live", *[f"_before_{c}" for c in others]]
+        return before.select(key, "_after", *carried, *self._fields("_after")).select(
+            key,
+            "_after",
+            *carried,
+            F.coalesce(rules.check(), F.lit(False)).alias(LIVE),
+            *[col for col, name in zip(rules.silver(), rules.columns) if name != key],
+        )
 
     def _apply_rollup(
         self, rollup: Rollup, before_rows: DataFrame, after_rows: DataFrame, batch: int

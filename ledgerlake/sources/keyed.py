@@ -1,10 +1,8 @@
 """Keyed Parquet tables that take upserts, one folder per hash bucket of the key.
 
-Plain Parquet has no MERGE, so an upsert rewrites only the buckets its keys fall in:
-the new contents of those buckets (untouched rows plus the updates) are staged in the
-shared checkpoint folder, which cuts the lineage to the table being replaced, and then
-written back with dynamic partition overwrite, which replaces exactly the buckets present
-in the output.  Rows are never deleted; a table that needs deletes carries a flag column and
+Plain Parquet has no MERGE, so an upsert rewrites only the buckets its keys fall in: the
+new contents of those buckets (untouched rows plus the updates) are written back with
+dynamic partition overwrite, which replaces exactly the buckets present in the output.  Rows are never deleted; a table that needs deletes carries a flag column and
 writes tombstones, so a bucket never empties and every replaced bucket has output rows.
 """
 
@@ -87,9 +85,12 @@ def upsert_keyed(
     buckets: int = DEFAULT_BUCKETS,
 ) -> None:
     """Insert or replace rows by key.  ``updates`` holds at most one row per key and the
-    table's columns (without the bucket).  Keys compare NULL-safe.  ``updates`` may be
-    computed from the table itself: the new bucket contents are staged before the table is
-    replaced."""
+    table's columns (without the bucket).  Keys compare NULL-safe.
+
+    One job reads the touched buckets, replaces the updated keys and writes the buckets
+    back.  Dynamic partition overwrite writes into a job staging folder and swaps in the
+    new buckets only when the job commits, so reading the buckets being replaced is safe, a
+    retried task re-reads unchanged input, and a failed job leaves the table as it was."""
     if not path_exists(spark, path):
         write_keyed(updates, path, keys, buckets)
         return
@@ -104,13 +105,11 @@ def upsert_keyed(
         cond = existing[k].eqNullSafe(update_keys[f"_u_{k}"])
         match = cond if match is None else match & cond
     survivors = existing.join(update_keys, match, "left_anti")
-    content = survivors.unionByName(updates.select(*existing.columns))
-    with Staging(spark) as staging:
-        fresh = staging.stage(content.repartition(BUCKET), partition_by=[BUCKET])
-        (
-            fresh.repartition(BUCKET)
-            .write.mode("overwrite")
-            .option("partitionOverwriteMode", "dynamic")
-            .partitionBy(BUCKET)
-            .parquet(path)
-        )
+    (
+        survivors.unionByName(updates.select(*existing.columns))
+        .repartition(BUCKET)
+        .write.mode("overwrite")
+        .option("partitionOverwriteMode", "dynamic")
+        .partitionBy(BUCKET)
+        .parquet(path)
+    )
