@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 
 from ledgerlake.sources.tables import BUCKET, checkpoint_dir
 
+# Buckets set the upsert granularity: a batch rewrites the buckets its keys fall in.
 DEFAULT_BUCKETS = 16
 
 
@@ -63,10 +64,14 @@ class Staging:
 
 
 def write_keyed(df: DataFrame, path: str, keys: Sequence[str], buckets: int = DEFAULT_BUCKETS) -> None:
-    """Create or replace a keyed table.  Each bucket is written by one task."""
+    """Create or replace a keyed table.
+
+    Rows are rebalanced on the bucket: adaptive execution splits a large bucket into
+    tasks of the advisory partition size and packs small buckets together, so write tasks
+    stay bounded at any table size and each bucket gets few files."""
     (
         df.withColumn(BUCKET, bucket_of(keys, buckets))
-        .repartition(BUCKET)
+        .hint("rebalance", BUCKET)
         .write.mode("overwrite")
         .partitionBy(BUCKET)
         .parquet(path)
@@ -107,7 +112,7 @@ def upsert_keyed(
     survivors = existing.join(update_keys, match, "left_anti")
     (
         survivors.unionByName(updates.select(*existing.columns))
-        .repartition(BUCKET)
+        .hint("rebalance", BUCKET)
         .write.mode("overwrite")
         .option("partitionOverwriteMode", "dynamic")
         .partitionBy(BUCKET)

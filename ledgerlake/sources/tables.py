@@ -69,18 +69,14 @@ def read_table(spark: SparkSession, path: str, schema: T.StructType | None = Non
     return reader.parquet(path)
 
 
-def write_partitioned(df: DataFrame, path: str, columns: list[str], tasks: int | None = None) -> None:
+def write_partitioned(df: DataFrame, path: str, columns: list[str]) -> None:
     """Replace the folder with one folder level per partition column, in order.
 
-    Rows are range-partitioned on the partition columns plus a hash of the whole row: each
-    write task gets a contiguous run of partition values, so it writes few folders, and a
-    large partition value is split over several tasks instead of landing in one.  The hash is
-    deterministic, so a retried task writes the same rows."""
-    spark = df.sparkSession
-    tasks = tasks or int(spark.conf.get("spark.sql.shuffle.partitions"))
-    spread = F.xxhash64(*[F.col(c) for c in df.columns])
+    Rows are rebalanced on the partition columns: adaptive execution splits a large
+    partition value (a busy day) into tasks of the advisory size and packs small ones
+    together, so each task writes few folders and no task holds a whole large day."""
     (
-        df.repartitionByRange(tasks, *[F.col(c) for c in columns], spread)
+        df.hint("rebalance", *columns)
         .write.mode("overwrite")
         .partitionBy(*columns)
         .parquet(path)
