@@ -449,6 +449,7 @@ ORACLE_SQL: dict[str, str] = {
     "customer_totals": CUSTOMER_TOTALS_SQL,
     "category_totals": CATEGORY_TOTALS_SQL,
     "customer_spending": CUSTOMER_SPENDING_SQL,
+    "customer_spending_sql": CUSTOMER_SPENDING_SQL,
     "orphan_transactions": ORPHAN_TRANSACTIONS_SQL,
     "customers_without_transactions": CUSTOMERS_WITHOUT_TRANSACTIONS_SQL,
     "spending_by_signup_month": SPENDING_BY_SIGNUP_MONTH_SQL,

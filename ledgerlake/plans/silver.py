@@ -8,7 +8,14 @@ the aggregation, since they are not on the grouping key.
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from ledgerlake.operators.checks import profile_failure, profile_ok, transaction_failure, transaction_ok
+from ledgerlake.operators.checks import (
+    BAD_AMOUNT,
+    BAD_DATE,
+    profile_failure,
+    profile_ok,
+    transaction_failure,
+    transaction_ok,
+)
 from ledgerlake.operators.dedup import latest_profiles, transaction_winners
 from ledgerlake.operators.enrich import enrich_profiles, enrich_transactions
 
@@ -18,10 +25,24 @@ def silver_profiles(records: DataFrame) -> DataFrame:
     return enrich_profiles(latest_profiles(records))
 
 
-def silver_transactions(records: DataFrame, order_by: str = "category") -> DataFrame:
+def silver_transactions(
+    records: DataFrame, order_by: str = "category", on_malformed: str = "drop"
+) -> DataFrame:
     """One record per transaction id (see ``transaction_winners``), dropped when it fails a
-    check, then cleaned and enriched into the nine silver columns."""
-    return enrich_transactions(transaction_winners(records, order_by))
+    check, then cleaned and enriched into the nine silver columns.
+
+    With ``on_malformed="fail"`` a kept record whose amount is not a number or whose date
+    has no three '-' parts stops the job instead, naming the id; an amount out of range is
+    still dropped."""
+    kept = transaction_winners(records, order_by)
+    if on_malformed == "fail":
+        reason = transaction_failure()
+        unreadable = reason.isin(BAD_AMOUNT, BAD_DATE)
+        message = F.concat(F.lit("unreadable transaction "), F.col("transaction_id"), F.lit(": "), reason)
+        kept = kept.where(F.when(unreadable, F.raise_error(message)).isNull())
+    elif on_malformed != "drop":
+        raise ValueError(f"on_malformed must be 'drop' or 'fail', not {on_malformed!r}")
+    return enrich_transactions(kept)
 
 
 def vanished_profiles(records: DataFrame) -> DataFrame:

@@ -20,17 +20,28 @@ def data_lines(lines: DataFrame) -> DataFrame:
     return lines.where(F.col("line_no") > 1)
 
 
-def scan_fields(lines: DataFrame, fields: Sequence[str], keep: Sequence[str] = ()) -> DataFrame:
+def scan_fields(
+    lines: DataFrame, fields: Sequence[str], keep: Sequence[str] = (), on_malformed: str = "drop"
+) -> DataFrame:
     """Cut each data line into ``len(fields)`` named text fields.
 
-    Lines with fewer fields (blank lines included) are left out and fields after the last
+    Lines with fewer fields (blank lines included) are left out, or with
+    ``on_malformed="fail"`` stop the job with the file and line named; fields after the last
     name are ignored.  Output: ``file_path``, ``line_no``, ``keep`` columns, then the
     fields."""
     parts = split_fields(F.col("line"))
+    short = F.size("_fields") < len(fields)
+    if on_malformed == "fail":
+        message = F.concat(F.lit("short line "), F.col("file_path"), F.lit(":"), F.col("line_no").cast("string"))
+        keep_line = F.when(short, F.raise_error(message)).isNull()
+    elif on_malformed == "drop":
+        keep_line = ~short
+    else:
+        raise ValueError(f"on_malformed must be 'drop' or 'fail', not {on_malformed!r}")
     return (
         data_lines(lines)
         .select("file_path", "line_no", *keep, parts.alias("_fields"))
-        .where(F.size("_fields") >= len(fields))
+        .where(keep_line)
         .select(
             "file_path",
             "line_no",
@@ -40,15 +51,15 @@ def scan_fields(lines: DataFrame, fields: Sequence[str], keep: Sequence[str] = (
     )
 
 
-def profile_scan(lines: DataFrame, keep: Sequence[str] = ()) -> DataFrame:
+def profile_scan(lines: DataFrame, keep: Sequence[str] = (), on_malformed: str = "drop") -> DataFrame:
     """Landed profile lines as ``customer_id, first_name, last_name, email, signup_date``."""
-    return scan_fields(lines, PROFILE_FIELDS, keep)
+    return scan_fields(lines, PROFILE_FIELDS, keep, on_malformed)
 
 
-def transaction_scan(lines: DataFrame, keep: Sequence[str] = ()) -> DataFrame:
+def transaction_scan(lines: DataFrame, keep: Sequence[str] = (), on_malformed: str = "drop") -> DataFrame:
     """Landed transaction lines as ``transaction_id, customer_id, transaction_date, amount,
     category``."""
-    return scan_fields(lines, TRANSACTION_FIELDS, keep)
+    return scan_fields(lines, TRANSACTION_FIELDS, keep, on_malformed)
 
 
 def landing_audit(lines: DataFrame, source: str, expected_fields: int = 5) -> DataFrame:

@@ -2,12 +2,12 @@
 
 import pytest
 
-from ledgerlake.plans import daily, history, merge, refresh, storage
+from ledgerlake.plans import daily, history, merge, refresh, spending_sql, storage
 from ledgerlake.plans.reference_sql import ORACLE_SQL
 from tests.compare import diff, duckdb_rows, spark_rows
 from tests.conftest import data_dir
 
-MODULES = [history, daily, storage, refresh, merge]
+MODULES = [history, daily, storage, refresh, merge, spending_sql]
 
 
 def job(name):
@@ -38,3 +38,10 @@ def test_ordered_queries_keep_their_order(spark):
     top = [r["customer_id"] for r in daily.top_spenders(spark, source).orderBy("spend_rank").collect()]
     _, want_top = duckdb_rows(source, ORACLE_SQL["top_spenders"])
     assert top == [r[0] for r in want_top]
+
+
+def test_sql_report_equals_dataframe_report_in_order(spark):
+    source = data_dir("sf0.01")
+    by_sql = [tuple(r) for r in spending_sql.customer_spending_sql(spark, source).collect()]
+    by_frames = [tuple(r) for r in daily.customer_spending(spark, source).collect()]
+    assert by_sql == by_frames

@@ -1,5 +1,7 @@
 """Small hand-made deliveries whose silver and gold results are worked out by hand."""
 
+import pytest
+
 from ledgerlake.operators import rollups
 from ledgerlake.plans import quality, silver
 from ledgerlake.sources.lines import profile_scan, transaction_scan
@@ -128,3 +130,14 @@ def test_profile_quarantine(spark):
         for r in quality.profile_quarantine(lines_df(spark, {"p.csv": PROFILE_FILE})).collect()
     )
     assert got == [(5, "null_email"), (8, "bad_date"), (15, "short_row"), (16, "short_row")]
+
+
+def test_strict_mode_fails_on_malformed_input(spark):
+    lines = lines_df(spark, {"t.csv": TXN_FILE})
+    with pytest.raises(Exception, match="unreadable transaction (t12|transaction_id)"):
+        silver.silver_transactions(transaction_scan(lines), on_malformed="fail").collect()
+    with pytest.raises(Exception, match="short line p.csv:15"):
+        profile_scan(lines_df(spark, {"p.csv": PROFILE_FILE}), on_malformed="fail").collect()
+    clean = [TXN_FILE[0], TXN_FILE[1], "t08,7,2024-03-03 00:00:00,1000000.01,Books"]
+    got = silver.silver_transactions(transaction_scan(lines_df(spark, {"c.csv": clean})), on_malformed="fail")
+    assert [r["transaction_id"] for r in got.collect()] == ["t01"]
