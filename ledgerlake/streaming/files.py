@@ -57,13 +57,18 @@ def start_store(
     store: Store,
     scan: Callable[[DataFrame], DataFrame],
     available_now: bool = True,
+    first_batch: int = 0,
 ) -> StreamingQuery:
     """Keep ``store`` current as files arrive: scan each file's lines (header dropped by
-    position, short lines left out) and apply them as one batch."""
+    position, short lines left out) and apply them as one batch.
+
+    Micro-batch ``i`` is applied as store batch ``first_batch + i``.  A stream that takes
+    over a store already holding batches passes a ``first_batch`` above them, and the same
+    value on every restart, so that a re-run micro-batch is recognised as such."""
     rules = store.rules
 
     def apply_file(lines: DataFrame, batch_id: int) -> None:
-        store.apply(scan(lines).select(rules.key, *rules.order), batch_id)
+        store.apply(scan(lines).select(rules.key, *rules.order), first_batch + batch_id)
 
     writer = (
         read_delivered(spark, delivery_dir)
