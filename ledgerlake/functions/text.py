@@ -14,7 +14,9 @@ from pyspark.sql import functions as F
 WHITESPACE = r"\t\n\x0B\f\r\x1C-\x1F \x85\xA0\u1680\u2000-\u200A\u2028\u2029\u202F\u205F\u3000"
 
 _EDGE_WHITESPACE = rf"\A[{WHITESPACE}]+|[{WHITESPACE}]+\z"
-_NOT_KEPT = rf"[^a-zA-Z0-9{WHITESPACE}]"
+# Edge white space of the original text, or any character that is not kept.  Stripping the
+# ends first and then dropping characters removes exactly these, so one pass does both.
+_EDGES_OR_NOT_KEPT = rf"{_EDGE_WHITESPACE}|[^a-zA-Z0-9{WHITESPACE}]"
 
 
 def strip_whitespace(col: Column) -> Column:
@@ -26,7 +28,7 @@ def clean_category(col: Column) -> Column:
     """Strip white space from both ends, then drop every character that is not an ASCII
     letter, an ASCII digit or white space.  Inner spaces stay, nothing is re-trimmed and
     case is kept, so the result may be ''.  NULL stays NULL."""
-    return F.regexp_replace(strip_whitespace(col), _NOT_KEPT, "")
+    return F.regexp_replace(col, _EDGES_OR_NOT_KEPT, "")
 
 
 def split_fields(line: Column) -> Column:
