@@ -2,7 +2,7 @@
 
 import uuid
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -65,16 +65,20 @@ TEXT_PARTITIONS = T.StructType(
 )
 
 
-def land_text_files(lines: DataFrame, raw_root: str, batch_id: str) -> str:
-    """Land each delivered file as a text file, create-only, under
+def land_text_files(lines: DataFrame, raw_root: str, batch_id: str, tasks: int | None = None) -> str:
+    """Land each delivered file as text, create-only, under
     ``<raw_root>/batch_id=<batch_id>/source=<source>/file_path=<delivered path>/``.
 
-    All lines of a file go to one task, written in line order, so each delivered file
-    becomes exactly one text file whose lines are the delivered lines."""
+    Lines are range-partitioned on (source, file, line number) and sorted the same way, so
+    every part file holds a contiguous run of one file's lines and the parts of a file
+    follow its line order by task number.  A file holding a large share of all lines is
+    spread over several tasks instead of one."""
     target = f"{raw_root.rstrip('/')}/batch_id={batch_id}"
+    tasks = tasks or int(lines.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    order = [F.col("source"), F.col("file_path"), F.col("line_no")]
     (
-        lines.repartition("source", "file_path")
-        .sortWithinPartitions("source", "file_path", "line_no")
+        lines.repartitionByRange(tasks, *order)
+        .sortWithinPartitions(*order)
         .select("source", "file_path", "line")
         .write.mode("errorifexists")
         .partitionBy("source", "file_path")
@@ -84,10 +88,24 @@ def land_text_files(lines: DataFrame, raw_root: str, batch_id: str) -> str:
 
 
 def read_text_landing(spark: SparkSession, target: str) -> DataFrame:
-    """Landed text files back as lines with their delivered path and line number."""
-    return read_text_lines(
+    """Landed text files back as lines with their delivered path and line number: a
+    delivered file's parts are taken in task order and numbered on from each other."""
+    parts = read_text_lines(
         spark, target, path_column="text_file", line_sep="\n", partitions=TEXT_PARTITIONS
-    ).select("source", "file_path", "line_no", "line")
+    ).withColumn("_part", F.regexp_extract(F.col("text_file"), r"part-([0-9]+)", 1).cast("long"))
+    sizes = parts.groupBy("source", "file_path", "_part").agg(F.count(F.lit(1)).alias("_lines"))
+    earlier = Window.partitionBy("source", "file_path").orderBy("_part").rowsBetween(
+        Window.unboundedPreceding, -1
+    )
+    offsets = sizes.select(
+        "source", "file_path", "_part", F.coalesce(F.sum("_lines").over(earlier), F.lit(0)).alias("_offset")
+    )
+    return parts.join(offsets, ["source", "file_path", "_part"]).select(
+        "source",
+        "file_path",
+        (F.col("_offset") + F.col("line_no")).cast("int").alias("line_no"),
+        "line",
+    )
 
 
 def raw_text_landing(

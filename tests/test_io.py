@@ -104,3 +104,20 @@ def test_text_landing_round_trip_is_exact(spark, scratch_dir):
     assert got == sorted(tuple(r) for r in both.collect())
     with pytest.raises(AnalysisException):
         land_text_files(both, f"{scratch_dir}/raw_text", "b1")
+
+
+def test_text_landing_spreads_a_large_file_over_parts(spark, scratch_dir):
+    # One made-up file with most of the lines, beside two small ones.
+    files = {
+        "landing/transactions/2024-07-02/big.csv": ["h"] + [f"t{i},c,2024-07-02,{i},Books" for i in range(3000)],
+        "landing/transactions/2024-07-02/small.csv": ["h", "t,c,d,1,x"],
+        "landing/transactions/2024-07-03/tiny.csv": ["\ufeffh"],
+    }
+    tlines = lines_df(spark, files)
+    both = delivered_lines(tlines.limit(0), tlines)
+    target = land_text_files(both, f"{scratch_dir}/raw_text", "b1", tasks=6)
+    big = [d for d in os.listdir(f"{target}/source=transactions") if "big.csv" in d][0]
+    parts = [f for f in os.listdir(f"{target}/source=transactions/{big}") if f.startswith("part-") and f.endswith(".txt")]
+    assert len(parts) > 1
+    got = sorted(tuple(r) for r in read_text_landing(spark, target).collect())
+    assert got == sorted(tuple(r) for r in both.collect())
