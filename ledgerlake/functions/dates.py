@@ -39,15 +39,19 @@ def transaction_date_ok(transaction_date: Column) -> Column:
 def parse_timestamp(col: Column) -> Column:
     """Timestamp (no time zone) of 'yyyy-M-d H:m:s' text with one- or two-digit fields and
     any run of white space between date and time, or NULL when the text has another shape
-    or names no real time."""
+    or names no real time.
+
+    Once the shape is checked the text holds exactly six digit runs, so they are cut out
+    with one replace and a split rather than six regex group extractions."""
+    numbers = F.split(F.regexp_replace(col, "[^0-9]+", "-"), "-", -1)
 
     def part(i: int) -> Column:
-        return F.regexp_extract(col, _TIMESTAMP_PATTERN, i).cast("int")
+        return F.get(numbers, i).cast("int")
 
-    year = part(1)
+    year = part(0)
     return F.when(
         col.rlike(_TIMESTAMP_PATTERN) & (year >= 1),
-        F.try_make_timestamp_ntz(year, part(2), part(3), part(4), part(5), part(6)),
+        F.try_make_timestamp_ntz(year, part(1), part(2), part(3), part(4), part(5)),
     )
 
 
