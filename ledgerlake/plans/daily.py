@@ -191,7 +191,3 @@ def spending_with_profile_table(profile_table: DataFrame, transactions: DataFram
     return rollups.order_spending(
         rollups.spending_report(profile_table, transactions, profiles_distinct=False)
     )
-
-
-def total_rows(df: DataFrame) -> DataFrame:
-    return df.agg(F.count(F.lit(1)).alias("row_count"))

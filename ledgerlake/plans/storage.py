@@ -36,7 +36,7 @@ def delivered_lines(profile_lines: DataFrame, transaction_lines: DataFrame) -> D
 
 
 def land_lines(lines: DataFrame, raw_root: str, batch_id: str) -> str:
-    """Land lines create-only under ``<raw_root>/<batch_id>``, partitioned by source.
+    """Land lines create-only under ``<raw_root>/batch_id=<batch_id>``, partitioned by source.
     Landing into a target that already holds data fails and leaves it unchanged."""
     target = f"{raw_root.rstrip('/')}/batch_id={batch_id}"
     lines.write.mode("errorifexists").partitionBy("source").parquet(target)
