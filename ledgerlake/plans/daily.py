@@ -7,7 +7,6 @@ was stored.  The others return lazy DataFrames.
 """
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from ledgerlake.operators import rollups
 from ledgerlake.operators.enrich import enrich_transactions
