@@ -41,17 +41,17 @@ def parse_timestamp(col: Column) -> Column:
     any run of white space between date and time, or NULL when the text has another shape
     or names no real time.
 
-    Once the shape is checked the text holds exactly six digit runs, so they are cut out
-    with one replace and a split rather than six regex group extractions."""
+    Once the shape is checked the text holds exactly six digit runs, cut out with one
+    replace and a split.  The shape check gates only the year argument, so the split sits
+    outside any conditional branch and Spark computes it once per row."""
     numbers = F.split(F.regexp_replace(col, "[^0-9]+", "-"), "-", -1)
 
     def part(i: int) -> Column:
         return F.get(numbers, i).cast("int")
 
-    year = part(0)
-    return F.when(
-        col.rlike(_TIMESTAMP_PATTERN) & (year >= 1),
-        F.try_make_timestamp_ntz(year, part(1), part(2), part(3), part(4), part(5)),
+    valid = col.rlike(_TIMESTAMP_PATTERN) & (part(0) >= 1)
+    return F.try_make_timestamp_ntz(
+        F.when(valid, part(0)), part(1), part(2), part(3), part(4), part(5)
     )
 
 
