@@ -25,6 +25,30 @@ def is_amount_text(col: Column) -> Column:
     return col.rlike(AMOUNT_PATTERN)
 
 
+def _bare_number(col: Column) -> Column:
+    """The cast of a checked amount text, white space and digit separators removed."""
+    return F.regexp_replace(col, f"[{WHITESPACE}_]", "").try_cast("double")
+
+
+def amount_text_in_range(col: Column) -> Column:
+    """True when the text is a number (see ``is_amount_text``) from 0 to 1,000,000
+    inclusive; NaN and infinities fail, NULL gives NULL.
+
+    Equal to ``amount_in_range(parse_amount(col))``, but the shape check appears once: the
+    two bound comparisons read the plain cast, which is cheap, rather than the whole parse."""
+    return (
+        is_amount_text(col)
+        & ~F.lower(col).contains("nan")
+        & F.coalesce(amount_in_range(_bare_number(col)), F.lit(False))
+    )
+
+
+def checked_amount(col: Column) -> Column:
+    """The number of an amount text already known to be a number other than NaN (it passed
+    ``amount_text_in_range``): the plain cast, without the shape check."""
+    return _bare_number(col)
+
+
 def parse_amount(col: Column) -> Column:
     """The double nearest the number the text denotes, or NULL when it is not a number.
 
@@ -32,9 +56,8 @@ def parse_amount(col: Column) -> Column:
     separate digits, so one character-class replace leaves text Spark's cast reads exactly
     (it knows 'inf', 'infinity' and 'nan' in any case, signed or not, but not a signed
     'nan', which is why NaN is recognised first)."""
-    bare = F.regexp_replace(col, f"[{WHITESPACE}_]", "")
     value = F.when(F.lower(col).contains("nan"), F.lit(float("nan"))).otherwise(
-        bare.try_cast("double")
+        _bare_number(col)
     )
     return F.when(is_amount_text(col), value)
 

@@ -9,12 +9,8 @@ the record it is applied to.
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from ledgerlake.functions import (
-    amount_in_range,
-    parse_amount,
-    profile_date_ok,
-    transaction_date_ok,
-)
+from ledgerlake.functions import is_amount_text, profile_date_ok, transaction_date_ok
+from ledgerlake.functions.numbers import amount_text_in_range
 
 MISSING_EMAIL = "null"
 
@@ -43,17 +39,16 @@ def profile_failure() -> Column:
 
 
 def transaction_ok() -> Column:
-    value = parse_amount(F.col("amount"))
-    return F.coalesce(amount_in_range(value), F.lit(False)) & transaction_date_ok(
+    return F.coalesce(amount_text_in_range(F.col("amount")), F.lit(False)) & transaction_date_ok(
         F.col("transaction_date")
     )
 
 
 def transaction_failure() -> Column:
     """First failing transaction check, or NULL when the record passes."""
-    value = parse_amount(F.col("amount"))
+    amount = F.col("amount")
     return (
-        F.when(value.isNull(), F.lit(BAD_AMOUNT))
-        .when(~amount_in_range(value), F.lit(OUT_OF_RANGE))
+        F.when(~F.coalesce(is_amount_text(amount), F.lit(False)), F.lit(BAD_AMOUNT))
+        .when(~amount_text_in_range(amount), F.lit(OUT_OF_RANGE))
         .when(~transaction_date_ok(F.col("transaction_date")), F.lit(BAD_DATE))
     )

@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from ledgerlake.functions.numbers import checked_amount
 from ledgerlake.functions import (
     clean_category,
     dash_parts,
@@ -44,11 +45,12 @@ def enrich_profiles(profiles: DataFrame) -> DataFrame:
     return valid_profiles(profiles).select(*profile_silver_columns())
 
 
-def transaction_silver_columns() -> list:
+def transaction_silver_columns(checked: bool = False) -> list:
     """The nine silver transaction columns of a transaction record: ids and date text as
     delivered, the parsed amount, the cleaned category, the large flag and the first three
-    '-' parts of the date."""
-    value = parse_amount(F.col("amount"))
+    '-' parts of the date.  ``checked=True`` is for records that passed the checks, whose
+    amount needs no shape check again."""
+    value = checked_amount(F.col("amount")) if checked else parse_amount(F.col("amount"))
     parts = transaction_date_parts(F.col("transaction_date"))
     return [
         F.col("transaction_id"),
@@ -66,4 +68,4 @@ def transaction_silver_columns() -> list:
 def enrich_transactions(transactions: DataFrame) -> DataFrame:
     """Keep records that pass the amount and date checks and build the nine silver
     columns."""
-    return transactions.where(transaction_ok()).select(*transaction_silver_columns())
+    return transactions.where(transaction_ok()).select(*transaction_silver_columns(checked=True))

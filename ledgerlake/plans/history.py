@@ -8,8 +8,8 @@ lazy DataFrame; nothing runs until the caller acts on it.
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from ledgerlake.functions.numbers import amount_text_in_range, checked_amount
 from ledgerlake.functions import (
-    amount_in_range,
     clean_category as clean_category_text,
     dash_parts,
     is_large,
@@ -54,11 +54,10 @@ def parse_amount(spark: SparkSession, source_dir: str) -> DataFrame:
 
 def amount_range(spark: SparkSession, source_dir: str) -> DataFrame:
     """Records whose amount is a number from 0 to 1,000,000 inclusive."""
-    value = parse_amount_text(F.col("amount"))
     return (
         transaction_records(spark, source_dir)
-        .select("transaction_id", value.alias("amount"))
-        .where(amount_in_range(F.col("amount")))
+        .where(amount_text_in_range(F.col("amount")))
+        .select("transaction_id", checked_amount(F.col("amount")).alias("amount"))
     )
 
 

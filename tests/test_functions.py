@@ -3,6 +3,8 @@ import math
 import pytest
 from pyspark.sql import functions as F
 
+from ledgerlake.functions import amount_in_range
+from ledgerlake.functions.numbers import amount_text_in_range, checked_amount
 from ledgerlake.functions import (
     clean_category,
     parse_amount,
@@ -44,6 +46,22 @@ def test_parse_amount_matches_python_float(spark):
             assert got[text] == want, text
 
 
+def test_text_range_check_equals_parse_then_compare(spark):
+    bounds = ["0", "-0", "1000000", "1000000.01", "-0.01", "1e6", "1_000_000", " 999999.99 ", "inf", "-inf"]
+    df = spark.createDataFrame([(a,) for a in AMOUNTS + bounds] + [(None,)], "a string")
+    rows = df.select(
+        "a",
+        amount_text_in_range(F.col("a")).alias("fast"),
+        amount_in_range(parse_amount(F.col("a"))).alias("slow"),
+        parse_amount(F.col("a")).alias("value"),
+        checked_amount(F.col("a")).alias("checked"),
+    ).collect()
+    for r in rows:
+        assert bool(r["fast"]) == bool(r["slow"]), r["a"]
+        if r["fast"]:
+            assert r["checked"] == r["value"], r["a"]
+
+
 def test_clean_category_examples(spark):
     cases = {
         "  Food ! ": "Food ",
