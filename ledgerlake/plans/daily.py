@@ -41,10 +41,12 @@ def _out(spark: SparkSession, out_dir: str | None, label: str) -> str:
 
 
 def profile_scan(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Landed profile lines as positional text fields, header and short lines left out."""
     return scans.profile_scan(profile_lines(spark, source_dir))
 
 
 def transaction_scan(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Landed transaction lines as positional text fields, header and short lines left out."""
     return scans.transaction_scan(transaction_lines(spark, source_dir))
 
 
@@ -56,6 +58,7 @@ def landing_audit(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def late_transactions(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Scanned transaction lines dated two or more days before their file's drop date."""
     return quality.late_transactions(transaction_lines(spark, source_dir))
 
 
@@ -63,12 +66,14 @@ def late_transactions(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def silver_profile_rows(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Silver profile rows of the landed profile lines, not yet written anywhere."""
     return silver.silver_profiles(profile_scan(spark, source_dir))
 
 
 def silver_transaction_rows(
     spark: SparkSession, source_dir: str, order_by: str = "category"
 ) -> DataFrame:
+    """Silver transaction rows of the landed transaction lines, not yet written anywhere."""
     return silver.silver_transactions(transaction_scan(spark, source_dir), order_by)
 
 
@@ -122,6 +127,7 @@ def category_totals(spark: SparkSession, source_dir: str, out_dir: str | None =
 
 
 def spending_rows(spark: SparkSession, source_dir: str) -> DataFrame:
+    """The spending report of the landed files, unordered and not yet written."""
     return rollups.spending_report(
         silver_profile_rows(spark, source_dir), silver_transaction_rows(spark, source_dir)
     )
@@ -152,10 +158,12 @@ def customers_without_transactions(spark: SparkSession, source_dir: str) -> Data
 
 
 def spending_by_signup_month(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Profiles, spenders and their rounded total per signup year and month."""
     return rollups.spending_by_signup_month(spending_rows(spark, source_dir))
 
 
 def top_spenders(spark: SparkSession, source_dir: str, k: int = 100) -> DataFrame:
+    """The ``k`` highest spenders, ranked from 1."""
     return rollups.top_spenders(spending_rows(spark, source_dir), k)
 
 
@@ -179,6 +187,7 @@ def transaction_quarantine(
 
 
 def quarantine_summary(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Quarantined lines per source and reason, for the daily data-quality check."""
     return quality.quarantine_summary(
         quality.profile_quarantine(profile_lines(spark, source_dir)),
         quality.transaction_quarantine(transaction_lines(spark, source_dir)),

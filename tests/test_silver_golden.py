@@ -141,3 +141,18 @@ def test_strict_mode_fails_on_malformed_input(spark):
     clean = [TXN_FILE[0], TXN_FILE[1], "t08,7,2024-03-03 00:00:00,1000000.01,Books"]
     got = silver.silver_transactions(transaction_scan(lines_df(spark, {"c.csv": clean})), on_malformed="fail")
     assert [r["transaction_id"] for r in got.collect()] == ["t01"]
+
+
+def test_sql_report_matches_frames_with_repeated_profiles(spark):
+    from ledgerlake.plans.spending_sql import spending_report_sql
+
+    profiles = silver_profiles(spark)
+    twice = profiles.unionByName(profiles)
+    txns = silver_transactions(spark)
+    by_sql = [tuple(r) for r in spending_report_sql(spark, twice, txns).collect()]
+    by_frames = [
+        tuple(r)
+        for r in rollups.order_spending(rollups.spending_report(twice, txns, profiles_distinct=False)).collect()
+    ]
+    assert by_sql == by_frames
+    assert dict((r[0], r[-1]) for r in by_sql)["7"] == 2000000.0
