@@ -121,3 +121,14 @@ def test_text_landing_spreads_a_large_file_over_parts(spark, scratch_dir):
     assert len(parts) > 1
     got = sorted(tuple(r) for r in read_text_landing(spark, target).collect())
     assert got == sorted(tuple(r) for r in both.collect())
+
+
+def test_text_reader_handles_crlf_and_missing_final_break(spark, scratch_dir):
+    folder = f"{scratch_dir}/crlf"
+    os.makedirs(folder)
+    with open(f"{folder}/w.csv", "wb") as f:
+        f.write(b"h1,h2\r\na,1\r\n\r\nb,2")
+    got = sorted(
+        (r["line_no"], r["line"]) for r in read_text_lines(spark, folder).collect()
+    )
+    assert got == [(1, "h1,h2"), (2, "a,1"), (3, ""), (4, "b,2")]
