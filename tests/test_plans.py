@@ -33,3 +33,9 @@ def test_dedup_and_totals_aggregate_before_the_shuffle(spark):
     spending = physical(daily.spending_rows(spark, d))
     assert "partial_sum" in spending
     assert "partial_max" in spending
+
+
+def test_profile_transaction_pairs_join_inner_not_outer(spark):
+    plan = physical(history.profile_transaction_join(spark, data_dir("sf0.001")))
+    assert "LeftOuter" not in plan
+    assert "LeftAnti" in plan
