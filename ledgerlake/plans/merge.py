@@ -123,7 +123,8 @@ class Store:
             key, F.struct(*[F.col(c) for c in rules.order]).alias("_batch_winner")
         )
         with Staging(self.spark) as staging:
-            if path_exists(self.spark, self.silver_path):
+            exists = path_exists(self.spark, self.silver_path)
+            if exists:
                 before = (
                     read_keyed(self.spark, self.silver_path)
                     .join(winners.select(key), key, "left_semi")
@@ -144,7 +145,11 @@ class Store:
                 "_before",
                 F.greatest(F.col("_before"), F.col("_batch_winner")).alias("_after"),
             )
-            step = staging.stage(self._silver_sides(step))
+            step = self._silver_sides(step)
+            if exists or self.rollups:
+                # The step reads the table it will replace, or feeds several writes: stage it
+                # once so that every later read sees the same rows and nothing is recomputed.
+                step = staging.stage(step)
             rows = step.select(
                 key,
                 F.col("_after").alias("winner"),
