@@ -118,12 +118,14 @@ class PieceModel:
 
     def encode_words(self, words: Sequence[str]) -> list[bytes]:
         """The piece ids of each word, of at least one character, as 32-bit integers."""
+        if not words:
+            return []
         order = sorted(range(len(words)), key=lambda i: -len(words[i]))
         size = np.array([len(words[i]) for i in order])
         start = np.cumsum(size) - size
         codes = np.frombuffer("".join(words[i] for i in order).encode("utf-32-le", "surrogatepass"), np.uint32).astype(np.uint64)
         last, back = np.full(len(codes), _NONE), np.zeros(len(codes), np.int64)
-        for end in range(1, int(size.max(initial=0)) + 1):
+        for end in range(1, int(size.max()) + 1):
             open_rows = start[: np.searchsorted(-size, -end, "right")]
             hashes, found = np.zeros(len(open_rows), np.uint64), []
             for length in range(1, min(end, self.longest) + 1):
@@ -143,8 +145,8 @@ class PieceModel:
             first = back[at] > at - word_start[at]
             at = (at - back[at])[~first]
         ids = last[reached]
-        counts = np.add.reduceat(reached, start, dtype=np.int64) if len(words) else size
-        unspelled = np.logical_or.reduceat(ids < 0, np.cumsum(counts) - counts) if len(words) else size
+        counts = np.add.reduceat(reached, start, dtype=np.int64)
+        unspelled = np.logical_or.reduceat(ids < 0, np.cumsum(counts) - counts)
         packed, at = ids.astype("<i4").tobytes(), 0
         result = [b""] * len(words)
         for i, length, odd in zip(order, (4 * counts).tolist(), unspelled.tolist()):

@@ -166,6 +166,7 @@ def quality_scores(spark: SparkSession, source_dir: str) -> DataFrame:
     ).withColumn("predicted", (F.col("score") >= 0.3).cast("int"))
 
 
-def of_quality(documents: DataFrame, labels: DataFrame, threshold: float = 0.3) -> DataFrame:
-    """The documents that score at least ``threshold``, with all their columns."""
-    return documents.where(quality(F.col("text"), F.col("n_chars"), fit(documents, labels)) >= threshold)
+def of_quality(documents: DataFrame, labels: DataFrame, labelled: DataFrame, threshold: float = 0.3) -> DataFrame:
+    """The ``documents`` that score at least ``threshold``, with all their columns; the model learns
+    from the ``labelled`` documents."""
+    return documents.where(quality(F.col("text"), F.col("n_chars"), fit(labelled, labels)) >= threshold)

@@ -12,7 +12,7 @@ from typing import NamedTuple
 
 import numpy as np
 
-BLOCK_CHARS = 1 << 21
+BLOCK_CHARS = 1 << 19
 _BASE = np.uint64(0x9E3779B97F4A7C15)
 _INVERSE = np.uint64(pow(int(_BASE), -1, 1 << 64))
 
@@ -108,7 +108,7 @@ def shingles(texts: Sequence[str | None], length: int) -> tuple[np.ndarray, np.n
     return document[kept], total[kept]
 
 
-def chunks(texts: Sequence[str | None], most_chars: int = 2 * BLOCK_CHARS) -> Iterator[slice]:
+def chunks(texts: Sequence[str | None], most_chars: int = BLOCK_CHARS) -> Iterator[slice]:
     """Slices of ``texts`` that hold about ``most_chars`` characters, or one longer text."""
     start = size = 0
     for i, text in enumerate(texts):

@@ -249,6 +249,7 @@ def toxicity_scores(spark: SparkSession, source_dir: str) -> DataFrame:
     ).withColumn("predicted", (F.col("score") >= 0.5).cast("int"))
 
 
-def without_toxic(documents: DataFrame, labels: DataFrame, threshold: float = 0.5) -> DataFrame:
-    """The documents that score below ``threshold``, with all their columns."""
-    return documents.where(toxicity(F.col("text"), fit(documents, labels)) < threshold)
+def without_toxic(documents: DataFrame, labels: DataFrame, labelled: DataFrame, threshold: float = 0.5) -> DataFrame:
+    """The ``documents`` that score below ``threshold``, with all their columns; the model learns
+    from the ``labelled`` documents."""
+    return documents.where(toxicity(F.col("text"), fit(labelled, labels)) < threshold)
