@@ -10,16 +10,18 @@ that often.  The first counting point in each register is the same in two docume
 probability equal to their overlap.  Registers are banded, documents that share a band are
 candidates, and their real overlap decides.
 
-Documents with the same words in the same order form one class before any comparison.  In a
-band, the members are compared with one of them; only members that this leaves in different
-groups are then compared with each other, so large groups do not make all pairs.
+Documents with the same words in the same order form one class before any comparison.  The
+members of a band are compared with the one that shares most bands, which in a group of edited
+copies is the text they stem from.  Where this leaves a band with members of different groups, an
+exact search looks for links between them: with runs ordered by rarity, two documents that overlap
+enough share one of their rarest runs, at places that leave room for the rest.  So no link is lost,
+and large groups do not make all pairs.
 
 Texts without words (null, empty, symbols only) match only texts that are equal, null counting as
 empty.  Rows that repeat a doc_id count as one document.
 """
 
 from collections.abc import Iterator
-from functools import reduce
 
 import numpy as np
 import pandas as pd
@@ -35,6 +37,7 @@ SHINGLE = 5
 SIMILARITY = 0.8
 BANDS = 25
 ROWS = 5
+_SLOT_BITS = 18
 _DRAW = np.uint64(0x9E3779B97F4A7C15)
 
 
@@ -122,6 +125,59 @@ def _links(pairs: DataFrame, texts: DataFrame) -> DataFrame:
     return both.where(F.pandas_udf(_overlaps, "double")("text_a", "text_b") >= SIMILARITY).select("a", "b")
 
 
+def _tokens(texts: list[str | None]) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Text, hash and slot of every run of words; the copies of a run in a text have hashes of their own."""
+    document, run, count = _multiset(texts)
+    copy = np.arange(count.sum()) - np.repeat(np.cumsum(count) - count, count)
+    token = mix(np.repeat(run, count) + copy.astype(np.uint64) * _DRAW)
+    return np.repeat(document, count), token, (token >> np.uint64(64 - _SLOT_BITS)).astype(np.int64)
+
+
+def _count_slots(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    total = np.zeros(1 << _SLOT_BITS, np.int64)
+    for batch in batches:
+        texts = batch["text"].tolist()
+        for part in chunks(texts):
+            total += np.bincount(_tokens(texts[part])[2], minlength=len(total))
+    seen = np.flatnonzero(total)
+    yield pd.DataFrame({"slot": seen, "n": total[seen]})
+
+
+def _links_between(documents: DataFrame) -> DataFrame:
+    """Candidate pairs (a, b) among the rows of (doc_id, text, component), of different components.
+    Every pair that overlaps enough is one.
+
+    Rarity comes from a table of fixed size.  Any order of the runs finds all pairs; a good one
+    only keeps the other candidates few."""
+    counted = documents.mapInPandas(_count_slots, "slot long, n long").groupBy("slot").agg(F.sum("n").alias("n")).toPandas()
+    rarity = np.zeros(1 << _SLOT_BITS, np.int64)
+    rarity[counted["slot"].to_numpy(np.int64)] = counted["n"]
+
+    def rarest(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        for batch in batches:
+            texts = batch["text"].tolist()
+            for part in chunks(texts):
+                document, token, slot = _tokens(texts[part])
+                order = np.lexsort((token, rarity[slot], document))
+                document, token = document[order], token[order]
+                place = np.arange(len(document)) - np.searchsorted(document, document) + 1
+                size = np.bincount(document, minlength=1)[document]
+                kept = place <= size - np.ceil(SIMILARITY * size - 1e-9) + 1
+                rows = batch.iloc[part].iloc[document[kept]]
+                yield pd.DataFrame({
+                    "token": token[kept].view(np.int64), "doc_id": rows["doc_id"].to_numpy(), "component": rows["component"].to_numpy(),
+                    "place": place[kept], "size": size[kept],
+                })
+
+    schema = "token long, doc_id long, component long, place long, size long"
+    listed = stage(documents.mapInPandas(rarest, schema), "rarest-runs")
+    a, b = listed.alias("a"), listed.alias("b")
+    room = 1 + F.least(F.col("a.size") - F.col("a.place"), F.col("b.size") - F.col("b.place"))
+    needed = (F.col("a.size") + F.col("b.size")) * (SIMILARITY / (1 + SIMILARITY)) - 1e-6
+    meet = (F.col("a.token") == F.col("b.token")) & (F.col("a.component") < F.col("b.component")) & (room >= needed)
+    return a.join(b, meet).select(F.col("a.doc_id").alias("a"), F.col("b.doc_id").alias("b")).distinct()
+
+
 def near_duplicates(documents: DataFrame) -> DataFrame:
     """``doc_id`` and ``group_id``, the smallest doc_id of its group, of every document."""
     texts = documents.select("doc_id", "text")
@@ -129,24 +185,23 @@ def near_duplicates(documents: DataFrame) -> DataFrame:
     classes = signed.groupBy("words").agg(F.min("doc_id").alias("first_id"))
     members = stage(signed.select("doc_id", "words").join(classes, "words").groupBy("doc_id").agg(F.min("first_id").alias("first_id")), "members")
     firsts = members.where("doc_id = first_id").select("doc_id")
-    banded = stage(
+    banded = (
         signed.join(firsts, "doc_id", "left_semi").select("doc_id", F.posexplode("bands").alias("band", "hash"))
-        .select("doc_id", F.xxhash64("band", "hash").alias("bucket")),
-        "bands",
+        .select("doc_id", F.xxhash64("band", "hash").alias("bucket"))
     )
-    centres = banded.groupBy("bucket").agg(F.min("doc_id").alias("a"), F.count("*").alias("n")).where("n > 1").drop("n")
-    stars = stage(banded.join(centres, "bucket").where("a < doc_id").select("a", F.col("doc_id").alias("b")).distinct(), "stars")
-    linked = stage(_links(stars, texts), "links")
-    groups = connected(linked)
-
-    shared = banded.join(centres, "bucket", "left_semi").join(groups.withColumnRenamed("node", "doc_id"), "doc_id", "left")
-    shared = shared.select("bucket", "doc_id", F.coalesce("component", "doc_id").alias("component"))
-    split = shared.groupBy("bucket").agg(F.min("component").alias("low"), F.max("component").alias("high")).where("low < high")
-    apart = stage(shared.join(split.select("bucket"), "bucket", "left_semi"), "apart")
-    left, right = apart.select("bucket", F.col("doc_id").alias("a"), F.col("component").alias("c")), apart.withColumnsRenamed({"doc_id": "b", "component": "d"})
-    rest = left.join(right, "bucket").where("a < b and c <> d").select("a", "b").distinct().join(stars, ["a", "b"], "left_anti")
-    more = stage(_links(rest, texts), "links")
-    groups = connected(reduce(DataFrame.unionByName, [more, groups.select(F.col("component").alias("a"), F.col("node").alias("b")).where("a < b")]))
+    met = banded.groupBy("bucket").agg(F.count("*").alias("n")).where("n > 1")
+    shared = stage(banded.join(met, "bucket"), "bands")
+    known = shared.groupBy("doc_id").agg(F.struct(F.sum("n").alias("meetings"), (-F.col("doc_id")).alias("first")).alias("rank"))
+    centres = shared.join(known, "doc_id").groupBy("bucket").agg((-F.max("rank")["first"]).alias("centre"))
+    stars = shared.join(centres, "bucket").where("doc_id <> centre").select(F.least("doc_id", "centre").alias("a"), F.greatest("doc_id", "centre").alias("b"))
+    groups = connected(stage(_links(stars.distinct(), texts), "links"))
+
+    grouped = shared.select("bucket", "doc_id").join(groups.withColumnRenamed("node", "doc_id"), "doc_id", "left")
+    grouped = stage(grouped.select("bucket", "doc_id", F.coalesce("component", "doc_id").alias("component")), "grouped-bands")
+    split = grouped.groupBy("bucket").agg(F.min("component").alias("low"), F.max("component").alias("high")).where("low < high")
+    apart = grouped.join(split.select("bucket"), "bucket", "left_semi").groupBy("doc_id").agg(F.first("component").alias("component"))
+    more = stage(_links(_links_between(stage(texts.join(apart, "doc_id"), "apart")), texts), "links")
+    groups = connected(more.unionByName(groups.select(F.col("component").alias("a"), F.col("node").alias("b")).where("a < b")))
     return members.join(groups.withColumnRenamed("node", "first_id"), "first_id", "left").select(
         "doc_id", F.coalesce("component", "first_id").alias("group_id")
     )
