@@ -14,6 +14,7 @@ from ledgerlake.functions.numbers import (
     AMOUNT_MIN,
     LARGE_AMOUNT,
     amount_in_range,
+    exact_sum,
     is_amount_text,
     is_large,
     parse_amount,
@@ -35,6 +36,7 @@ __all__ = [
     "amount_in_range",
     "clean_category",
     "dash_parts",
+    "exact_sum",
     "field_count",
     "is_amount_text",
     "is_large",

@@ -10,7 +10,7 @@ DEFAULT_SIGNUP_DATE = "2099-12-01"
 
 _TIMESTAMP_PATTERN = (
     rf"\A([0-9]{{4}})-([0-9]{{1,2}})-([0-9]{{1,2}})[{WHITESPACE}]+"
-    r"([0-9]{1,2}):([0-9]{1,2}):([0-9]{1,2})\z"
+    r"([0-9]{1,2}):([0-9]{1,2}):([0-5]?[0-9])\z"
 )
 
 

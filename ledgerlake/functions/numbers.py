@@ -10,8 +10,9 @@ AMOUNT_MIN = 0.0
 AMOUNT_MAX = 1_000_000.0
 LARGE_AMOUNT = 1000.0
 
-# Decimal digits where one underscore may stand between two digits.
-_DIGITS = r"[0-9](?:_?[0-9])*"
+# Decimal digits where one underscore may stand between two digits.  The possessive repeats never
+# step back, so the length of a text does not deepen the matcher's stack.
+_DIGITS = r"[0-9]++(?:_[0-9]++)*+"
 _DECIMAL = rf"[+-]?(?:{_DIGITS}(?:\.(?:{_DIGITS})?)?|\.{_DIGITS})(?:[eE][+-]?{_DIGITS})?"
 _SPECIAL = r"[+-]?(?i:nan|inf|infinity)"
 AMOUNT_PATTERN = rf"\A[{WHITESPACE}]*(?:{_DECIMAL}|{_SPECIAL})[{WHITESPACE}]*\z"
@@ -73,6 +74,11 @@ def is_large(value: Column) -> Column:
     return value > F.lit(LARGE_AMOUNT)
 
 
+def exact_sum(col: Column) -> Column:
+    """The sum of amounts as a decimal, the same whatever order tasks add them in."""
+    return F.sum(col.cast("decimal(38,18)"))
+
+
 def round_money(col: Column) -> Column:
-    """Round to two decimals, halves away from zero."""
-    return F.round(col, 2)
+    """Round to two decimals, halves away from zero, as a double."""
+    return F.round(col, 2).cast("double")

@@ -13,7 +13,8 @@ from pyspark.sql import functions as F
 # U+2028, U+2029, U+202F, U+205F, U+3000.
 WHITESPACE = r"\t\n\x0B\f\r\x1C-\x1F \x85\xA0\u1680\u2000-\u200A\u2028\u2029\u202F\u205F\u3000"
 
-_EDGE_WHITESPACE = rf"\A[{WHITESPACE}]+|[{WHITESPACE}]+\z"
+# The look-behind tries each run of white space once, not from every character in it.
+_EDGE_WHITESPACE = rf"\A[{WHITESPACE}]++|(?<![{WHITESPACE}])[{WHITESPACE}]++\z"
 # Edge white space of the original text, or any character that is not kept.  Stripping the
 # ends first and then dropping characters removes exactly these, so one pass does both.
 _EDGES_OR_NOT_KEPT = rf"{_EDGE_WHITESPACE}|[^a-zA-Z0-9{WHITESPACE}]"

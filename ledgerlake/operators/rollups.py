@@ -1,6 +1,7 @@
 """Gold rollups: rounded totals by key, the spending report and top-k.
 
-Every sum is rounded once, after summing, to two decimals with halves away from zero.
+Amounts are summed as decimals, so totals do not depend on how the rows are spread.  Every sum is
+rounded once, after summing, to two decimals with halves away from zero.
 Sums and counts aggregate partially on the map side, so a hot key costs one row per map
 task in the shuffle.
 """
@@ -10,7 +11,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from ledgerlake.functions import round_money
+from ledgerlake.functions import exact_sum, round_money
 from ledgerlake.schema import SILVER_PROFILE_COLUMNS
 
 
@@ -23,7 +24,7 @@ def totals_by(
 ) -> DataFrame:
     """One row per distinct key tuple (NULL is a group of its own) with the rounded sum of
     ``value`` and, when ``count`` is given, the number of rows."""
-    aggs = [round_money(F.sum(value)).alias(total)]
+    aggs = [round_money(exact_sum(F.col(value))).alias(total)]
     if count:
         aggs.append(F.count(F.lit(1)).alias(count))
     return df.groupBy(*keys).agg(*aggs)
@@ -46,7 +47,7 @@ def large_transaction_totals(transactions: DataFrame) -> DataFrame:
         .groupBy("customer_id")
         .agg(
             F.count(F.lit(1)).alias("large_count"),
-            round_money(F.sum("amount")).alias("large_amount"),
+            round_money(exact_sum(F.col("amount"))).alias("large_amount"),
         )
     )
 
@@ -63,7 +64,7 @@ def spending_report(
     rerun), each customer still gives one row and every amount counts once per copy, as a
     join-then-group query does.  ``profiles_distinct=True`` skips that outer group when the
     profile rows are known to be distinct."""
-    sums = transactions.groupBy("customer_id").agg(F.sum("amount").alias("_spent"))
+    sums = transactions.groupBy("customer_id").agg(exact_sum(F.col("amount")).alias("_spent"))
     joined = profiles.select(*SILVER_PROFILE_COLUMNS).join(sums, "customer_id", "left")
     if profiles_distinct:
         report = joined.select(
@@ -104,7 +105,7 @@ def spending_by_signup_month(report: DataFrame) -> DataFrame:
     return report.groupBy("year", "month").agg(
         F.count(F.lit(1)).alias("customers"),
         F.count("total_spending").alias("spenders"),
-        round_money(F.sum("total_spending")).alias("total_spending"),
+        round_money(exact_sum(F.col("total_spending"))).alias("total_spending"),
     )
 
 

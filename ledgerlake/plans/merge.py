@@ -1,17 +1,16 @@
 """Incremental silver and gold tables: apply a batch of raw records to stored state.
 
-The kept record of a key is the greatest by a fixed order, and "greatest" is associative,
-so the winner over all records ever seen equals the greater of the stored winner and the
-batch's winner.  A store therefore keeps, per key, the raw winner (passing or not: a failing
-winner still hides older records) in the same row as the silver row derived from it.
-
-Every batch is applied idempotently so that a retried batch (a restarted stream re-running
-its last uncommitted micro-batch) gives the same tables as one clean run: each state row
-records the batch that last changed it and the value it had before, and a batch always starts
-from the value before itself.  A batch reads only the rows of its own keys and rewrites only
-the hash buckets those keys fall in.  Rollup totals are kept the same way, updated by the
-difference between each key's old and new silver row, so a batch costs work in proportion to
-its own size, not to the table's.
+The kept record of a key is the greatest by a fixed order, and "greatest" is associative, so the
+winner over all records ever seen is the greatest of the winners of all batches.  A store keeps
+those: each batch adds the winners among its own records, passing or not (a failing winner still
+hides older records), and the silver table is the greatest winner per key, checked and enriched.
+
+Totals are kept as changes.  A batch adds, per group, what its records take from and give to the
+silver rows that the batches before it had left.  All amounts are exact decimals, so the sum of all
+changes equals the total of the silver table.
+
+No batch changes what another has written, and one that runs again replaces only its own rows, with
+the same ones.  So a stop at any moment, an empty batch or a restart leaves the tables right.
 """
 
 from collections.abc import Callable, Sequence
@@ -19,8 +18,9 @@ from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
-from ledgerlake.functions import round_money
+from ledgerlake.functions import exact_sum, round_money
 from ledgerlake.operators.dedup import (
     PROFILE_ORDER,
     TRANSACTION_ORDER_BY_CATEGORY,
@@ -30,10 +30,8 @@ from ledgerlake.operators.checks import profile_ok, transaction_ok
 from ledgerlake.operators.enrich import profile_silver_columns, transaction_silver_columns
 from ledgerlake.plans import daily, history
 from ledgerlake.schema import SILVER_PROFILE_COLUMNS, SILVER_TRANSACTION_COLUMNS
-from ledgerlake.sources.keyed import DEFAULT_BUCKETS, Staging, path_exists, read_keyed, upsert_keyed
-from ledgerlake.sources.tables import BUCKET, new_run_dir
-
-LIVE = "_live"
+from ledgerlake.sources.batches import BatchTable
+from ledgerlake.sources.tables import new_run_dir
 
 
 @dataclass(frozen=True)
@@ -74,161 +72,55 @@ class Rollup:
 
 
 class Store:
-    """One source's incrementally kept silver table and its rollups.
-
-    The silver table is a keyed table whose rows carry, beside the silver columns, the raw
-    winner of the key (kept even when it fails a check, since it still hides older records),
-    the winner before the last change, the batch of that change and whether the key is live.
-    State and silver row are one row, so one write updates both.  ``silver()`` is the table
-    as consumers see it: live keys, silver columns only."""
-
-    def __init__(
-        self,
-        spark: SparkSession,
-        rules: Rules,
-        silver_path: str,
-        rollups: Sequence[Rollup] = (),
-        buckets: int = DEFAULT_BUCKETS,
-    ):
-        self.spark = spark
+    """One source's incrementally kept silver table and its rollups."""
+
+    def __init__(self, spark: SparkSession, rules: Rules, silver_path: str, rollups: Sequence[Rollup] = ()):
         self.rules = rules
-        self.silver_path = silver_path
         self.rollups = list(rollups)
-        self.buckets = buckets
+        text = T.StringType()
+        self.winners = BatchTable(spark, silver_path, T.StructType([T.StructField(c, text) for c in [rules.key, *rules.order]]))
+        change = [T.StructField("total", T.DecimalType(38, 18)), T.StructField("n", T.LongType())]
+        self.changes = {
+            r.path: BatchTable(spark, r.path, T.StructType([T.StructField(k, text) for k in r.keys] + change)) for r in self.rollups
+        }
 
-    # -- reading -------------------------------------------------------------------------------
+    def _greatest(self, records: DataFrame) -> DataFrame:
+        return keep_greatest(records, self.rules.key, self.rules.order)
 
     def silver(self) -> DataFrame:
-        """The silver table: live rows only, in the silver column order."""
-        return read_keyed(self.spark, self.silver_path).where(F.col(LIVE)).select(*self.rules.columns)
+        """The silver table."""
+        return self.rules.finish(self._greatest(self.winners.read()))
 
     def rollup(self, rollup: Rollup, total: str = "total_amount") -> DataFrame:
-        return (
-            read_keyed(self.spark, rollup.path)
-            .where(F.col("n") > 0)
-            .select(*rollup.keys, round_money(F.col("total")).alias(total))
-        )
-
-    # -- applying a batch ----------------------------------------------------------------------
+        """The rounded totals of all groups that have silver rows."""
+        summed = self._sum_changes(rollup, self.changes[rollup.path].read())
+        return summed.where("n > 0").select(*rollup.keys, round_money(F.col("total")).alias(total))
 
-    def _fields(self, struct_col: str) -> list:
-        return [F.col(f"{struct_col}.{c}").alias(c) for c in self.rules.order]
+    @staticmethod
+    def _sum_changes(rollup: Rollup, changes: DataFrame) -> DataFrame:
+        return changes.groupBy(*rollup.keys).agg(exact_sum(F.col("total")).alias("total"), F.sum("n").alias("n"))
 
     def apply(self, records: DataFrame, batch: int) -> None:
-        """Apply a batch of raw records (the key and the order columns) as batch ``batch``;
-        batch numbers must grow from one batch to the next."""
-        rules = self.rules
-        key = rules.key
-        winners = keep_greatest(records, key, rules.order).select(
-            key, F.struct(*[F.col(c) for c in rules.order]).alias("_batch_winner")
-        )
-        with Staging(self.spark) as staging:
-            exists = path_exists(self.spark, self.silver_path)
-            if exists:
-                before = (
-                    read_keyed(self.spark, self.silver_path)
-                    .join(winners.select(key), key, "left_semi")
-                    .select(
-                        key,
-                        F.when(F.col("batch") == batch, F.col("previous"))
-                        .otherwise(F.col("winner"))
-                        .alias("_before"),
-                    )
-                )
-                step = winners.join(before, key, "left")
-            else:
-                step = winners.withColumn(
-                    "_before", F.lit(None).cast(winners.schema["_batch_winner"].dataType)
-                )
-            step = step.select(
-                key,
-                "_before",
-                F.greatest(F.col("_before"), F.col("_batch_winner")).alias("_after"),
+        """Apply a batch of raw records (the key and the order columns) as batch ``batch``; batch
+        numbers must grow from one batch to the next."""
+        self.winners.write(self._greatest(records), batch)
+        if not self.rollups:
+            return
+        key, own = self.rules.key, self.winners.read_batch(batch)
+        before = self._greatest(self.winners.read(before=batch).join(own.select(key), key, "left_semi"))
+        gone, here = self.rules.finish(before), self.rules.finish(self._greatest(before.unionByName(own)))
+        for rollup in self.rollups:
+            value = F.col(rollup.value).cast("decimal(38,18)")
+            moved = here.select(*rollup.keys, value.alias("total"), F.lit(1).alias("n")).unionByName(
+                gone.select(*rollup.keys, (-value).cast("decimal(38,18)").alias("total"), F.lit(-1).alias("n"))
             )
-            step = self._silver_sides(step)
-            if exists or self.rollups:
-                # The step reads the table it will replace, or feeds several writes: stage it
-                # once so that every later read sees the same rows and nothing is recomputed.
-                step = staging.stage(step)
-            rows = step.select(
-                key,
-                F.col("_after").alias("winner"),
-                F.col("_before").alias("previous"),
-                F.lit(batch).cast("long").alias("batch"),
-                F.col(LIVE),
-                *[c for c in rules.columns if c != key],
-            )
-            if self.rollups:
-                after_rows = step.where(F.col(LIVE)).select(*rules.columns)
-                before_rows = step.where(F.col("_before_live")).select(
-                    key, *[F.col(f"_before_{c}").alias(c) for c in rules.columns if c != key]
-                )
-                for rollup in self.rollups:
-                    self._apply_rollup(rollup, before_rows, after_rows, batch)
-            upsert_keyed(self.spark, self.silver_path, rows, [key], self.buckets)
-
-    def _silver_sides(self, step: DataFrame) -> DataFrame:
-        """Beside each key's winner before and after the batch, whether each passes the
-        check and the silver columns each gives (``_before_``-prefixed for the old one).
-        Plain projections, computed once, in the job that stages the step."""
-        rules = self.rules
-        key = rules.key
-        others = [c for c in rules.columns if c != key]
-        before = step.select(key, "_before", "_after", *self._fields("_before")).select(
-            key,
-            "_before",
-            "_after",
-            (F.col("_before").isNotNull() & F.coalesce(rules.check(), F.lit(False))).alias("_before_live"),
-            *[col.alias(f"_before_{name}") for col, name in zip(rules.silver(), rules.columns) if name != key],
-        )
-        carried = ["_before", "_before_live", *[f"_before_{c}" for c in others]]
-        return before.select(key, "_after", *carried, *self._fields("_after")).select(
-            key,
-            "_after",
-            *carried,
-            F.coalesce(rules.check(), F.lit(False)).alias(LIVE),
-            *[col for col, name in zip(rules.silver(), rules.columns) if name != key],
-        )
-
-    def _apply_rollup(
-        self, rollup: Rollup, before_rows: DataFrame, after_rows: DataFrame, batch: int
-    ) -> None:
-        keys = list(rollup.keys)
-        change = (
-            after_rows.select(*keys, F.col(rollup.value).alias("_v"), F.lit(1).alias("_n"))
-            .unionByName(
-                before_rows.select(*keys, (-F.col(rollup.value)).alias("_v"), F.lit(-1).alias("_n"))
-            )
-            .groupBy(*keys)
-            .agg(F.sum("_v").alias("_dv"), F.sum("_n").alias("_dn"))
-        )
-        if path_exists(self.spark, rollup.path):
-            current = read_keyed(self.spark, rollup.path).drop(BUCKET)
-            cond = None
-            for k in keys:
-                c = current[k].eqNullSafe(change[k])
-                cond = c if cond is None else cond & c
-            redo = F.col("batch") == batch
-            joined = change.join(current, cond, "left").select(
-                *[change[k] for k in keys],
-                "_dv",
-                "_dn",
-                F.when(redo, F.col("previous_total")).otherwise(F.col("total")).alias("_t"),
-                F.when(redo, F.col("previous_n")).otherwise(F.col("n")).alias("_c"),
-            )
-        else:
-            joined = change.select(
-                *keys, "_dv", "_dn", F.lit(None).cast("double").alias("_t"), F.lit(None).cast("long").alias("_c")
-            )
-        updates = joined.select(
-            *keys,
-            (F.coalesce(F.col("_t"), F.lit(0.0)) + F.col("_dv")).alias("total"),
-            (F.coalesce(F.col("_c"), F.lit(0)) + F.col("_dn")).cast("long").alias("n"),
-            F.col("_t").alias("previous_total"),
-            F.col("_c").cast("long").alias("previous_n"),
-            F.lit(batch).cast("long").alias("batch"),
-        )
-        upsert_keyed(self.spark, rollup.path, updates, keys, self.buckets)
+            self.changes[rollup.path].write(self._sum_changes(rollup, moved), batch)
+
+    def compact(self) -> None:
+        """Sum up older batches, so that reading the tables stays cheap."""
+        self.winners.compact(self._greatest)
+        for rollup in self.rollups:
+            self.changes[rollup.path].compact(lambda changes, r=rollup: self._sum_changes(r, changes))
 
 
 def merge_batch(store: Store, records: DataFrame, batch: int) -> DataFrame:

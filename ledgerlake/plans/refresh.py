@@ -15,7 +15,7 @@ from ledgerlake.operators import rollups
 from ledgerlake.plans import daily, silver
 from ledgerlake.plans.storage import delivered_lines, land_lines, read_landed
 from ledgerlake.schema import PROFILES, SILVER_PROFILE_SCHEMA, SILVER_TRANSACTION_SCHEMA, TRANSACTIONS
-from ledgerlake.sources.keyed import path_exists
+from ledgerlake.sources.tables import path_exists
 from ledgerlake.sources.lines import profile_scan, transaction_scan
 from ledgerlake.sources.tables import new_run_dir, read_table, write_overwrite
 
@@ -41,7 +41,8 @@ def refresh(
     paths = {name: f"{lake_dir}/{name}" for name in TABLES[1:]}
     target = f"{lake_dir}/raw/batch_id={batch_id}"
     if not path_exists(spark, f"{target}/_SUCCESS"):
-        land_lines(delivered_lines(profile_lines, transaction_lines), f"{lake_dir}/raw", batch_id)
+        # A folder without the marker is what a stopped run of this batch left; it is landed again.
+        land_lines(delivered_lines(profile_lines, transaction_lines), f"{lake_dir}/raw", batch_id, mode="overwrite")
     paths["raw_lines"] = target
     landed = read_landed(spark, target)
 

@@ -35,11 +35,11 @@ def delivered_lines(profile_lines: DataFrame, transaction_lines: DataFrame) -> D
     return label(profile_lines, PROFILES).unionByName(label(transaction_lines, TRANSACTIONS))
 
 
-def land_lines(lines: DataFrame, raw_root: str, batch_id: str) -> str:
+def land_lines(lines: DataFrame, raw_root: str, batch_id: str, mode: str = "errorifexists") -> str:
     """Land lines create-only under ``<raw_root>/batch_id=<batch_id>``, partitioned by source.
     Landing into a target that already holds data fails and leaves it unchanged."""
     target = f"{raw_root.rstrip('/')}/batch_id={batch_id}"
-    lines.write.mode("errorifexists").partitionBy("source").parquet(target)
+    lines.write.mode(mode).partitionBy("source").parquet(target)
     return target
 
 

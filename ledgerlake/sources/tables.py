@@ -1,4 +1,4 @@
-"""Tables as Parquet folders: create-only, overwrite, append, partitioned and keyed upserts.
+"""Tables as Parquet folders: create-only, overwrite, append and partitioned.
 
 Paths are always given by the caller.  ``lake_root`` only supplies a default root for jobs
 run without one: the session's ``ledgerlake.root`` setting, else a folder under the
@@ -13,7 +13,6 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 ROOT_SETTING = "ledgerlake.root"
-BUCKET = "key_bucket"
 
 
 def lake_root(spark: SparkSession) -> str:
@@ -41,6 +40,23 @@ def checkpoint_dir(spark: SparkSession) -> str:
     return sc.getCheckpointDir()
 
 
+def _folder(spark: SparkSession, path: str):
+    jvm = spark.sparkContext._jvm
+    folder = jvm.org.apache.hadoop.fs.Path(path)
+    return folder, folder.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+
+
+def path_exists(spark: SparkSession, path: str) -> bool:
+    folder, files = _folder(spark, path)
+    return files.exists(folder)
+
+
+def child_names(spark: SparkSession, path: str) -> list[str]:
+    """Names of the entries of a folder; none if there is no such folder."""
+    folder, files = _folder(spark, path)
+    return [s.getPath().getName() for s in files.listStatus(folder)] if files.exists(folder) else []
+
+
 def read_source(spark: SparkSession, source_dir: str, name: str) -> DataFrame:
     """Table ``name`` of a folder of Parquet tables (``<source_dir>/<name>.parquet``)."""
     return spark.read.parquet(f"{source_dir.rstrip('/')}/{name}.parquet")

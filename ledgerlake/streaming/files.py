@@ -26,20 +26,24 @@ DELIVERY_SCHEMA = T.StructType(LINES_SCHEMA.fields + [T.StructField("source", T.
 def read_delivered(
     spark: SparkSession, delivery_dir: str, schema: T.StructType = LINES_SCHEMA, files_per_batch: int = 1
 ) -> DataFrame:
-    """Landed-line files as a stream, oldest file first, ``files_per_batch`` per batch."""
+    """Landed-line files as a stream, oldest file first, ``files_per_batch`` per batch.
+
+    A file counts however late it comes: copies keep their old modification times, and by default
+    Spark skips files a week older than the newest one."""
     return (
         spark.readStream.schema(schema)
         .option("maxFilesPerTrigger", files_per_batch)
         .option("latestFirst", "false")
+        .option("maxFileAge", "36500d")
         .parquet(delivery_dir)
     )
 
 
 def start_landing(
-    spark: SparkSession, delivery_dir: str, raw_dir: str, checkpoint: str, available_now: bool = True
+    spark: SparkSession, delivery_dir: str, raw_dir: str, checkpoint: str, available_now: bool = True, files_per_batch: int = 1
 ) -> StreamingQuery:
     """Land every arriving file of both sources in the raw area once, unchanged."""
-    lines = read_delivered(spark, delivery_dir, DELIVERY_SCHEMA)
+    lines = read_delivered(spark, delivery_dir, DELIVERY_SCHEMA, files_per_batch)
     writer = (
         lines.select("source", "file_path", "line_no", "line")
         .writeStream.format("parquet")

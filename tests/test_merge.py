@@ -2,8 +2,6 @@
 
 import os
 
-from pyspark.sql import functions as F
-
 from ledgerlake.operators import rollups
 from ledgerlake.plans import silver
 from ledgerlake.plans.merge import PROFILE_RULES, TRANSACTION_RULES, Rollup, Store
@@ -36,7 +34,6 @@ def test_batches_equal_one_batch_and_retries_change_nothing(spark, scratch_dir):
         TRANSACTION_RULES,
         f"{scratch_dir}/silver",
         [Rollup(f"{scratch_dir}/by_customer", ["customer_id"]), Rollup(f"{scratch_dir}/by_category", ["category"])],
-        buckets=4,
     )
     first, second = transaction_records(spark, FIRST), transaction_records(spark, SECOND)
     store.apply(first, 0)
@@ -53,20 +50,43 @@ def test_batches_equal_one_batch_and_retries_change_nothing(spark, scratch_dir):
 def test_profile_batches(spark, scratch_dir):
     first = profile_records(spark, [("1", "A", "B", "a@x", "2024-01-01"), ("2", "C", "D", "c@x", "2024-01-01")])
     second = profile_records(spark, [("1", "A", "B", "null", "2024-02-01"), ("3", "E", "F", "e@x", "2024-01-01")])
-    store = Store(spark, PROFILE_RULES, f"{scratch_dir}/psilver", buckets=4)
+    store = Store(spark, PROFILE_RULES, f"{scratch_dir}/psilver")
     store.apply(first, 0)
     store.apply(second, 1)
     assert rows(store.silver()) == rows(silver.silver_profiles(first.unionByName(second)))
     assert {r[0] for r in rows(store.silver())} == {"2", "3"}
 
 
-def test_untouched_buckets_are_not_rewritten(spark, scratch_dir):
-    store = Store(spark, TRANSACTION_RULES, f"{scratch_dir}/v2", buckets=8)
-    many = [(f"id{i}", "c", "2024-01-01 00:00:00", "1", "Books") for i in range(40)]
-    store.apply(transaction_records(spark, many), 0)
-    before = {d: os.listdir(f"{scratch_dir}/v2/{d}") for d in os.listdir(f"{scratch_dir}/v2") if d.startswith("key_bucket=")}
-    store.apply(transaction_records(spark, [("id0", "c", "2024-01-01 00:00:00", "2", "Toys")]), 1)
-    after = {d: os.listdir(f"{scratch_dir}/v2/{d}") for d in os.listdir(f"{scratch_dir}/v2") if d.startswith("key_bucket=")}
-    changed = [d for d in before if before[d] != after[d]]
-    assert len(changed) == 1
-    assert store.silver().where(F.col("transaction_id") == "id0").first()["category"] == "Toys"
+def test_batches_never_touch_each_other_and_compaction_changes_nothing(spark, scratch_dir):
+    totals = Rollup(f"{scratch_dir}/by_customer", ["customer_id"])
+    store = Store(spark, TRANSACTION_RULES, f"{scratch_dir}/silver", [totals])
+    store.apply(transaction_records(spark, FIRST), 0)
+    first = sorted(os.listdir(f"{scratch_dir}/silver/batch=0"))
+    store.apply(transaction_records(spark, SECOND), 1)
+    store.apply(transaction_records(spark, [("a", "c9", "2024-01-09 00:00:00", "7", "Zoo")]), 2)
+    assert sorted(os.listdir(f"{scratch_dir}/silver/batch=0")) == first
+    before = rows(store.silver()), rows(store.rollup(totals))
+    store.compact()
+    assert (rows(store.silver()), rows(store.rollup(totals))) == before
+    assert "base=1" in os.listdir(f"{scratch_dir}/silver")
+    store.apply(transaction_records(spark, [("a", "c9", "2024-01-09 00:00:00", "7", "Zoo")]), 2)
+    assert (rows(store.silver()), rows(store.rollup(totals))) == before
+
+
+def test_first_batches_without_rows_or_without_valid_rows(spark, scratch_dir):
+    totals = Rollup(f"{scratch_dir}/by_customer", ["customer_id"])
+    store = Store(spark, TRANSACTION_RULES, f"{scratch_dir}/silver", [totals])
+    store.apply(transaction_records(spark, FIRST).where("false"), 0)
+    store.apply(transaction_records(spark, [("a", "c1", "2024-01-01 00:00:00", "-5", "Aaa")]), 1)
+    assert rows(store.silver()) == rows(store.rollup(totals)) == []
+    store.apply(transaction_records(spark, FIRST), 2)
+    assert rows(store.rollup(totals)) == [("c1", 30.0), ("c2", 30.0), ("c3", 40.0)]
+
+
+def test_a_stop_during_a_write_is_made_good_by_the_retry(spark, scratch_dir):
+    store = Store(spark, TRANSACTION_RULES, f"{scratch_dir}/silver")
+    for batch, records in enumerate([FIRST, SECOND]):
+        os.makedirs(f"{scratch_dir}/silver/batch={batch}/_temporary/0")  # as a stopped write leaves it
+        store.silver().count()
+        store.apply(transaction_records(spark, records), batch)
+    assert rows(store.silver()) == rows(silver.silver_transactions(transaction_records(spark, FIRST + SECOND)))
