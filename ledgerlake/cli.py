@@ -1,6 +1,9 @@
 """Command-line entry points, for ``spark-submit`` or ``python -m ledgerlake``.
 
     refresh       land both sources under a batch id, build silver, then gold
+    refresh-files the same, from a folder of delivered CSV files
+    silver        rerun one silver job from a folder of landed line tables
+    gold          rerun the gold jobs from the stored silver tables
     stream        keep the silver transaction or profile table (and the transaction totals)
                   current from a folder of delivered files
     land-stream   land delivered files of both sources into the raw area as they arrive
@@ -11,7 +14,7 @@ import sys
 
 from pyspark.sql import SparkSession
 
-from ledgerlake.plans import refresh
+from ledgerlake.plans import daily, delivered, layers, refresh
 from ledgerlake.streaming import files
 
 
@@ -24,6 +27,19 @@ def _parser() -> argparse.ArgumentParser:
     run.add_argument("--lake", required=True, help="folder of the raw, silver and gold tables")
     run.add_argument("--batch-id", required=True, help="id of this run's raw landing")
 
+    files_run = commands.add_parser("refresh-files", help="run the daily refresh on delivered CSV files")
+    files_run.add_argument("--delivery", required=True, help="folder holding profiles/ and transactions/")
+    files_run.add_argument("--lake", required=True)
+    files_run.add_argument("--batch-id", required=True)
+
+    silver = commands.add_parser("silver", help="rerun one silver job")
+    silver.add_argument("--kind", choices=["transactions", "profiles"], required=True)
+    silver.add_argument("--source", required=True)
+    silver.add_argument("--lake", required=True)
+
+    gold = commands.add_parser("gold", help="rerun the gold jobs from the stored silver tables")
+    gold.add_argument("--lake", required=True)
+
     stream = commands.add_parser("stream", help="keep silver (and totals) current")
     stream.add_argument("--kind", choices=["transactions", "profiles"], required=True)
     stream.add_argument("--delivery", required=True, help="folder that delivered files arrive in")
@@ -49,6 +65,18 @@ def main(argv: list[str] | None = None, spark: SparkSession | None = None) -> No
         for row in counts.collect():
             print(f"{row['table_name']}\t{row['row_count']}")
         return
+    if args.command == "refresh-files":
+        delivered.refresh_from_files(spark, args.delivery, args.lake, args.batch_id)
+        return
+    if args.command == "silver":
+        if args.kind == "profiles":
+            layers.run_silver_profiles(daily.profile_lines(spark, args.source), args.lake)
+        else:
+            layers.run_silver_transactions(daily.transaction_lines(spark, args.source), args.lake)
+        return
+    if args.command == "gold":
+        layers.run_gold(spark, args.lake)
+        return
     if args.command == "stream":
         if args.kind == "transactions":
             store = files.transaction_store(spark, args.lake, customer=args.totals, category=args.totals)

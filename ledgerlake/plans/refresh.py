@@ -11,13 +11,11 @@ import uuid
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ledgerlake.operators import rollups
-from ledgerlake.plans import daily, silver
+from ledgerlake.plans import daily
+from ledgerlake.plans.layers import run_gold, run_silver_profiles, run_silver_transactions
 from ledgerlake.plans.storage import delivered_lines, land_lines, read_landed
-from ledgerlake.schema import PROFILES, SILVER_PROFILE_SCHEMA, SILVER_TRANSACTION_SCHEMA, TRANSACTIONS
-from ledgerlake.sources.tables import path_exists
-from ledgerlake.sources.lines import profile_scan, transaction_scan
-from ledgerlake.sources.tables import new_run_dir, read_table, write_overwrite
+from ledgerlake.schema import PROFILES, TRANSACTIONS
+from ledgerlake.sources.tables import new_run_dir, path_exists, read_table
 
 TABLES = [
     "raw_lines",
@@ -46,20 +44,9 @@ def refresh(
     paths["raw_lines"] = target
     landed = read_landed(spark, target)
 
-    write_overwrite(
-        silver.silver_profiles(profile_scan(landed.where(F.col("source") == PROFILES))),
-        paths["silver_profile"],
-    )
-    write_overwrite(
-        silver.silver_transactions(transaction_scan(landed.where(F.col("source") == TRANSACTIONS))),
-        paths["silver_transactions"],
-    )
-
-    profiles = read_table(spark, paths["silver_profile"], SILVER_PROFILE_SCHEMA)
-    transactions = read_table(spark, paths["silver_transactions"], SILVER_TRANSACTION_SCHEMA)
-    write_overwrite(rollups.customer_totals(transactions), paths["customer_totals"])
-    write_overwrite(rollups.category_totals(transactions), paths["category_totals"])
-    write_overwrite(rollups.spending_report(profiles, transactions), paths["customer_spending"])
+    run_silver_profiles(landed.where(F.col("source") == PROFILES), lake_dir)
+    run_silver_transactions(landed.where(F.col("source") == TRANSACTIONS), lake_dir)
+    run_gold(spark, lake_dir)
     return paths
 
 

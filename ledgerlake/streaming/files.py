@@ -12,11 +12,12 @@ Silver and gold tables are kept by ``foreachBatch`` with the idempotent batch ap
 from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
 
 from ledgerlake.plans.merge import PROFILE_RULES, TRANSACTION_RULES, Rollup, Store
-from ledgerlake.schema import LINES_SCHEMA
+from ledgerlake.schema import LINES_SCHEMA, PROFILES, TRANSACTIONS
 from ledgerlake.sources.lines import profile_scan, transaction_scan
 
 # Delivered files in a folder per source: ``<dir>/source=<source>/...``.
@@ -82,6 +83,31 @@ def start_store(
     return _trigger(writer, available_now).start()
 
 
+def start_spending(
+    spark: SparkSession, delivery_dir: str, checkpoint: str, profiles: Store, transactions: Store, available_now: bool = True
+) -> StreamingQuery:
+    """Keep the spending report current as files of both sources arrive, one file at a time.  Read it
+    with ``spending_report``."""
+
+    def apply_file(lines: DataFrame, batch_id: int) -> None:
+        for source, store, scan in ((PROFILES, profiles, profile_scan), (TRANSACTIONS, transactions, transaction_scan)):
+            own = scan(lines.where(F.col("source") == source))
+            store.apply(own.select(store.rules.key, *store.rules.order), batch_id)
+
+    writer = (
+        read_delivered(spark, delivery_dir, DELIVERY_SCHEMA)
+        .writeStream.foreachBatch(apply_file)
+        .option("checkpointLocation", checkpoint)
+    )
+    return _trigger(writer, available_now).start()
+
+
+def spending_report(profiles: Store, transactions: Store) -> DataFrame:
+    """Every silver profile with its total, from a transaction store that keeps customer totals."""
+    totals = transactions.rollup(transactions.rollups[0], "total_spending")
+    return profiles.silver().join(totals, "customer_id", "left")
+
+
 def _trigger(writer, available_now: bool):
     return writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="1 minute")
 
@@ -117,7 +143,9 @@ __all__ = [
     "profile_store",
     "read_delivered",
     "run_to_end",
+    "spending_report",
     "start_landing",
+    "start_spending",
     "start_store",
     "transaction_scan",
     "transaction_store",
