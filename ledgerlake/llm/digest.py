@@ -54,7 +54,7 @@ def _levels(data: np.ndarray) -> np.ndarray:
     """The entropy level of the window that starts at each byte, from 0 to LEVELS."""
     n = len(data)
     before, after = np.zeros(n, np.uint8), np.zeros(n, np.uint8)
-    for k in range(1, WINDOW):
+    for k in range(1, min(WINDOW, n)):
         same = data[k:] == data[:-k]
         before[k:] += same
         after[: n - k] += same

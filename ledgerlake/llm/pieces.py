@@ -27,8 +27,9 @@ from ledgerlake.sources.tables import read_source
 
 MODEL = "piece_bpe_32k.model"
 SPACE = "▁"
-CACHED_WORDS = 600_000
+CACHED_WORDS = 400_000
 FILTER_BITS = 20
+BATCH_CHARS = 1 << 21
 _BASE = np.uint64(0x100000001B3)
 _NONE = -1
 
@@ -131,14 +132,15 @@ class PieceModel:
             for length in range(1, min(end, self.longest) + 1):
                 hashes = hashes * _BASE + codes[open_rows + end - length] + np.uint64(1)
                 found.append(self._find(hashes))
+            best, steps = np.full(len(open_rows), _NONE), np.zeros(len(open_rows), np.int64)
             for length in range(len(found), 0, -1):
-                piece = found[length - 1]
-                maybe = np.flatnonzero((piece >= 0) & (back[open_rows + end - 1] == 0))
-                if length < end:
-                    maybe = maybe[self._fits(last[open_rows[maybe] + end - length - 1], piece[maybe])]
-                last[open_rows[maybe] + end - 1], back[open_rows[maybe] + end - 1] = piece[maybe], length
-            unknown = open_rows[back[open_rows + end - 1] == 0] + end - 1
-            last[unknown], back[unknown] = -2 - codes[unknown].astype(np.int64), 1
+                maybe = np.flatnonzero((found[length - 1] >= 0) & (steps == 0))
+                if length < end and len(maybe):
+                    maybe = maybe[self._fits(last[open_rows[maybe] + end - length - 1], found[length - 1][maybe])]
+                best[maybe], steps[maybe] = found[length - 1][maybe], length
+            unknown = np.flatnonzero(steps == 0)
+            best[unknown], steps[unknown] = -2 - codes[open_rows[unknown] + end - 1].astype(np.int64), 1
+            last[open_rows + end - 1], back[open_rows + end - 1] = best, steps
         at, reached, word_start = start + size - 1, np.zeros(len(codes), bool), np.repeat(start, size)
         while len(at):
             reached[at] = True
@@ -159,15 +161,22 @@ class PieceModel:
         return result
 
     def _learn(self, words: set[str]) -> None:
-        """Encode words that have not been seen yet, and keep their ids."""
-        parts = [(w, p) for w in words for p in (self._cut(w) if len(w) > 64 else [w])]
+        """Encode words that have not been seen yet, and keep their ids.
+
+        A last character that no piece joins to the one before it, mostly punctuation, is encoded
+        apart, so that a word costs the same work with and without it only once."""
+        ended = [w for w in words if len(w) > 2 and w[-2:] not in self.pairs]
+        new = words.difference(ended).union((w[:-1] for w in ended), (w[-1] for w in ended)).difference(self.words)
+        parts = [(w, p) for w in new for p in (self._cut(w) if len(w) > 64 else [w])]
         for (word, _), ids in zip(parts, self.encode_words([p for _, p in parts])):
             self.words[word] = self.words.get(word, b"") + ids
+        for word in ended:
+            self.words[word] = self.words[word[:-1]] + self.words[word[-1]]
 
     def encode(self, texts: Sequence[str | None]) -> list[np.ndarray]:
         """The ids of each text."""
         result = []
-        for part in chunks(texts):
+        for part in chunks(texts, BATCH_CHARS):
             split = []
             for text in texts[part]:
                 if not text:
@@ -185,7 +194,7 @@ class PieceModel:
 
     def decode(self, ids: Sequence[np.ndarray]) -> list[str]:
         """The text of each list of ids."""
-        return [b"".join([self.spelled[i] for i in row]).decode("utf-8", "replace")[1:] for row in ids]
+        return [b"".join(map(self.spelled.__getitem__, np.asarray(row, np.int64).tolist())).decode("utf-8", "replace")[1:] for row in ids]
 
 
 @lru_cache(2)
