@@ -12,7 +12,6 @@ empty and have no ids.
 """
 
 import os
-import re
 from collections.abc import Iterator, Sequence
 from functools import lru_cache
 
@@ -22,6 +21,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from sentencepiece import SentencePieceProcessor
 
+from ledgerlake.llm.distinct_words import join_ids, number_words
 from ledgerlake.llm.text import chunks, mix
 from ledgerlake.sources.tables import read_source
 
@@ -177,19 +177,12 @@ class PieceModel:
         """The ids of each text."""
         result = []
         for part in chunks(texts, BATCH_CHARS):
-            split = []
-            for text in texts[part]:
-                if not text:
-                    split.append([])
-                elif "  " in f" {text}":
-                    split.append(re.findall(" +[^ ]*", f" {text}"))
-                else:
-                    split.append([f" {w}" for w in text.split(" ")])
-            fresh = {w for words in split for w in words}.difference(self.words)
+            words, number, size = number_words([f" {t}" if t else "" for t in texts[part]])
+            fresh = {w for w in words if w not in self.words}
             if len(self.words) + len(fresh) > CACHED_WORDS:
-                fresh, self.words = {w for words in split for w in words}, {}
-            self._learn(fresh)
-            result += [np.frombuffer(b"".join(map(self.words.__getitem__, words)), "<i4") for words in split]
+                fresh, self.words = set(words), {}
+            self._learn(fresh - {""})
+            result += join_ids([self.words.get(w, b"") for w in words], number, size)
         return result
 
     def decode(self, ids: Sequence[np.ndarray]) -> list[str]:

@@ -27,6 +27,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
+from ledgerlake.llm.distinct_words import BORDER, join_ids, number_words
 from ledgerlake.llm.files import locate
 from ledgerlake.llm.staging import stage
 from ledgerlake.llm.text import chunks
@@ -35,37 +36,36 @@ from ledgerlake.sources.tables import new_run_dir, read_source
 MODEL = "byte_bpe_50k.json"
 END_ID = 2
 CACHED_WORDS = 600_000
+BATCH_CHARS = 1 << 21
 _SKIPPABLE, _SEEK_TABLE, _SEEKABLE = 0x184D2A50, 0x184D2A5E, 0x8F92EAB1
 _FOOTER = struct.Struct("<IBI")
+# Letters and digits never join with the symbol after them, nor a line break between words with either.
+_CUTS = {r"([\pL\pN])([^\pL\pN\s\x00])": rf"\1{BORDER}\2", r"([^\s\x00])\n([\pL\pN])": f"\\1{BORDER}\n{BORDER}\\2"}
 
 
 class TokenEncoder:
     """Encodes texts with a byte-level model, each distinct word once.
 
     Such a model never joins characters across the space before a word, so the ids of a text are
-    those of its words in order."""
+    those of its words in order.  Punctuation after a word counts as a word of its own."""
 
     def __init__(self, path: str):
         self.model = Tokenizer.from_file(path)
         self.model.encode_special_tokens = True
         self.words: dict[str, bytes] = {}
 
-    def encode(self, texts: Sequence[str | None]) -> list[bytes]:
-        """The ids of each text as 32-bit little-endian integers."""
-        split = []
-        for text in texts:
-            if text and "  " in text:
-                split.append(re.split(r"(?<=\S)(?= )", text))
-            else:
-                first, *others = (text or "").split(" ")
-                split.append([first, *(f" {w}" for w in others)])
-        fresh = {w for words in split for w in words}.difference(self.words)
-        if len(self.words) + len(fresh) > CACHED_WORDS:
-            fresh, self.words = {w for words in split for w in words}, {}
-        listed = list(fresh)
-        for word, found in zip(listed, self.model.encode_batch_fast(listed, add_special_tokens=False)):
-            self.words[word] = np.array(found.ids, "<u4").tobytes()
-        return [b"".join(map(self.words.__getitem__, words)) for words in split]
+    def encode(self, texts: Sequence[str | None]) -> list[np.ndarray]:
+        """The ids of each text."""
+        result = []
+        for part in chunks(texts, BATCH_CHARS):
+            words, number, size = number_words([t or "" for t in texts[part]], _CUTS)
+            fresh = [w for w in words if w not in self.words]
+            if len(self.words) + len(fresh) > CACHED_WORDS:
+                fresh, self.words = words, {}
+            for word, found in zip(fresh, self.model.encode_batch_fast(fresh, add_special_tokens=False)):
+                self.words[word] = np.array(found.ids, "<i4").tobytes()
+            result += join_ids([self.words[w] for w in words], number, size)
+        return result
 
 
 @lru_cache(2)
@@ -132,11 +132,11 @@ def write_token_files(documents: DataFrame, out_dir: str, model_path: str, end_i
         end = np.array([end_id], "<u4").tobytes()
         for batch in batches:
             texts, ids = batch["text"].tolist(), batch["doc_id"].tolist()
-            for some in chunks(texts):
-                for doc_id, data in zip(ids[some], token_encoder(model_path).encode(texts[some])):
+            for some in chunks(texts, BATCH_CHARS):
+                for doc_id, found in zip(ids[some], token_encoder(model_path).encode(texts[some])):
                     writer = writer or FrameWriter(path)
-                    writer.add(doc_id, data + end)
-                    total += len(data) // 4 + 1
+                    writer.add(doc_id, found.tobytes() + end)
+                    total += len(found) + 1
         if writer:
             writer.close()
             yield pd.DataFrame({"part": [part], "path": [path], "n_ids": [total]})

@@ -1,4 +1,5 @@
 import os
+import random
 import zlib
 
 import numpy as np
@@ -48,3 +49,14 @@ def test_one_document_is_read_alone_and_damage_is_noticed(odd_documents, scratch
     reader.table[0, 2] ^= 1
     with pytest.raises(ValueError, match="damaged"):
         reader.read(0)
+
+
+def test_words_are_cut_only_where_the_model_cuts():
+    """Random texts of letters, spaces, line breaks and symbols, made up for the test."""
+    draw = random.Random(7)
+    parts = ["a", "Don", "7", "²", "é", "é", " ", " ", "\n", "\t", " ", "\0", "'s", "'", ".", "_", "<|endoftext|>", "中", "\r\n"]
+    texts = ["".join(draw.choices(parts, k=draw.randrange(12))) for _ in range(20_000)]
+    model = Tokenizer.from_file(MODEL)
+    model.encode_special_tokens = True
+    whole = [e.ids for e in model.encode_batch_fast(texts, add_special_tokens=False)]
+    assert [ids.tolist() for ids in token_files.TokenEncoder(MODEL).encode(texts)] == whole
