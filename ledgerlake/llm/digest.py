@@ -1,11 +1,14 @@
 """Similarity digests from the improbable features of a text.
 
 Every window of 16 bytes has an entropy.  How rare each level of entropy is among all documents
-ranks the windows; a window that is the rarest of 16 neighbours at least four times is a feature.  Texts of up to
-512 bytes are too short to choose from, so all their windows are features.
-Features go into a chain of Bloom filters of 2,048 bits, at most 160 to a filter.  Two digests
+ranks the windows; a window that is the rarest of 16 neighbours at least four times is a feature.
+Features go into a chain of Bloom filters of 2,048 bits, at most 160 to a filter.  Two chains
 compare by the overlap of bits, less the overlap that chance would give, as a share of the largest
-possible; each filter of the shorter digest counts with its best match in the other.
+possible; each filter of the shorter chain counts with its best match in the other.
+
+Texts of up to 512 bytes have few features, so their digests hold a second chain with all their
+windows.  Two such texts compare by it; any other two compare by their features, so that near copies
+are alike whatever their lengths.
 
 Equal texts have equal digests.  A text of under 16 bytes has itself as its only feature; a null or
 empty text has an empty digest, which is like another empty one (1) and unlike all others (0).
@@ -14,6 +17,7 @@ empty text has an empty digest, which is like another empty one (1) and unlike a
 import base64
 import hashlib
 from collections.abc import Iterator
+from typing import NamedTuple
 
 import numpy as np
 import pandas as pd
@@ -35,6 +39,18 @@ BATCH_CHARS = 1 << 18
 _PIECE = 1 << 20
 
 
+class Digest(NamedTuple):
+    """Chained filters, one row of bytes per filter: of the features, and of all windows if the text
+    is short."""
+
+    features: np.ndarray
+    windows: np.ndarray
+
+    def __str__(self) -> str:
+        """Both chains in base64, with a dot before the second if there is one."""
+        return ".".join(base64.b64encode(chain.tobytes()).decode() for chain in self if len(chain))
+
+
 def _pieces(texts: list[str]) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """The bytes of all texts, and the text and end of the piece that each byte lies in.  Long
     texts are cut into pieces at fixed places, which overlap by a window."""
@@ -87,13 +103,32 @@ def level_counts(documents: DataFrame) -> np.ndarray:
     return np.bincount(found["level"].to_numpy(np.int64), found["n"].to_numpy(float), LEVELS + 1)
 
 
-def digests(texts: list[str | None], counts: np.ndarray) -> list[np.ndarray]:
-    """The chained filters of each text, one row of bytes per filter."""
+def _chains(at: np.ndarray, data: np.ndarray, owner: np.ndarray, ends: np.ndarray, n_texts: int) -> list[np.ndarray]:
+    """The chained filters of each text, from the windows that start ``at`` these bytes."""
+    hashes = np.zeros(len(at), np.uint64)
+    for k in range(WINDOW):
+        inside = at + k < ends[at]
+        hashes = hashes * np.uint64(0x100000001B3) + np.where(inside, data[np.minimum(at + k, len(data) - 1)] + np.uint64(1), np.uint64(0))
+    hashes, of = mix(hashes), owner[at]
+    _, first = np.unique(mix(hashes + of.astype(np.uint64)), return_index=True)
+    first.sort()
+    hashes, of = hashes[first], of[first]
+    nth = np.arange(len(of)) - np.searchsorted(of, of)
+    filters = -(-np.bincount(of, minlength=n_texts) // PER_FILTER)
+    row = (np.cumsum(filters) - filters)[of] + nth // PER_FILTER
+    bits = np.zeros((int(filters.sum()), FILTER_BITS), bool)
+    for k in range(HASHES):
+        bits[row, (hashes >> np.uint64(11 * k)).astype(np.int64) % FILTER_BITS] = True
+    return np.split(np.packbits(bits, axis=1), np.cumsum(filters)[:-1])
+
+
+def digests(texts: list[str | None], counts: np.ndarray) -> list[Digest]:
+    """The digest of each text."""
     texts = [t or "" for t in texts]
     data, owner, ends = _pieces(texts)
     n = len(data)
     if not n:
-        return [np.zeros((0, FILTER_BITS // 8), np.uint8)] * len(texts)
+        return [Digest(*np.zeros((2, 0, FILTER_BITS // 8), np.uint8))] * len(texts)
     kind = np.int32 if n < 1 << 20 else np.int64
     place = np.arange(n, dtype=kind)
     whole = place + WINDOW <= ends
@@ -104,31 +139,18 @@ def digests(texts: list[str | None], counts: np.ndarray) -> list[np.ndarray]:
         best[:-shift] = np.minimum(best[:-shift], best[shift:])
     best = best[whole & (place + WINDOW + NEIGHBOURS - 1 <= ends)]
     wins = np.bincount(best[best < (LEVELS + 1) * (n + 1)] % (n + 1), minlength=n)
-    chosen = wins >= WINS
-    dense = np.bincount(owner, minlength=len(texts)) <= DENSE_BYTES
-    chosen = np.where(dense[owner], whole, chosen)
-    few = np.bincount(owner[chosen], minlength=len(texts)) == 0
-    chosen |= few[owner] & (np.r_[True, owner[1:] != owner[:-1]])
-    at = np.flatnonzero(chosen)
-    hashes = np.zeros(len(at), np.uint64)
-    for k in range(WINDOW):
-        inside = at + k < ends[at]
-        hashes = hashes * np.uint64(0x100000001B3) + np.where(inside, data[np.minimum(at + k, n - 1)] + np.uint64(1), np.uint64(0))
-    hashes, of = mix(hashes), owner[at]
-    _, first = np.unique(mix(hashes + of.astype(np.uint64)), return_index=True)
-    first.sort()
-    hashes, of = hashes[first], of[first]
-    nth = np.arange(len(of)) - np.searchsorted(of, of)
-    filters = -(-np.bincount(of, minlength=len(texts)) // PER_FILTER)
-    row = (np.cumsum(filters) - filters)[of] + nth // PER_FILTER
-    bits = np.zeros((int(filters.sum()), FILTER_BITS), bool)
-    for k in range(HASHES):
-        bits[row, (hashes >> np.uint64(11 * k)).astype(np.int64) % FILTER_BITS] = True
-    return np.split(np.packbits(bits, axis=1), np.cumsum(filters)[:-1])
+    start = np.r_[True, owner[1:] != owner[:-1]]
+    short = (np.bincount(owner, minlength=len(texts)) <= DENSE_BYTES)[owner]
+    chains = []
+    for chosen, wanted in ((wins >= WINS, True), (whole & short, short)):
+        none = np.bincount(owner[chosen], minlength=len(texts)) == 0
+        chains.append(_chains(np.flatnonzero(chosen | none[owner] & start & wanted), data, owner, ends, len(texts)))
+    return [Digest(*both) for both in zip(*chains)]
 
 
-def likeness(a: np.ndarray, b: np.ndarray) -> float:
+def likeness(first: Digest, second: Digest) -> float:
     """How alike two digests are, from 0 to 1."""
+    a, b = (first.windows, second.windows) if len(first.windows) and len(second.windows) else (first.features, second.features)
     if not len(a) or not len(b):
         return float(len(a) == len(b))
     if len(a) > len(b) or len(a) == len(b) and a.tobytes() > b.tobytes():
@@ -190,8 +212,8 @@ def digest_report(documents: DataFrame) -> DataFrame:
                     "doc_id": ids[some],
                     "n_chars": [len(t) for t in own[:-1]],
                     "edited_sha256": [hashlib.sha256(t.encode("utf-8", "replace")).hexdigest() for t in edited],
-                    "fingerprint": [base64.b64encode(d.tobytes()).decode() for d in found[:-1]],
-                    "edited_fingerprint": [base64.b64encode(d.tobytes()).decode() for d in changed],
+                    "fingerprint": [str(d) for d in found[:-1]],
+                    "edited_fingerprint": [str(d) for d in changed],
                     "near_edited": [likeness(a, b) for a, b in zip(found, changed)],
                     "near_next": [likeness(a, b) for a, b in zip(found, found[1:])],
                 })

@@ -1,4 +1,5 @@
 import hashlib
+import random
 
 import numpy as np
 
@@ -24,6 +25,17 @@ def test_edited_copies_are_closer_than_the_next_document(spark):
     assert np.mean([r["near_edited"] > r["near_next"] for r in rows]) > 0.97
 
 
+def test_near_copies_are_alike_at_every_length():
+    draw = random.Random(2)
+    text = " ".join("".join(draw.choices("etaoinshrdlu", k=draw.randrange(2, 9))) for _ in range(400))
+    counts = np.bincount(digest._levels(np.frombuffer(text.encode(), np.uint8)), minlength=digest.LEVELS + 1)
+    sizes = (400, 500, 508, 516, 524, 600)
+    found = dict(zip(sizes, digest.digests([text[:n] for n in sizes], counts)))
+    assert min(digest.likeness(found[a], found[b]) for a in sizes for b in sizes) > 0.9
+    other = digest.digests([text[1000:1508], text[1000:1516]], counts)
+    assert max(digest.likeness(a, b) for a in found.values() for b in other) < 0.2
+
+
 def test_odd_rows(odd_documents, no_documents):
     rows = {r["doc_id"]: r for r in digest.digest_report(odd_documents).collect()}
     assert len(rows) == 9 and rows[0]["n_chars"] == 0 and rows[0]["fingerprint"] == rows[1]["fingerprint"] == ""
