@@ -1,12 +1,12 @@
 """Licences of files, from their notices and from the licence files above them.
 
-Every sentence or line that names a licence is compared with notices of known licences, by the
-cosine of their word counts weighted by rarity among all files.  A file without a notice of its own
-takes the licence of the nearest folder above it that holds a licence file.  All of it is DataFrame
-operations.
+Every sentence or line is compared with notices and licence texts that are known, by the cosine of
+their word counts weighted by rarity among all files.  A file without a notice of its own takes the
+licence of the nearest folder above it that holds a licence file.  All of it is DataFrame operations.
 
-Null and empty texts have no notice, and a null path has no folder.  Among equal matches the first
-licence by name wins.  Rows that share a path count as one file.
+Reserved rights count only in a file that grants no licence, and the two BSD clauses only without
+the third.  Null and empty texts have no notice, and a null path has no folder.  Rows that share a
+path count as one file.
 """
 
 from functools import reduce
@@ -14,24 +14,37 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-#: Licence and wording of its usual notices.
+RESERVED = "All rights reserved"
+#: Licence and wording of its usual notices, and of the lines or sentences by which its text is known.
 NOTICES = (
+    (RESERVED, "All rights reserved"),
+    ("Apache-2.0", "Apache License, Version 2.0"),
     ("Apache-2.0", "Licensed under the Apache License, Version 2.0"),
+    ("BSD-2-Clause", "Released under the BSD 2-Clause License"),
+    ("BSD-2-Clause", "Redistribution and use in source and binary forms, with or without"),
+    ("BSD-2-Clause", "Redistribution and use in source and binary forms, with or without modification, are permitted provided that the following conditions are met"),
+    ("BSD-3-Clause", "contributors may be used to endorse or promote products derived from"),
+    ("BSD-3-Clause", "Neither the name of the copyright holder nor the names of its contributors may be used to endorse or promote products derived from this software without specific prior written permission"),
     ("BSD-3-Clause", "Use of this source code is governed by a BSD-style license"),
     ("BSD-3-Clause", "Released under the BSD 3-Clause License"),
     ("CC-BY", "Licensed under CC BY 4.0"),
     ("CC-BY", "This work is licensed under a Creative Commons Attribution 4.0 International License"),
     ("CC-BY-NC", "Licensed under CC BY-NC 4.0"),
     ("CC-BY-NC", "This work is licensed under a Creative Commons Attribution-NonCommercial 4.0 International License"),
+    ("GPL", "GNU General Public License"),
     ("GPL", "This work is licensed under the GNU General Public License, version 3"),
     ("GPL", "redistribute it and/or modify it under the terms of the GNU General Public License"),
+    ("LGPL", "GNU Lesser General Public License"),
     ("LGPL", "This library is licensed under the GNU Lesser General Public License"),
+    ("MIT", "Permission is hereby granted, free of charge, to any person obtaining a copy"),
+    ("MIT", "Permission is hereby granted, free of charge, to any person obtaining a copy of this software and associated documentation files (the Software), to deal in the Software without restriction, including without limitation the rights to use, copy, modify, merge, publish, distribute, sublicense, and/or sell copies of the Software, and to permit persons to whom the Software is furnished to do so, subject to the following conditions"),
     ("MIT", "Released under the MIT License"),
     ("MIT", "Licensed under the MIT License"),
+    ("MPL-2.0", "Mozilla Public License Version 2.0"),
     ("MPL-2.0", "subject to the terms of the Mozilla Public License, v. 2.0"),
 )
-#: Every notice above has a word that begins so, in one spelling or the other.
-_NAMED = "(?i)licen[sc]e"
+#: Ends of lines and sentences, and both ends of reserved rights, which often follow a name.
+_BREAK = r"\n|(?<=[.;:!?]) +(?=\p{Lu})|(?i)\b(?=all rights reserved\b)|(?<=\ball rights reserved)\b"
 _LICENCE_FILE = "(?i)^(licen[sc]e|copying)([.-].*)?$"
 SIMILARITY = 0.7
 
@@ -41,36 +54,46 @@ def _words(text: Column) -> Column:
 
 
 def _weighted(texts: DataFrame, key: list[str], rarity: DataFrame, rarest: float) -> DataFrame:
-    """``word`` and its ``weight`` for every text, each text's weights having length 1."""
-    counts = texts.select(*key, F.explode(_words(F.col("text"))).alias("word")).groupBy(*key, "word").count()
+    """``word`` and its ``weight`` for every row of ``words``, each row's weights having length 1."""
+    counts = texts.select(*key, F.explode("words").alias("word")).groupBy(*key, "word").count()
     weights = counts.join(F.broadcast(rarity), "word", "left").withColumn("weight", F.col("count") * F.coalesce("rarity", F.lit(rarest)))
     length = weights.groupBy(*key).agg(F.sqrt(F.sum(F.col("weight") ** 2)).alias("length"))
     return weights.join(length, key).select(*key, "word", (F.col("weight") / F.col("length")).alias("weight"))
 
 
+def _telling(asked: DataFrame) -> list[str]:
+    """The rarest words of every notice, so many that no text without any of them is similar enough."""
+    rest, telling = {}, set()
+    for notice, word, weight in sorted(asked.select("notice", "word", "wanted").collect(), key=lambda r: (-r[2], r[1])):
+        if rest.setdefault(notice, 1.0) >= SIMILARITY**2 - 1e-9:
+            telling.add(word)
+        rest[notice] -= weight**2
+    return sorted(telling)
+
+
 def own_licences(files: DataFrame) -> DataFrame:
     """``path``, ``licence`` and ``similarity`` of every file in (path, text) with a known notice.
 
     Rarity is counted over all files, for the words of the notices; that list is fixed, so it can be
     broadcast.  Any other word counts as one that no other file has."""
     spark = files.sparkSession
-    notices = spark.createDataFrame([(i, *n) for i, n in enumerate(NOTICES)], "notice int, licence string, text string")
-    known = sorted({w for (words,) in notices.select(_words(F.col("text"))).collect() for w in words})
+    notices = spark.createDataFrame([(i, *n) for i, n in enumerate(NOTICES)], "notice int, licence string, text string").withColumn("words", _words(F.col("text")))
+    known = sorted({w for (words,) in notices.select("words").collect() for w in words})
     met = F.array_intersect(_words(F.col("text")), F.array(*map(F.lit, known)))
     total = files.count()
     rarity = files.select(F.explode(met).alias("word")).groupBy("word").count().select("word", (F.log((total + 1) / (F.col("count") + 1)) + 1).alias("rarity"))
     rarest = float(spark.range(1).select(F.log(F.lit(total + 1.0)) + 1).first()[0])
     rarity = spark.createDataFrame(rarity.collect(), "word string, rarity double")
+    asked = _weighted(notices, ["notice", "licence"], rarity, rarest).withColumnRenamed("weight", "wanted")
 
     sentences = (
-        files.where(F.col("text").rlike(_NAMED))
-        .select("path", F.posexplode(F.split("text", r"\n|(?<=[.;:!?]) +(?=\p{Lu})")).alias("place", "text"))
-        .where(F.col("text").rlike(_NAMED))
+        files.select("path", F.posexplode(F.split("text", _BREAK)).alias("place", "text")).select("path", "place", _words(F.col("text")).alias("words"))
+        .where(F.arrays_overlap("words", F.array(*map(F.lit, _telling(asked)))))
     )
     said = _weighted(sentences, ["path", "place"], rarity, rarest)
-    asked = _weighted(notices, ["notice", "licence"], rarity, rarest).withColumnRenamed("weight", "wanted")
-    matches = said.join(F.broadcast(asked), "word").groupBy("path", "place", "notice", "licence").agg(F.sum(F.col("weight") * F.col("wanted")).alias("similarity"))
-    best = F.min(F.struct((-F.round("similarity", 9)).alias("rank"), "licence"))
+    matches = said.join(F.broadcast(asked), "word").groupBy("path", "place", "notice", "licence").agg(F.round(F.sum(F.col("weight") * F.col("wanted")), 9).alias("similarity"))
+    least = (F.col("licence") == RESERVED).alias("reserved"), (F.col("licence") == "BSD-2-Clause").alias("two_clauses")
+    best = F.min(F.struct(*least, (-F.col("similarity")).alias("rank"), "licence"))
     return matches.where(F.col("similarity") >= SIMILARITY).groupBy("path").agg(best.alias("best")).select("path", "best.licence", (-F.col("best.rank")).alias("similarity"))
 
 

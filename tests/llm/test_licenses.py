@@ -16,3 +16,36 @@ def test_own_and_inherited_licences(spark):
         "a/b/c/d/z.py": ("Apache-2.0", "a/b/c"), "a/b/c/own.py": ("GPL", None), "free.py": (None, None), None: (None, None),
     }
     assert licenses.file_licences(files.where("false")).count() == 0
+
+
+MIT_TEXT = """Copyright (c) 2020 Some Name
+
+Permission is hereby granted, free of charge, to any person obtaining a copy
+of this software and associated documentation files (the "Software"), to deal
+in the Software without restriction."""
+BSD_TEXT = """Copyright (c) 2020, Some Name. All rights reserved.
+
+Redistribution and use in source and binary forms, with or without
+modification, are permitted provided that the following conditions are met:"""
+THIRD_CLAUSE = """
+3. Neither the name of the copyright holder nor the names of its
+   contributors may be used to endorse or promote products derived from
+   this software without specific prior written permission."""
+
+
+def licences(spark, files):
+    # A few made-up stories make the common words common.
+    stories = [(f"story/{i}.txt", f"The end of all things is to come to any person under the sun, and with or without a name {i}.") for i in range(30)]
+    found = licenses.file_licences(spark.createDataFrame(files + stories, "path string, text string")).where("path not like 'story/%'")
+    return sorted((r["path"], r["licence"], r["licence_from"]) for r in found.collect())
+
+
+def test_reserved_rights_and_licence_texts(spark):
+    files = [
+        ("a/LICENSE", MIT_TEXT), ("a/closed.txt", "A story.\nAll rights reserved."), ("a/firm.txt", "(c) 2020 The Example Firm, all rights reserved"),
+        ("b/COPYING", BSD_TEXT), ("b/x.py", "print(1)"), ("c/LICENSE", BSD_TEXT + THIRD_CLAUSE),
+    ]
+    assert licences(spark, files) == [
+        ("a/LICENSE", "MIT", None), ("a/closed.txt", licenses.RESERVED, None), ("a/firm.txt", licenses.RESERVED, None),
+        ("b/COPYING", "BSD-2-Clause", None), ("b/x.py", "BSD-2-Clause", "b"), ("c/LICENSE", "BSD-3-Clause", None),
+    ]
