@@ -1,8 +1,10 @@
 """Licences of files, from their notices and from the licence files above them.
 
 Every sentence or line is compared with notices and licence texts that are known, by the cosine of
-their word counts weighted by rarity among all files.  A file without a notice of its own takes the
-licence of the nearest folder above it that holds a licence file.  All of it is DataFrame operations.
+their word counts weighted by rarity among all files.  Each gives the licence of the closest
+notice, or several if they are equally close, and a file has all the licences that its sentences
+give.  A file without any takes all those of the nearest folder above it that holds licence files.
+All of it is DataFrame operations.
 
 Reserved rights count only in a file that grants no licence, and the two BSD clauses only without
 the third.  Null and empty texts have no notice, and a null path has no folder.  Rows that share a
@@ -15,9 +17,11 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 RESERVED = "All rights reserved"
+_EITHER = "Licensed under either of Apache License, Version 2.0 or MIT license at your option"
 #: Licence and wording of its usual notices, and of the lines or sentences by which its text is known.
 NOTICES = (
     (RESERVED, "All rights reserved"),
+    ("Apache-2.0", _EITHER),
     ("Apache-2.0", "Apache License, Version 2.0"),
     ("Apache-2.0", "Licensed under the Apache License, Version 2.0"),
     ("BSD-2-Clause", "Released under the BSD 2-Clause License"),
@@ -36,6 +40,7 @@ NOTICES = (
     ("GPL", "redistribute it and/or modify it under the terms of the GNU General Public License"),
     ("LGPL", "GNU Lesser General Public License"),
     ("LGPL", "This library is licensed under the GNU Lesser General Public License"),
+    ("MIT", _EITHER),
     ("MIT", "Permission is hereby granted, free of charge, to any person obtaining a copy"),
     ("MIT", "Permission is hereby granted, free of charge, to any person obtaining a copy of this software and associated documentation files (the Software), to deal in the Software without restriction, including without limitation the rights to use, copy, modify, merge, publish, distribute, sublicense, and/or sell copies of the Software, and to permit persons to whom the Software is furnished to do so, subject to the following conditions"),
     ("MIT", "Released under the MIT License"),
@@ -72,7 +77,7 @@ def _telling(asked: DataFrame) -> list[str]:
 
 
 def own_licences(files: DataFrame) -> DataFrame:
-    """``path``, ``licence`` and ``similarity`` of every file in (path, text) with a known notice.
+    """``path``, ``licence`` and ``similarity`` of every licence that a file in (path, text) names.
 
     Rarity is counted over all files, for the words of the notices; that list is fixed, so it can be
     broadcast.  Any other word counts as one that no other file has."""
@@ -92,25 +97,30 @@ def own_licences(files: DataFrame) -> DataFrame:
     )
     said = _weighted(sentences, ["path", "place"], rarity, rarest)
     matches = said.join(F.broadcast(asked), "word").groupBy("path", "place", "notice", "licence").agg(F.round(F.sum(F.col("weight") * F.col("wanted")), 9).alias("similarity"))
-    least = (F.col("licence") == RESERVED).alias("reserved"), (F.col("licence") == "BSD-2-Clause").alias("two_clauses")
-    best = F.min(F.struct(*least, (-F.col("similarity")).alias("rank"), "licence"))
-    return matches.where(F.col("similarity") >= SIMILARITY).groupBy("path").agg(best.alias("best")).select("path", "best.licence", (-F.col("best.rank")).alias("similarity"))
+    close = matches.where(F.col("similarity") >= SIMILARITY).groupBy("path", "place").agg(F.max("similarity").alias("top"), F.collect_set(F.struct("licence", "similarity")).alias("all"))
+    named = close.select("path", F.inline(F.filter("all", lambda x: x["similarity"] == F.col("top")))).groupBy("path", "licence").agg(F.max("similarity").alias("similarity"))
+    together = named.groupBy("path").agg(F.collect_list(F.struct("licence", "similarity")).alias("all"))
+    third = F.exists("all", lambda x: x["licence"] == "BSD-3-Clause")
+    covered = lambda x: (x["licence"] == RESERVED) & (F.size("all") > 1) | (x["licence"] == "BSD-2-Clause") & third
+    return together.select("path", F.inline(F.filter("all", lambda x: ~covered(x))))
 
 
 def file_licences(files: DataFrame) -> DataFrame:
-    """``path``, ``licence``, ``similarity`` and ``licence_from`` (the folder whose licence file
-    applies; null for a notice of its own) of every file in (path, text)."""
+    """``path``, ``licence``, ``similarity`` and ``licence_from`` (the folder whose licence files
+    apply; null for a notice of its own) of every file in (path, text), one row for each licence."""
     own = own_licences(files)
     folder, name = F.regexp_replace("path", "/?[^/]*$", ""), F.substring_index("path", "/", -1)
-    best = F.min(F.struct((-F.col("similarity")).alias("rank"), "licence"))
-    folders = own.where(name.rlike(_LICENCE_FILE)).groupBy(folder.alias("folder")).agg(best.alias("best")).select("folder", "best.licence", (-F.col("best.rank")).alias("similarity"))
+    folders = (
+        own.where(name.rlike(_LICENCE_FILE)).groupBy(folder.alias("folder"), "licence").agg(F.max("similarity").alias("similarity"))
+        .groupBy("folder").agg(F.collect_list(F.struct("licence", "similarity")).alias("all"))
+    )
     steps = F.split(folder, "/")
     above = F.transform(F.sequence(F.lit(0), F.size(steps)), lambda n: F.array_join(F.slice(steps, 1, n), "/"))
     paths = files.select("path").distinct()
     inherited = (
         paths.where("path is not null").join(own, "path", "left_anti").select("path", F.explode(F.array_distinct(above)).alias("folder"))
-        .join(folders, "folder").groupBy("path").agg(F.max(F.struct(F.length("folder"), "folder", "licence", "similarity")).alias("near"))
-        .select("path", "near.licence", "near.similarity", F.col("near.folder").alias("licence_from"))
+        .join(folders, "folder").groupBy("path").agg(F.max(F.struct(F.length("folder"), "folder", "all")).alias("near"))
+        .select("path", F.inline("near.all"), F.col("near.folder").alias("licence_from"))
     )
     found = reduce(DataFrame.unionByName, [own.withColumn("licence_from", F.lit(None).cast("string")), inherited])
     return paths.join(found, "path", "left").select("path", "licence", "similarity", "licence_from")

@@ -49,3 +49,14 @@ def test_reserved_rights_and_licence_texts(spark):
         ("a/LICENSE", "MIT", None), ("a/closed.txt", licenses.RESERVED, None), ("a/firm.txt", licenses.RESERVED, None),
         ("b/COPYING", "BSD-2-Clause", None), ("b/x.py", "BSD-2-Clause", "b"), ("c/LICENSE", "BSD-3-Clause", None),
     ]
+
+
+def test_all_licences_of_a_file_and_of_a_folder_are_kept(spark):
+    files = [
+        ("a/LICENSE-MIT", MIT_TEXT), ("a/LICENSE-APACHE", "Apache License\nVersion 2.0\nLicensed under the Apache License, Version 2.0"), ("a/src/x.rs", "fn main() {}"),
+        ("b/two.py", "Licensed under CC BY 4.0.\nReleased under the MIT License."), ("b/either.rs", "Licensed under either of Apache License, Version 2.0 or MIT license at your option."),
+    ]
+    assert licences(spark, files) == [
+        ("a/LICENSE-APACHE", "Apache-2.0", None), ("a/LICENSE-MIT", "MIT", None), ("a/src/x.rs", "Apache-2.0", "a"), ("a/src/x.rs", "MIT", "a"),
+        ("b/either.rs", "Apache-2.0", None), ("b/either.rs", "MIT", None), ("b/two.py", "CC-BY", None), ("b/two.py", "MIT", None),
+    ]
