@@ -34,3 +34,19 @@ def test_passages_are_found_and_clean_texts_left(spark, odd_documents, no_docume
     assert d.without_benchmarks(odd_documents, benchmark).columns == odd_documents.columns
     assert d.without_benchmarks(odd_documents, benchmark).count() == odd_documents.count()
     assert d.benchmark_overlaps(no_documents, benchmark.where("false")).count() == 0
+
+
+def test_short_items_are_found_with_any_allowed_words_replaced(spark):
+    items = [[f"n{n}w{k}" for k in range(n)] for n in range(1, d.PASSAGE)]
+    allowed = {n: 0 if n < 8 else 1 if n < 10 else 2 for n in range(1, d.PASSAGE)}
+    texts, wanted = [], set()
+    for item in items:
+        n = len(item)
+        for count in range(allowed[n] + 2):
+            for wrong in itertools.combinations(range(n), count):
+                if count <= allowed[n]:
+                    wanted.add((len(texts), n))
+                texts.append("some words " + " ".join("other" if k in wrong else w for k, w in enumerate(item)) + " and more")
+    documents = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    benchmark = spark.createDataFrame([(len(i), " ".join(i)) for i in items], "item_id long, text string")
+    assert {(r[0], r[1]) for r in d.benchmark_overlaps(documents, benchmark).collect()} == wanted
