@@ -78,7 +78,6 @@ def write_shards(documents: DataFrame, out_dir: str, limit: int = SHARD_BYTES) -
 def document_shards(spark: SparkSession, source_dir: str) -> DataFrame:
     """Write every document to its shard, and list from the shards where each one lies."""
     out_dir = new_run_dir(spark, "shards")
-    documents = read_source(spark, source_dir, "documents").select("doc_id", "text")
-    write_shards(documents, out_dir)
-    schema = "doc_id long, text string, shard_bytes long, shard_docs long, shard string"
+    write_shards(read_source(spark, source_dir, "documents"), out_dir)
+    schema = "doc_id long, shard_bytes long, shard_docs long, shard string"
     return spark.read.schema(schema).parquet(out_dir).select("doc_id", "shard", "shard_bytes", "shard_docs")

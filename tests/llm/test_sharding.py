@@ -17,6 +17,13 @@ def test_every_document_has_one_shard_within_the_limit(spark, scratch_dir):
     assert not any(b.startswith(a) for a, b in zip(names, names[1:]))
 
 
+def test_shards_hold_whole_documents(spark):
+    source = data_dir("sf0.001")
+    documents = spark.read.parquet(f"{source}/documents.parquet")
+    written = spark.read.parquet(*sharding.document_shards(spark, source).inputFiles())
+    assert written.select(documents.columns).exceptAll(documents).isEmpty() and written.count() == documents.count()
+
+
 def test_odd_rows(odd_documents, no_documents):
     placed = sharding.assign_shards(odd_documents.unionByName(odd_documents), 50).collect()
     assert len(placed) == 18 and all(r["shard"] for r in placed)
