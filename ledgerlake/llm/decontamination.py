@@ -137,5 +137,9 @@ def contaminated_documents(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def without_benchmarks(documents: DataFrame, benchmark: DataFrame) -> DataFrame:
-    """The documents that share no passage with the benchmark, with all their columns."""
-    return documents.join(benchmark_overlaps(documents, benchmark).select("doc_id"), "doc_id", "left_anti").select(documents.columns)
+    """The documents that share no passage with the benchmark, with all their columns.
+
+    They are told apart by a hash of the text, since a doc_id can be null or repeat with other texts."""
+    text = F.xxhash64("text")
+    shared = benchmark_overlaps(documents.select(text.alias("doc_id"), "text"), benchmark).select(F.col("doc_id").alias("_text"))
+    return documents.join(shared, text == F.col("_text"), "left_anti").select(documents.columns)

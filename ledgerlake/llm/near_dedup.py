@@ -213,6 +213,12 @@ def near_duplicate_groups(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def one_of_each_group(documents: DataFrame) -> DataFrame:
-    """The document with the smallest doc_id of each group, with all its columns."""
-    kept = near_duplicates(documents).where("doc_id = group_id").select("doc_id")
-    return documents.join(kept, "doc_id", "left_semi").dropDuplicates(["doc_id"]).select(documents.columns)
+    """The row with the smallest doc_id of each group, with all its columns.
+
+    Rows are told apart by a number of their own, since a doc_id can be null or repeat with other
+    texts.  A null doc_id counts as the largest."""
+    rows = stage(documents.withColumn("_row", F.monotonically_increasing_id()), "numbered-rows")
+    groups = near_duplicates(rows.select(F.col("_row").alias("doc_id"), "text")).withColumnRenamed("doc_id", "_row")
+    first = F.min(F.struct(F.col("doc_id").isNull().alias("unnamed"), "doc_id", "_row")).alias("first")
+    kept = rows.select("_row", "doc_id").join(groups, "_row").groupBy("group_id").agg(first).select("first._row")
+    return rows.join(kept, "_row", "left_semi").select(documents.columns)

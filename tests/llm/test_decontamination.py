@@ -50,3 +50,10 @@ def test_short_items_are_found_with_any_allowed_words_replaced(spark):
     documents = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
     benchmark = spark.createDataFrame([(len(i), " ".join(i)) for i in items], "item_id long, text string")
     assert {(r[0], r[1]) for r in d.benchmark_overlaps(documents, benchmark).collect()} == wanted
+
+
+def test_documents_are_left_out_by_text_not_by_doc_id(spark):
+    item = " ".join(f"w{i}" for i in range(20))
+    documents = spark.createDataFrame([(None, item), (None, "clean"), (1, item), (1, "fine"), (2, None)], "doc_id long, text string")
+    benchmark = spark.createDataFrame([(1, item)], "item_id long, text string")
+    assert {tuple(r) for r in d.without_benchmarks(documents, benchmark).collect()} == {(None, "clean"), (1, "fine"), (2, None)}

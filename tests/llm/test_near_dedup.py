@@ -54,6 +54,13 @@ def test_odd_rows(odd_documents, no_documents):
     assert groups(no_documents) == {}
 
 
+def test_one_row_of_each_group_stays_whatever_its_doc_id(spark):
+    x, y, z = (" ".join(f"{c}{i}" for i in range(20)) for c in "xyz")
+    rows = [(5, x), (5, y), (2, y), (7, x), (None, x), (None, z), (None, z)]
+    kept = near_dedup.one_of_each_group(spark.createDataFrame(rows, "doc_id long, text string"))
+    assert sorted(map(tuple, kept.collect()), key=str) == [(2, y), (5, x), (None, z)]
+
+
 def test_signatures_agree_as_often_as_the_multisets_overlap():
     draw = np.random.default_rng(1)
     a = draw.integers(1, 9, 300) * (draw.random(300) < 0.8)
