@@ -1,7 +1,8 @@
 """Licences of files, from their notices and from the licence files above them.
 
 Every sentence or line is compared with notices and licence texts that are known, by the cosine of
-their word counts weighted by rarity among all files.  Each gives the licence of the closest
+their word counts weighted by rarity among all files.  One that many files share is compared once.
+Each gives the licence of the closest
 notice, or several if they are equally close, and a file has all the licences that its sentences
 give.  A file without any takes all those of the nearest folder above it that holds licence files.
 All of it is DataFrame operations.
@@ -16,6 +17,8 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from ledgerlake.llm.staging import stage
+
 RESERVED = "All rights reserved"
 _EITHER = "Licensed under either of Apache License, Version 2.0 or MIT license at your option"
 #: Licence and wording of its usual notices, and of the lines or sentences by which its text is known.
@@ -35,10 +38,17 @@ NOTICES = (
     ("CC-BY", "This work is licensed under a Creative Commons Attribution 4.0 International License"),
     ("CC-BY-NC", "Licensed under CC BY-NC 4.0"),
     ("CC-BY-NC", "This work is licensed under a Creative Commons Attribution-NonCommercial 4.0 International License"),
+    ("CC-BY-SA", "Licensed under CC BY-SA 4.0"),
+    ("CC-BY-SA", "This work is licensed under a Creative Commons Attribution-ShareAlike 4.0 International License"),
     ("GPL", "GNU General Public License"),
     ("GPL", "This work is licensed under the GNU General Public License, version 3"),
     ("GPL", "redistribute it and/or modify it under the terms of the GNU General Public License"),
+    ("GPL", "it under the terms of the GNU General Public License as published by"),
+    ("GPL", "This program is free software: you can redistribute it and/or modify it under the terms of the GNU General Public License as published by the Free Software Foundation, either version 3 of the License, or (at your option) any later version."),
     ("LGPL", "GNU Lesser General Public License"),
+    ("LGPL", "modify it under the terms of the GNU Lesser General Public"),
+    ("LGPL", "it under the terms of the GNU Lesser General Public License as published by"),
+    ("LGPL", "This library is free software: you can redistribute it and/or modify it under the terms of the GNU Lesser General Public License as published by the Free Software Foundation, either version 3 of the License, or (at your option) any later version."),
     ("LGPL", "This library is licensed under the GNU Lesser General Public License"),
     ("MIT", _EITHER),
     ("MIT", "Permission is hereby granted, free of charge, to any person obtaining a copy"),
@@ -47,9 +57,27 @@ NOTICES = (
     ("MIT", "Licensed under the MIT License"),
     ("MPL-2.0", "Mozilla Public License Version 2.0"),
     ("MPL-2.0", "subject to the terms of the Mozilla Public License, v. 2.0"),
+    ("MPL-2.0", "This Source Code Form is subject to the terms of the Mozilla Public"),
+    ("MPL-2.0", "This Source Code Form is subject to the terms of the Mozilla Public License, v. 2.0."),
+    ("Apache-2.0", "SPDX-License-Identifier: Apache-2.0"),
+    ("BSD-2-Clause", "SPDX-License-Identifier: BSD-2-Clause"),
+    ("BSD-3-Clause", "SPDX-License-Identifier: BSD-3-Clause"),
+    ("CC-BY", "SPDX-License-Identifier: CC-BY-4.0"),
+    ("CC-BY-NC", "SPDX-License-Identifier: CC-BY-NC-4.0"),
+    ("CC-BY-SA", "SPDX-License-Identifier: CC-BY-SA-4.0"),
+    ("GPL", "SPDX-License-Identifier: GPL-2.0-only"),
+    ("GPL", "SPDX-License-Identifier: GPL-2.0-or-later"),
+    ("GPL", "SPDX-License-Identifier: GPL-3.0-only"),
+    ("GPL", "SPDX-License-Identifier: GPL-3.0-or-later"),
+    ("LGPL", "SPDX-License-Identifier: LGPL-2.1-only"),
+    ("LGPL", "SPDX-License-Identifier: LGPL-2.1-or-later"),
+    ("LGPL", "SPDX-License-Identifier: LGPL-3.0-only"),
+    ("LGPL", "SPDX-License-Identifier: LGPL-3.0-or-later"),
+    ("MIT", "SPDX-License-Identifier: MIT"),
+    ("MPL-2.0", "SPDX-License-Identifier: MPL-2.0"),
 )
-#: Ends of lines and sentences, and both ends of reserved rights, which often follow a name.
-_BREAK = r"\n|(?<=[.;:!?]) +(?=\p{Lu})|(?i)\b(?=all rights reserved\b)|(?<=\ball rights reserved)\b"
+#: Ends of lines and sentences (not the colon of a licence tag), and both ends of reserved rights, which often follow a name.
+_BREAK = r"\n|(?<=[.;:!?])(?<!Identifier:) +(?=\p{Lu})|(?i)\b(?=all rights reserved\b)|(?<=\ball rights reserved)\b"
 _LICENCE_FILE = "(?i)^(licen[sc]e|copying)([.-].*)?$"
 SIMILARITY = 0.7
 
@@ -92,13 +120,18 @@ def own_licences(files: DataFrame) -> DataFrame:
     asked = _weighted(notices, ["notice", "licence"], rarity, rarest).withColumnRenamed("weight", "wanted")
 
     sentences = (
-        files.select("path", F.posexplode(F.split("text", _BREAK)).alias("place", "text")).select("path", "place", _words(F.col("text")).alias("words"))
+        files.select("path", F.explode(F.split("text", _BREAK)).alias("text")).select("path", _words(F.col("text")).alias("words"))
         .where(F.arrays_overlap("words", F.array(*map(F.lit, _telling(asked)))))
     )
-    said = _weighted(sentences, ["path", "place"], rarity, rarest)
-    matches = said.join(F.broadcast(asked), "word").groupBy("path", "place", "notice", "licence").agg(F.round(F.sum(F.col("weight") * F.col("wanted")), 9).alias("similarity"))
-    close = matches.where(F.col("similarity") >= SIMILARITY).groupBy("path", "place").agg(F.max("similarity").alias("top"), F.collect_set(F.struct("licence", "similarity")).alias("all"))
-    named = close.select("path", F.inline(F.filter("all", lambda x: x["similarity"] == F.col("top")))).groupBy("path", "licence").agg(F.max("similarity").alias("similarity"))
+    said = stage(sentences.select("path", F.array_join("words", " ").alias("sentence")).distinct(), "notices")
+    different = said.select("sentence").distinct().withColumn("words", F.split("sentence", " "))
+    matches = (
+        _weighted(different, ["sentence"], rarity, rarest).join(F.broadcast(asked), "word")
+        .groupBy("sentence", "notice", "licence").agg(F.round(F.sum(F.col("weight") * F.col("wanted")), 9).alias("similarity"))
+    )
+    close = matches.where(F.col("similarity") >= SIMILARITY).groupBy("sentence").agg(F.max("similarity").alias("top"), F.collect_set(F.struct("licence", "similarity")).alias("all"))
+    meant = close.select("sentence", F.filter("all", lambda x: x["similarity"] == F.col("top")).alias("all"))
+    named = said.join(meant, "sentence").select("path", F.inline("all")).groupBy("path", "licence").agg(F.max("similarity").alias("similarity"))
     together = named.groupBy("path").agg(F.collect_list(F.struct("licence", "similarity")).alias("all"))
     third = F.exists("all", lambda x: x["licence"] == "BSD-3-Clause")
     covered = lambda x: (x["licence"] == RESERVED) & (F.size("all") > 1) | (x["licence"] == "BSD-2-Clause") & third

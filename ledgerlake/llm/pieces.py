@@ -17,6 +17,7 @@ from functools import lru_cache
 
 import numpy as np
 import pandas as pd
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from sentencepiece import SentencePieceProcessor
@@ -28,8 +29,9 @@ from ledgerlake.sources.tables import read_source
 MODEL = "piece_bpe_32k.model"
 SPACE = "▁"
 CACHED_WORDS = 400_000
+CACHED_LENGTH = 64
 FILTER_BITS = 20
-BATCH_CHARS = 1 << 21
+BATCH_CHARS = 1 << 20
 _BASE = np.uint64(0x100000001B3)
 _NONE = -1
 
@@ -79,9 +81,11 @@ class PieceModel:
         self.filled = np.zeros(1 << FILTER_BITS, bool)
         self.filled[self.keys >> np.uint64(64 - FILTER_BITS)] = True
         self.pairs = {a + b for name in by_name for a, b in zip(name, name[1:])}
-        self.spelled = [b"" if file.is_control(i) else n.encode() for i, n in enumerate(names)]
+        spelled = [b"" if file.is_control(i) else n.encode() for i, n in enumerate(names)]
         for b, i in enumerate(self.bytes):
-            self.spelled[i] = bytes([b])
+            spelled[i] = bytes([b])
+        self.spelled, self.spelled_size = np.frombuffer(b"".join(spelled), np.uint8), np.array([len(b) for b in spelled])
+        self.spelled_start = np.cumsum(self.spelled_size) - self.spelled_size
         self.words: dict[str, bytes] = {}
 
     def _find(self, hashes: np.ndarray) -> np.ndarray:
@@ -167,7 +171,7 @@ class PieceModel:
         apart, so that a word costs the same work with and without it only once."""
         ended = [w for w in words if len(w) > 2 and w[-2:] not in self.pairs]
         new = words.difference(ended).union((w[:-1] for w in ended), (w[-1] for w in ended)).difference(self.words)
-        parts = [(w, p) for w in new for p in (self._cut(w) if len(w) > 64 else [w])]
+        parts = [(w, p) for w in new for p in (self._cut(w) if len(w) > CACHED_LENGTH else [w])]
         for (word, _), ids in zip(parts, self.encode_words([p for _, p in parts])):
             self.words[word] = self.words.get(word, b"") + ids
         for word in ended:
@@ -183,11 +187,19 @@ class PieceModel:
                 fresh, self.words = set(words), {}
             self._learn(fresh - {""})
             result += join_ids([self.words.get(w, b"") for w in words], number, size)
+            for word in [w for w in words if len(w) > CACHED_LENGTH]:
+                self.words.pop(word, None)
         return result
 
-    def decode(self, ids: Sequence[np.ndarray]) -> list[str]:
-        """The text of each list of ids."""
-        return [b"".join(map(self.spelled.__getitem__, np.asarray(row, np.int64).tolist())).decode("utf-8", "replace")[1:] for row in ids]
+    def decode(self, ids: Sequence[np.ndarray]) -> list[bytes]:
+        """The text of each list of ids, in UTF-8."""
+        count = np.array([len(row) for row in ids], np.int64)
+        number = np.concatenate([np.zeros(0, np.int64), *ids]).astype(np.int64)
+        length = self.spelled_size[number]
+        end = np.cumsum(length)
+        joined = self.spelled[np.repeat(self.spelled_start[number] - end + length, length) + np.arange(length.sum())].tobytes()
+        borders = np.concatenate([[0], end])[np.concatenate([[0], np.cumsum(count)])].tolist()
+        return [joined[a + 1 : b] for a, b in zip(borders, borders[1:])]
 
 
 @lru_cache(2)
@@ -195,35 +207,40 @@ def piece_model(path: str) -> PieceModel:
     return PieceModel(path)
 
 
-def encode(text: Column, model_path: str) -> Column:
-    """The piece ids of each text."""
-
-    def run(batches: Iterator[pd.Series]) -> Iterator[pd.Series]:
-        for batch in batches:
-            yield pd.Series(piece_model(model_path).encode(batch.tolist()), dtype=object)
-
-    return F.pandas_udf(run, "array<int>")(text)
-
-
 def decode(ids: Column, model_path: str) -> Column:
     """The text of each list of piece ids."""
 
     def run(batches: Iterator[pd.Series]) -> Iterator[pd.Series]:
         for batch in batches:
-            yield pd.Series(piece_model(model_path).decode([() if x is None else x for x in batch]), dtype=object)
+            yield pd.Series([t.decode("utf-8", "replace") for t in piece_model(model_path).decode([() if x is None else x for x in batch])], dtype=object)
 
     return F.pandas_udf(run, "string")(ids)
 
 
-def encoded(documents: DataFrame, tokenizer_dir: str | None = None) -> DataFrame:
-    """``doc_id``, the number of pieces and the ids of every document."""
+def encoded(documents: DataFrame, tokenizer_dir: str | None = None, check: bool = False) -> DataFrame:
+    """``doc_id``, the number of pieces and the ids of every document.  With ``check``, the ids are decoded
+    again in the same pass, and ``restored`` says whether they give the text."""
     path = os.path.join(tokenizer_dir or os.environ["TOKENIZER_DIR"], MODEL)
-    return documents.select("doc_id", encode(F.col("text"), path).alias("ids")).select("doc_id", F.size("ids").alias("n_pieces"), "ids")
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        model = piece_model(path)
+        for batch in batches:
+            texts = batch.column("text")
+            for part in chunks(texts.to_pylist(), BATCH_CHARS):
+                own = [t or "" for t in texts[part].to_pylist()]
+                ids = model.encode(own)
+                count = np.array([len(i) for i in ids], np.int32)
+                lists = pa.ListArray.from_arrays(np.concatenate([[0], np.cumsum(count)]).astype(np.int32), np.concatenate(ids))
+                columns = {"doc_id": batch.column("doc_id")[part], "n_pieces": pa.array(count), "ids": lists}
+                if check:
+                    columns["restored"] = pa.array([a == b.encode() for a, b in zip(model.decode(ids), own)])
+                yield pa.RecordBatch.from_pydict(columns)
+        model.words.clear()  # Spark keeps the worker for other tasks
+
+    key = documents.schema["doc_id"].dataType.simpleString()
+    return documents.select("doc_id", "text").mapInArrow(run, f"doc_id {key}, n_pieces int, ids array<int>" + ", restored boolean" * check)
 
 
 def piece_round_trip(spark: SparkSession, source_dir: str) -> DataFrame:
     """Encode every document, decode its ids, and say whether its text came back."""
-    path = os.path.join(os.environ["TOKENIZER_DIR"], MODEL)
-    documents = read_source(spark, source_dir, "documents").select("doc_id", F.coalesce("text", F.lit("")).alias("text"))
-    ids = documents.withColumn("ids", encode(F.col("text"), path))
-    return ids.select("doc_id", F.size("ids").alias("n_pieces"), "ids", (decode(F.col("ids"), path) == F.col("text")).alias("restored"))
+    return encoded(read_source(spark, source_dir, "documents"), check=True)

@@ -47,11 +47,15 @@ class TokenEncoder:
     """Encodes texts with a byte-level model, each distinct word once.
 
     Such a model never joins characters across the space before a word, so the ids of a text are
-    those of its words in order.  Punctuation after a word counts as a word of its own."""
+    those of its words in order.  Punctuation after a word counts as a word of its own.
 
-    def __init__(self, path: str):
+    The strings of the model's special tokens become those tokens, or with ``spell_special`` ordinary
+    text."""
+
+    def __init__(self, path: str, spell_special: bool = False):
         self.model = Tokenizer.from_file(path)
-        self.model.encode_special_tokens = True
+        self.model.encode_special_tokens = spell_special
+        self.special = [] if spell_special else [t.content for t in self.model.get_added_tokens_decoder().values()]
         self.words: dict[str, bytes] = {}
 
     def encode(self, texts: Sequence[str | None]) -> list[np.ndarray]:
@@ -65,6 +69,9 @@ class TokenEncoder:
             for word, found in zip(fresh, self.model.encode_batch_fast(fresh, add_special_tokens=False)):
                 self.words[word] = np.array(found.ids, "<i4").tobytes()
             result += join_ids([self.words[w] for w in words], number, size)
+        for i, text in enumerate(texts):
+            if text and any(s in text for s in self.special):
+                result[i] = np.array(self.model.encode(text, add_special_tokens=False).ids, "<i4")
         return result
 
 
@@ -137,6 +144,7 @@ def write_token_files(documents: DataFrame, out_dir: str, model_path: str, end_i
                     writer = writer or FrameWriter(path)
                     writer.add(doc_id, found.tobytes() + end)
                     total += len(found) + 1
+        token_encoder(model_path).words.clear()  # Spark keeps the worker for other tasks
         if writer:
             writer.close()
             yield pd.DataFrame({"part": [part], "path": [path], "n_ids": [total]})

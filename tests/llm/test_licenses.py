@@ -1,3 +1,8 @@
+import math
+import re
+
+import pytest
+
 from ledgerlake.llm import licenses
 
 # Made-up files: notices in texts and folders, and licence files above them.
@@ -60,3 +65,42 @@ def test_all_licences_of_a_file_and_of_a_folder_are_kept(spark):
         ("a/LICENSE-APACHE", "Apache-2.0", None), ("a/LICENSE-MIT", "MIT", None), ("a/src/x.rs", "Apache-2.0", "a"), ("a/src/x.rs", "MIT", "a"),
         ("b/either.rs", "Apache-2.0", None), ("b/either.rs", "MIT", None), ("b/two.py", "CC-BY", None), ("b/two.py", "MIT", None),
     ]
+
+
+HEADERS = {
+    "GPL": [
+        "This program is free software: you can redistribute it and/or modify\n it under the terms of the GNU General Public License as published by\n the Free Software Foundation, either version 3 of the License, or\n (at your option) any later version.",
+        "This program is free software; you can redistribute it and/or\nmodify it under the terms of the GNU General Public License\nas published by the Free Software Foundation; either version 2\nof the License, or (at your option) any later version.",
+        "# SPDX-License-Identifier: GPL-3.0-only",
+    ],
+    "LGPL": [
+        "This library is free software; you can redistribute it and/or\nmodify it under the terms of the GNU Lesser General Public\nLicense as published by the Free Software Foundation; either\nversion 2.1 of the License, or (at your option) any later version.",
+        "// SPDX-License-Identifier: LGPL-2.1-or-later",
+    ],
+    "MPL-2.0": ["This Source Code Form is subject to the terms of the Mozilla Public\nLicense, v. 2.0. If a copy of the MPL was not distributed with this\nfile, You can obtain one at https://mozilla.org/MPL/2.0/."],
+    "MIT": ["/* SPDX-License-Identifier: MIT */"],
+    "CC-BY-SA": ["This work is licensed under a Creative Commons Attribution-ShareAlike 4.0 International License."],
+    "BSD-3-Clause": ["SPDX-License-Identifier: BSD-3-Clause"],
+    "Apache-2.0": ['Licensed under the Apache License, Version 2.0 (the "License");\nyou may not use this file except in compliance with the License.'],
+}
+
+
+def test_usual_headers(spark):
+    files = [(f"{licence}/{i}.c", f"{text}\n\nint x;") for licence, texts in HEADERS.items() for i, text in enumerate(texts)]
+    assert licences(spark, files) == sorted((path, path.split("/")[0], None) for path, _ in files)
+
+
+def test_similarity_is_the_cosine_of_weighted_counts(spark):
+    texts = ["Released under the terms of the MIT License", "the MIT License", "of the terms of it all", "under the licence of a Mozilla", None]
+    files = [(f"{i}.txt", t) for i, t in enumerate(texts)]
+    split = [re.findall(r"[a-z]+|[0-9]+(?:[.][0-9]+)*", (t or "").lower()) for t in texts]
+    known = {w for _, notice in licenses.NOTICES for w in re.findall(r"[a-z]+|[0-9]+(?:[.][0-9]+)*", notice.lower())}
+    rarity = lambda w: math.log(6 / ((sum(w in s for s in split) if w in known else 0) + 1)) + 1
+
+    def cosine(first, second):
+        a, b = ({w: s.count(w) * rarity(w) for w in s} for s in (first, second))
+        return sum(a[w] * b.get(w, 0) for w in a) / math.sqrt(sum(x * x for x in a.values()) * sum(x * x for x in b.values()))
+
+    best = {i: max(cosine(s, re.findall(r"[a-z]+|[0-9]+(?:[.][0-9]+)*", notice.lower())) for _, notice in licenses.NOTICES) for i, s in enumerate(split) if s}
+    got = {r["path"]: r["similarity"] for r in licenses.own_licences(spark.createDataFrame(files, "path string, text string")).collect()}
+    assert got == pytest.approx({f"{i}.txt": s for i, s in best.items() if s >= licenses.SIMILARITY}, abs=1e-8) and "0.txt" in got

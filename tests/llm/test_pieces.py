@@ -1,6 +1,7 @@
 import os
 
 import pytest
+from pyspark.sql import functions as F
 from sentencepiece import SentencePieceProcessor
 
 from ledgerlake.llm import pieces
@@ -23,10 +24,15 @@ def test_ids_equal_those_of_the_models_own_library(spark, model):
 
 
 def test_texts_come_back(model):
-    assert model.decode(model.encode(ODD_TEXTS)) == [t or "" for t in ODD_TEXTS]
+    assert model.decode(model.encode(ODD_TEXTS)) == [(t or "").encode() for t in ODD_TEXTS]
 
 
 def test_columns(odd_documents, no_documents):
     rows = pieces.encoded(odd_documents).orderBy("doc_id").collect()
     assert [r["n_pieces"] for r in rows[:2]] == [0, 0] and rows[8]["n_pieces"] == len(rows[8]["ids"]) > 40000
     assert pieces.encoded(no_documents).count() == 0
+
+
+def test_one_pass_checks_that_texts_come_back(odd_documents):
+    rows = pieces.encoded(odd_documents, check=True).withColumn("text", pieces.decode(F.col("ids"), PATH)).orderBy("doc_id").collect()
+    assert all(r["restored"] for r in rows) and [r["text"] for r in rows] == [t or "" for t in ODD_TEXTS]

@@ -14,7 +14,6 @@ MODEL = os.path.join(os.environ["TOKENIZER_DIR"], token_files.MODEL)
 
 def expected(rows):
     model, start, result = Tokenizer.from_file(MODEL), 0, []
-    model.encode_special_tokens = True
     for doc_id, text in sorted(rows, key=lambda r: r[0]):
         ids = np.array([*model.encode(text or "", add_special_tokens=False).ids, 2], "<u4")
         result.append((doc_id, start, len(ids), zlib.crc32(ids.tobytes())))
@@ -51,12 +50,13 @@ def test_one_document_is_read_alone_and_damage_is_noticed(odd_documents, scratch
         reader.read(0)
 
 
-def test_words_are_cut_only_where_the_model_cuts():
+@pytest.mark.parametrize("spell_special", [False, True])
+def test_words_are_cut_only_where_the_model_cuts(spell_special):
     """Random texts of letters, spaces, line breaks and symbols, made up for the test."""
     draw = random.Random(7)
     parts = ["a", "Don", "7", "²", "é", "é", " ", " ", "\n", "\t", " ", "\0", "'s", "'", ".", "_", "<|endoftext|>", "中", "\r\n"]
     texts = ["".join(draw.choices(parts, k=draw.randrange(12))) for _ in range(20_000)]
     model = Tokenizer.from_file(MODEL)
-    model.encode_special_tokens = True
+    model.encode_special_tokens = spell_special
     whole = [e.ids for e in model.encode_batch_fast(texts, add_special_tokens=False)]
-    assert [ids.tolist() for ids in token_files.TokenEncoder(MODEL).encode(texts)] == whole
+    assert [ids.tolist() for ids in token_files.TokenEncoder(MODEL, spell_special).encode(texts)] == whole
