@@ -128,8 +128,8 @@ def fit(documents: DataFrame, labels: DataFrame, per_class: int = 4000) -> Quali
 
     sample = training_sample(documents, labels, "quality", per_class)
     rows = sample.mapInPandas(featurise, "ids array<int>, x array<float>, label int").toPandas()
-    rows = rows.assign(key=[hash(i.tobytes()) if hasattr(i, "tobytes") else hash(tuple(i)) for i in rows["ids"]])
-    rows = rows.assign(size=[len(i) for i in rows["ids"]]).sort_values(["label", "size"], kind="stable")
+    rows = rows.assign(size=[len(i) for i in rows["ids"]], key=[np.asarray(i).tobytes() + np.asarray(x).tobytes() for i, x in zip(rows["ids"], rows["x"])])
+    rows = rows.sort_values(["label", "size", "key"])  # so that the order in which tasks end does not matter
     if rows.empty:
         return _train(*(np.zeros(0, t) for t in (np.int64, np.int64, np.float32, np.float32)))
     first = np.cumsum(rows["size"].to_numpy()) - rows["size"].to_numpy()
