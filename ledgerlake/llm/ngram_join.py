@@ -23,7 +23,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ledgerlake.llm.components import connected
@@ -117,13 +117,19 @@ def _rarest(common: np.ndarray):
                 first = [s[np.argsort(common[_slots(s)], kind="stable")[: len(s) - int(np.ceil(SIMILARITY * len(s) - 1e-9)) + 1]] for s in sets]
                 count = np.array([len(f) for f in first])
                 yield pd.DataFrame({
-                    "gram": np.concatenate(first).view(np.int64), "doc_id": np.repeat(ids[part], count),
+                    "gram": np.concatenate(first).view(np.int64), "doc_id": np.repeat(ids[part], count), "whole": np.repeat([mix(s).sum(dtype=np.uint64) for s in sets], count).view(np.int64),
                     "place": np.arange(count.sum()) - np.repeat(np.cumsum(count) - count, count), "size": np.repeat([len(s) for s in sets], count),
                 })
 
     return run
 
 
+def _fits(size: str, place: str, other_size: str, other_place: str) -> Column:
+    """Whether two sets can be similar if this is the first n-gram that they share."""
+    rest = F.least(F.col(size) - F.col(place), F.col(other_size) - F.col(other_place))
+    return rest >= (F.col(size) + F.col(other_size)) * (SIMILARITY / (1 + SIMILARITY)) - 1e-6
+
+
 def _compared(pairs: DataFrame, texts: DataFrame, common: np.ndarray, least: float) -> DataFrame:
     """The (doc_id, centre) ``pairs`` with their ``similarity``, null if it is below ``least``."""
 
@@ -139,6 +145,9 @@ def _compared(pairs: DataFrame, texts: DataFrame, common: np.ndarray, least: flo
                     found[own] = similarities(query, [paths[i] for i in own], least)
                 yield rows[["doc_id", "centre"]].assign(similarity=found)
 
+    pairs = stage(pairs, "pairs")
+    wanted = stage(pairs.select("doc_id").union(pairs.select("centre")).distinct(), "compared-ids")  # few, so Spark may broadcast them
+    texts = stage(texts.join(wanted, "doc_id", "left_semi"), "compared-texts")
     with_text = pairs.join(texts, "doc_id")
     both = with_text.join(texts.select(F.col("doc_id").alias("centre"), F.col("text").alias("centre_text")), "centre")
     found = both.mapInPandas(run, "doc_id long, centre long, similarity double")
@@ -160,14 +169,16 @@ def similar_groups(documents: DataFrame) -> DataFrame:
     lowest = members.groupBy("doc_id").agg(F.min("first_id").alias("low"), F.max("first_id").alias("high")).where("low < high")
     repeated = members.join(lowest, "doc_id").where("first_id > low").select(F.col("first_id").alias("a"), F.col("low").alias("b"))
 
-    firsts = texts.join(members.where("doc_id = first_id and size > 1").select("doc_id").distinct(), "doc_id", "left_semi")
-    listed = stage(firsts.mapInPandas(_rarest(common), "gram long, doc_id long, place int, size int"), "rarest-ngrams")
-    met = listed.groupBy("gram").agg(F.count("*").alias("n")).where("n > 1")
-    shared = stage(listed.join(met, "gram"), "shared-ngrams")
-    rank = shared.groupBy("doc_id").agg(F.struct(F.sum("n").alias("meetings"), (-F.col("doc_id")).alias("first")).alias("rank"))
-    centres = shared.join(rank, "doc_id").groupBy("gram").agg((-F.max("rank")["first"]).alias("centre"))
+    firsts = members.where("doc_id = first_id and size > 1").select("doc_id").distinct()
+    listed = stage(texts.where("doc_id is not null").mapInPandas(_rarest(common), "gram long, doc_id long, whole long, place int, size int"), "rarest-ngrams")
+    met = listed.groupBy("gram").agg(F.count("*").alias("n"), F.min("whole").alias("low"), F.max("whole").alias("high")).where("low < high")
+    shared = stage(listed.drop("whole").join(met.select("gram", "n"), "gram").join(firsts, "doc_id", "left_semi"), "shared-ngrams")
+    rank = shared.groupBy("doc_id").agg(F.sum("n").alias("meetings"))
+    best = F.max(F.struct("meetings", (-F.col("doc_id")).alias("first"), "place", "size")).alias("best")
+    centres = shared.join(rank, "doc_id").groupBy("gram").agg(best).select("gram", (-F.col("best.first")).alias("centre"), F.col("best.place").alias("centre_place"), F.col("best.size").alias("centre_size"))
     around = stage(shared.join(centres, "gram").drop("n"), "around-centres")
-    compared = stage(_compared(around.where("doc_id <> centre").select("doc_id", "centre").distinct(), texts, common, FAR), "compared")
+    near = around.where((F.col("doc_id") != F.col("centre")) & _fits("size", "place", "centre_size", "centre_place"))
+    compared = stage(_compared(near.select("doc_id", "centre").distinct(), texts, common, FAR), "compared")
 
     link = F.col("similarity") >= SIMILARITY
     links = compared.where(link).select(F.col("doc_id").alias("a"), F.col("centre").alias("b")).unionByName(repeated)
@@ -181,20 +192,19 @@ def similar_groups(documents: DataFrame) -> DataFrame:
 def _open_pairs(around: DataFrame, compared: DataFrame, groups: DataFrame) -> DataFrame:
     """The pairs (doc_id, centre) of documents that meet, are not in one group yet, and can be similar by
     their sizes, the places of the n-gram, and their distances to the centre where they meet."""
-    placed = around.join(compared, ["doc_id", "centre"], "left").join(groups.withColumnRenamed("node", "doc_id"), "doc_id", "left")
+    placed = around.join(compared.withColumn("tried", F.lit(True)), ["doc_id", "centre"], "left").join(groups.withColumnRenamed("node", "doc_id"), "doc_id", "left")
     distance = F.when(F.col("doc_id") == F.col("centre"), 0.0).otherwise(1 - F.col("similarity"))
+    least = F.when(F.col("tried"), 1 - FAR).otherwise(1 - SIMILARITY)
     placed = placed.select(
         "gram", "doc_id", "place", "size", F.coalesce("component", "doc_id").alias("component"),
-        F.coalesce(distance, F.lit(1 - FAR)).alias("nearest"), F.coalesce(distance, F.lit(1.0)).alias("farthest"),
+        F.coalesce(distance, least).alias("nearest"), F.coalesce(distance, F.lit(1.0)).alias("farthest"),
     )
     apart = placed.groupBy("gram").agg(F.min("component").alias("low"), F.max("component").alias("high")).where("low < high").select("gram")
     placed = stage(placed.join(apart, "gram", "left_semi"), "open-ngrams")
     linked = F.col("farthest") <= 1 - SIMILARITY + 1e-9
     a, b = placed.where(~linked).alias("a"), placed.alias("b")
-    room = F.least(F.col("a.size") - F.col("a.place"), F.col("b.size") - F.col("b.place"))
-    needed = (F.col("a.size") + F.col("b.size")) * (SIMILARITY / (1 + SIMILARITY)) - 1e-6
     gap = F.greatest(F.col("a.nearest") - F.col("b.farthest"), F.col("b.nearest") - F.col("a.farthest"))
-    fits = (F.col("a.gram") == F.col("b.gram")) & (F.col("a.component") != F.col("b.component")) & (room >= needed) & (gap <= 1 - SIMILARITY + 1e-9)
+    fits = (F.col("a.gram") == F.col("b.gram")) & (F.col("a.component") != F.col("b.component")) & _fits("a.size", "a.place", "b.size", "b.place") & (gap <= 1 - SIMILARITY + 1e-9)
     once = (F.col("a.doc_id") < F.col("b.doc_id")) | (F.col("b.farthest") <= 1 - SIMILARITY + 1e-9)
     return a.join(b, fits & once).select(F.greatest("a.doc_id", "b.doc_id").alias("doc_id"), F.least("a.doc_id", "b.doc_id").alias("centre")).distinct()
 
