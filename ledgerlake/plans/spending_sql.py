@@ -15,10 +15,10 @@ from ledgerlake.plans import daily
 
 SPENDING_REPORT_SQL = """
 SELECT p.customer_id, p.first_name, p.last_name, p.email, p.signup_date, p.year, p.month, p.day,
-       ROUND(SUM(t.spent), 2) AS total_spending
+       CAST(ROUND(SUM(t.spent), 2) AS DOUBLE) AS total_spending
 FROM {profiles} p
 LEFT JOIN (
-  SELECT customer_id, SUM(amount) AS spent FROM {transactions} GROUP BY customer_id
+  SELECT customer_id, SUM(CAST(amount AS DECIMAL(38,18))) AS spent FROM {transactions} GROUP BY customer_id
 ) t ON p.customer_id = t.customer_id
 GROUP BY p.customer_id, p.first_name, p.last_name, p.email, p.signup_date, p.year, p.month, p.day
 ORDER BY total_spending DESC NULLS LAST, customer_id

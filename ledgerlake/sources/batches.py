@@ -11,7 +11,7 @@ from collections.abc import Callable
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import types as T
 
-from ledgerlake.sources.tables import child_names, path_exists, write_overwrite
+from ledgerlake.sources.tables import child_names, path_exists
 
 
 class BatchTable:
@@ -21,7 +21,7 @@ class BatchTable:
         self.schema = schema
 
     def write(self, rows: DataFrame, batch: int) -> None:
-        write_overwrite(rows.select(*self.schema.fieldNames()), f"{self.path}/batch={batch}")
+        rows.select(*self.schema.fieldNames()).write.mode("overwrite").parquet(f"{self.path}/batch={batch}")
 
     def _complete(self, kind: str) -> list[int]:
         numbers = [int(n.partition("=")[2]) for n in child_names(self.spark, self.path) if n.startswith(f"{kind}=")]
@@ -45,4 +45,4 @@ class BatchTable:
         batches = self._complete("batch")
         if len(batches) > 1:
             rows = combine(self.read(before=batches[-1]))
-            write_overwrite(rows.select(*self.schema.fieldNames()), f"{self.path}/base={batches[-2]}")
+            rows.select(*self.schema.fieldNames()).write.mode("overwrite").parquet(f"{self.path}/base={batches[-2]}")

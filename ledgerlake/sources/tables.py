@@ -12,6 +12,14 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from ledgerlake.sources.files import child_names, path_exists
+from ledgerlake.sources.releases import release, table_folder
+
+__all__ = [
+    "checkpoint_dir", "checkpointed", "child_names", "lake_root", "new_run_dir", "path_exists", "read_partitioned", "read_source",
+    "read_table", "release", "write_append", "write_new", "write_overwrite", "write_partitioned",
+]
+
 ROOT_SETTING = "ledgerlake.root"
 
 
@@ -40,21 +48,11 @@ def checkpoint_dir(spark: SparkSession) -> str:
     return sc.getCheckpointDir()
 
 
-def _folder(spark: SparkSession, path: str):
-    jvm = spark.sparkContext._jvm
-    folder = jvm.org.apache.hadoop.fs.Path(path)
-    return folder, folder.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
-
-
-def path_exists(spark: SparkSession, path: str) -> bool:
-    folder, files = _folder(spark, path)
-    return files.exists(folder)
-
-
-def child_names(spark: SparkSession, path: str) -> list[str]:
-    """Names of the entries of a folder; none if there is no such folder."""
-    folder, files = _folder(spark, path)
-    return [s.getPath().getName() for s in files.listStatus(folder)] if files.exists(folder) else []
+def checkpointed(df: DataFrame, label: str) -> DataFrame:
+    """Write ``df`` once to the checkpoint folder and read it back."""
+    path = f"{checkpoint_dir(df.sparkSession)}/{label}-{uuid.uuid4().hex}"
+    df.write.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
 def read_source(spark: SparkSession, source_dir: str, name: str) -> DataFrame:
@@ -68,21 +66,24 @@ def write_new(df: DataFrame, path: str) -> None:
 
 
 def write_overwrite(df: DataFrame, path: str) -> None:
-    """Create the table if missing and replace its contents.  The stored schema is the
-    DataFrame's own."""
-    df.write.mode("overwrite").parquet(path)
+    """Create the table if missing and replace its contents in one step: until the new rows are
+    complete, and for good if the write fails, readers see the old ones.  The stored schema is the
+    DataFrame's own.  Read it with ``read_table``."""
+    root, _, name = path.rstrip("/").rpartition("/")
+    release(df.sparkSession, root, {name: df})
 
 
 def write_append(df: DataFrame, path: str) -> None:
     """Create the table if missing and add rows, never touching earlier rows."""
-    df.write.mode("append").parquet(path)
+    df.write.mode("append").parquet(table_folder(df.sparkSession, path))
 
 
 def read_table(spark: SparkSession, path: str, schema: T.StructType | None = None) -> DataFrame:
+    """The rows that the table holds now."""
     reader = spark.read
     if schema is not None:
         reader = reader.schema(schema)
-    return reader.parquet(path)
+    return reader.parquet(table_folder(spark, path))
 
 
 def write_partitioned(df: DataFrame, path: str, columns: list[str]) -> None:

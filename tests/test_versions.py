@@ -6,6 +6,7 @@ import os
 from ledgerlake.functions import clean_category, parse_amount, parse_timestamp
 from ledgerlake.operators import rollups
 from ledgerlake.plans import delivered, layers, refresh, versions
+from ledgerlake.sources.tables import read_table
 from ledgerlake.streaming import files
 from tests.helpers import ARRIVED, lines_df
 
@@ -50,10 +51,10 @@ def test_files_and_line_tables_give_the_same_report(spark, scratch_dir):
     source = tables(spark, f"{scratch_dir}/tables")
     report = delivered.refresh_from_files(spark, write_deliveries(f"{scratch_dir}/in"), f"{scratch_dir}/lake")
     refresh.full_refresh(spark, source, f"{scratch_dir}/lake2", "1")
-    assert [tuple(r) for r in report.collect()] == [tuple(r) for r in rollups.order_spending(spark.read.parquet(f"{scratch_dir}/lake2/customer_spending")).collect()]
-    before = spark.read.parquet(f"{scratch_dir}/lake/customer_totals").collect()
+    assert [tuple(r) for r in report.collect()] == [tuple(r) for r in rollups.order_spending(read_table(spark, f"{scratch_dir}/lake2/customer_spending")).collect()]
+    before = read_table(spark, f"{scratch_dir}/lake/customer_totals").collect()
     layers.run_gold(spark, f"{scratch_dir}/lake")
-    assert spark.read.parquet(f"{scratch_dir}/lake/customer_totals").collect() == before
+    assert read_table(spark, f"{scratch_dir}/lake/customer_totals").collect() == before
 
 
 def test_a_refresh_restarts_after_a_stop_during_landing(spark, scratch_dir):
