@@ -1,5 +1,8 @@
 """Folders and small files on any storage that Spark can reach."""
 
+import re
+
+from pyarrow import fs
 from pyspark.sql import SparkSession
 
 
@@ -52,3 +55,13 @@ def create_text(spark: SparkSession, path: str, text: str) -> bool:
     finally:
         stream.close()
     return True
+
+
+def task_storage(path: str) -> tuple[fs.FileSystem, str]:
+    """For tasks, which have no Hadoop client in Python: the file system of a path or URI, and the path within it.
+    The path is plain, without escapes."""
+    scheme = re.match(r"(?!file:)[A-Za-z][A-Za-z0-9+.-]*://[^/]*", path)
+    if scheme:
+        system, base = fs.FileSystem.from_uri(scheme[0] + "/")
+        return system, base.rstrip("/") + path[scheme.end() :]
+    return fs.LocalFileSystem(), re.sub(r"^file:/+", "/", path)
