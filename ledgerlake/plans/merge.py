@@ -103,6 +103,9 @@ class Store:
     def apply(self, records: DataFrame, batch: int) -> None:
         """Apply a batch of raw records (the key and the order columns) as batch ``batch``; batch
         numbers must grow from one batch to the next."""
+        self.winners.merge(batch, self._greatest)
+        for rollup in self.rollups:
+            self.changes[rollup.path].merge(batch, lambda changes, r=rollup: self._sum_changes(r, changes))
         self.winners.write(self._greatest(records), batch)
         if not self.rollups:
             return

@@ -403,7 +403,86 @@ UNION ALL SELECT 'customer_totals', count(DISTINCT customer_id) FROM st
 UNION ALL SELECT 'category_totals', count(DISTINCT category) FROM st
 UNION ALL SELECT 'customer_spending', count(*) FROM sp"""
 
+MONTH_RESTATEMENTS_SQL = f"""
+WITH ts AS ({_scan('(SELECT *, line_id AS _id FROM txn_lines)', TXN_NAMES)}),
+arrived AS (SELECT DISTINCT file_path, arrived_at::DATE AS day FROM txn_lines),
+days AS (SELECT row_number() OVER (ORDER BY day) AS n, day FROM (SELECT DISTINCT day FROM arrived)),
+seen AS (SELECT days.n || '|' || transaction_id AS transaction_id, customer_id, transaction_date, amount, category
+         FROM days JOIN arrived ON arrived.day <= days.day JOIN ts USING (file_path)),
+k AS ({_kept_txn('seen')}), e AS ({_enriched('k')}),
+run AS (SELECT split_part(transaction_id, '|', 1)::BIGINT AS n, * REPLACE (substr(transaction_id, instr(transaction_id, '|') + 1) AS transaction_id) FROM e),
+added AS (SELECT * FROM run EXCEPT SELECT n + 1, * EXCLUDE n FROM run),
+removed AS (SELECT n + 1 AS n, * EXCLUDE n FROM run WHERE n < (SELECT max(n) FROM days) EXCEPT SELECT * FROM run),
+moved AS (SELECT n, year, month, 1 AS a, 0 AS r FROM added UNION ALL SELECT n, year, month, 0, 1 FROM removed),
+months AS (SELECT n, year, month, sum(a)::BIGINT AS rows_added, sum(r)::BIGINT AS rows_removed FROM moved GROUP BY ALL),
+totals AS (SELECT n, year, month, round(sum(amount), 2) AS total FROM run GROUP BY ALL)
+SELECT day AS run_date, m.year, m.month, rows_added, rows_removed,
+       coalesce(b.total, 0) AS total_before, coalesce(a.total, 0) AS total_after
+FROM months m JOIN days USING (n)
+LEFT JOIN totals b ON b.n = m.n - 1 AND b.year = m.year AND b.month = m.month
+LEFT JOIN totals a ON a.n = m.n AND a.year = m.year AND a.month = m.month"""
+
+SPENDING_REPORT_CHANGES_SQL = f"""
+WITH o AS ({CUSTOMER_SPENDING_HISTORY_SQL}), mp AS ({PROFILE_MERGE_SQL}), mt AS ({TRANSACTIONS_MERGE_SQL}),
+n AS ({_spending('mp', 'mt')})
+SELECT 'removed' AS change, o.*, o.total_spending AS previous_spending FROM o WHERE customer_id NOT IN (SELECT customer_id FROM n)
+UNION ALL SELECT 'added', n.*, NULL FROM n WHERE customer_id NOT IN (SELECT customer_id FROM o)
+UNION ALL SELECT 'changed', d.*, o.total_spending FROM (SELECT * FROM n EXCEPT SELECT * FROM o) d JOIN o USING (customer_id)"""
+
+DELIVERY_RECONCILIATION_SQL = f"""{SILVER_BOTH_CTE},
+lined AS (SELECT ts.*, arrived_at FROM ts JOIN txn_lines USING (file_path, line_no)),
+placed AS (SELECT l.file_path, l.transaction_id, l.customer_id,
+             (l.customer_id, l.transaction_date, l.amount, l.category) = (sk.customer_id, sk.transaction_date, sk.amount, sk.category) AS kept,
+             row_number() OVER (PARTITION BY l.transaction_id, l.customer_id, l.transaction_date, l.amount, l.category
+                                ORDER BY arrived_at, l.file_path, l.line_no) AS copy
+           FROM lined l JOIN sk USING (transaction_id)),
+fates AS (SELECT p.file_path, CASE WHEN NOT kept THEN 'superseded' WHEN copy > 1 THEN 'repeated'
+                                   WHEN st.transaction_id IS NULL THEN 'rejected' ELSE 'silver' END AS fate,
+                 st.amount, p.customer_id IN (SELECT customer_id FROM sp) AS reported
+          FROM placed p LEFT JOIN st USING (transaction_id)),
+counts AS (SELECT file_path, count(*) FILTER (fate = 'superseded') AS a, count(*) FILTER (fate = 'repeated') AS b,
+                  count(*) FILTER (fate = 'rejected') AS c, count(*) FILTER (fate = 'silver') AS d,
+                  round(sum(amount) FILTER (fate = 'silver'), 2) AS e, round(sum(amount) FILTER (fate = 'silver' AND reported), 2) AS f
+           FROM fates GROUP BY 1)
+SELECT file_path, data_lines, short_lines, coalesce(a, 0) AS superseded_lines, coalesce(b, 0) AS repeated_lines, coalesce(c, 0) AS rejected_lines,
+       coalesce(d, 0) AS silver_lines, coalesce(e, 0) AS silver_amount, coalesce(f, 0) AS reported_amount
+FROM ({_audit('txn_lines', 'transactions')}) LEFT JOIN counts USING (file_path)"""
+
+COHORT_RETENTION_SQL = f"""{CLEAN_TXN_CTE}, {CLEAN_PROFILE_CTE[5:]},
+s AS (SELECT customer_id, make_date(year::INT, month::INT, 1) AS signup FROM cp
+      WHERE signup_date IS NOT NULL AND regexp_full_match(year, '[0-9]{{4}}') AND regexp_full_match(month, '0?[1-9]|1[0-2]')),
+t AS (SELECT customer_id, amount, make_date(year::INT, month::INT, 1) AS bought FROM clean
+      WHERE regexp_full_match(year, '[0-9]{{4}}') AND regexp_full_match(month, '0?[1-9]|1[0-2]'))
+SELECT strftime(signup, '%Y-%m') AS signup_month, datediff('month', signup, bought)::INT AS months_since_signup,
+       any_value(cohort_size) AS cohort_size, count(DISTINCT customer_id) AS active_customers, round(sum(amount), 2) AS total_spending
+FROM s JOIN t USING (customer_id) JOIN (SELECT signup, count(*) AS cohort_size FROM s GROUP BY 1) USING (signup) GROUP BY 1, 2"""
+
+
+def _described(table: str, source: str, columns: str) -> str:
+    parts = [
+        f"SELECT '{table}' AS table_name, '{c}' AS column_name, {i} AS position, '{kind}' AS data_type, count(*) AS row_count, "
+        f"count(*) FILTER ({c} IS NULL) AS null_count, count(DISTINCT {c}) AS distinct_count FROM {source}"
+        for i, c in enumerate(columns.split(", "), start=1)
+        for kind in [{"is_large_transaction": "boolean", "amount": "double"}.get(c, "double" if c.startswith("total_") else "string")]
+    ]
+    return " UNION ALL ".join(parts)
+
+
+DATABASE_REFRESH_SQL = f"""{SILVER_BOTH_CTE}, rep AS ({_spending('sp', 'st')}),
+ct AS (SELECT customer_id, round(sum(amount), 2) AS total_amount FROM st GROUP BY 1),
+gt AS (SELECT category, round(sum(amount), 2) AS total_amount FROM st GROUP BY 1)
+""" + " UNION ALL ".join([
+    _described("silver_profile", "sp", SILVER_PROFILE_COLS), _described("silver_transactions", "st", SILVER_TXN_COLS),
+    _described("customer_totals", "ct", "customer_id, total_amount"), _described("category_totals", "gt", "category, total_amount"),
+    _described("customer_spending", "rep", f"{SILVER_PROFILE_COLS}, total_spending"),
+])
+
 ORACLE_SQL: dict[str, str] = {
+    "month_restatements": MONTH_RESTATEMENTS_SQL,
+    "spending_report_changes": SPENDING_REPORT_CHANGES_SQL,
+    "delivery_reconciliation": DELIVERY_RECONCILIATION_SQL,
+    "cohort_retention": COHORT_RETENTION_SQL,
+    "database_refresh": DATABASE_REFRESH_SQL,
     "parse_amount": PARSE_AMOUNT_SQL,
     "amount_range": AMOUNT_RANGE_SQL,
     "large_flag": LARGE_FLAG_SQL,

@@ -2,12 +2,12 @@
 
 import pytest
 
-from ledgerlake.plans import daily, history, merge, refresh, spending_sql, storage
+from ledgerlake.plans import changes, cohorts, daily, database, history, merge, reconciliation, refresh, spending_sql, storage
 from ledgerlake.plans.reference_sql import ORACLE_SQL
 from tests.compare import diff, duckdb_rows, spark_rows
 from tests.conftest import data_dir
 
-MODULES = [history, daily, storage, refresh, merge, spending_sql]
+MODULES = [history, daily, storage, refresh, merge, spending_sql, changes, cohorts, database, reconciliation]
 
 
 def job(name):
