@@ -35,6 +35,7 @@ LENGTH = 4
 SIMILARITY = 0.85
 #: Below this similarity to a common centre, a text cannot be similar to one that is linked with the centre.
 FAR = 2 * SIMILARITY - 1
+ID_SLOTS = 1 << 25
 _SLOT_BITS = 18
 _BASE = np.uint64(0x9E3779B97F4A7C15)
 _SPACE = np.isin(np.arange(256), [32, *range(9, 14)])
@@ -130,6 +131,20 @@ def _fits(size: str, place: str, other_size: str, other_place: str) -> Column:
     return rest >= (F.col(size) + F.col(other_size)) * (SIMILARITY / (1 + SIMILARITY)) - 1e-6
 
 
+def _texts_of(wanted: DataFrame, texts: DataFrame) -> DataFrame:
+    """The ``texts`` of the ``wanted`` documents.
+
+    A bitmap of hashed ids, of 4 MB at most, first leaves out most other texts where they are read, so that
+    the join does not shuffle them."""
+    slot = F.pmod(F.xxhash64("doc_id"), F.lit(ID_SLOTS)) + 1
+    bitmap = wanted.groupBy(F.bitmap_bucket_number(slot).alias("bucket")).agg(F.bitmap_construct_agg(F.bitmap_bit_position(slot)).alias("bits"))
+    place = F.bitmap_bit_position(slot)
+    byte = F.conv(F.hex(F.expr("substring(bits, int(place div 8) + 1, 1)")), 16, 10).cast("int")
+    listed = F.expr("shiftright(byte, int(place % 8)) & 1") == 1
+    placed = texts.withColumns({"bucket": F.bitmap_bucket_number(slot), "place": place}).join(F.broadcast(bitmap), "bucket")
+    return placed.withColumn("byte", byte).where(listed).select("doc_id", "text").join(wanted, "doc_id", "left_semi")
+
+
 def _compared(pairs: DataFrame, texts: DataFrame, common: np.ndarray, least: float) -> DataFrame:
     """The (doc_id, centre) ``pairs`` with their ``similarity``, null if it is below ``least``."""
 
@@ -146,8 +161,7 @@ def _compared(pairs: DataFrame, texts: DataFrame, common: np.ndarray, least: flo
                 yield rows[["doc_id", "centre"]].assign(similarity=found)
 
     pairs = stage(pairs, "pairs")
-    wanted = stage(pairs.select("doc_id").union(pairs.select("centre")).distinct(), "compared-ids")  # few, so Spark may broadcast them
-    texts = stage(texts.join(wanted, "doc_id", "left_semi"), "compared-texts")
+    texts = stage(_texts_of(pairs.select("doc_id").union(pairs.select("centre")).distinct(), texts), "compared-texts")
     with_text = pairs.join(texts, "doc_id")
     both = with_text.join(texts.select(F.col("doc_id").alias("centre"), F.col("text").alias("centre_text")), "centre")
     found = both.mapInPandas(run, "doc_id long, centre long, similarity double")
