@@ -132,7 +132,7 @@ def _fits(size: str, place: str, other_size: str, other_place: str) -> Column:
 
 
 def _texts_of(wanted: DataFrame, texts: DataFrame) -> DataFrame:
-    """The ``texts`` of the ``wanted`` documents.
+    """The ``texts`` of the ``wanted`` documents, which are distinct.
 
     A bitmap of hashed ids, of 4 MB at most, first leaves out most other texts where they are read, so that
     the join does not shuffle them."""
@@ -142,7 +142,7 @@ def _texts_of(wanted: DataFrame, texts: DataFrame) -> DataFrame:
     byte = F.conv(F.hex(F.expr("substring(bits, int(place div 8) + 1, 1)")), 16, 10).cast("int")
     listed = F.expr("shiftright(byte, int(place % 8)) & 1") == 1
     placed = texts.withColumns({"bucket": F.bitmap_bucket_number(slot), "place": place}).join(F.broadcast(bitmap), "bucket")
-    return placed.withColumn("byte", byte).where(listed).select("doc_id", "text").join(wanted, "doc_id", "left_semi")
+    return placed.withColumn("byte", byte).where(listed).select("doc_id", "text").join(wanted, "doc_id")  # Spark would move a semi join below the bitmap
 
 
 def _compared(pairs: DataFrame, texts: DataFrame, common: np.ndarray, least: float) -> DataFrame:
