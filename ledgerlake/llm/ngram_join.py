@@ -14,6 +14,9 @@ Jaccard distance obeys the triangle inequality.  So the distances to the centre
 that met there can still be similar to each other although they are not linked yet, and only those are
 compared in the same way.  A group of copies costs about as much as its documents, not as its pairs.
 
+A small sketch of every set is compared before any text is fetched.  Each n-gram flips one of its bits, so
+two sketches differ in at most as many bits as the sets differ in n-grams: no similar pair is ruled out.
+
 Null and empty texts, and those of white space only, have no n-grams and no links.  Rows with the same
 doc_id stay separate rows but belong to one group.  A row without doc_id takes the group of the rows
 with the same set of n-grams; alone, it has none.
@@ -36,6 +39,7 @@ SIMILARITY = 0.85
 #: Below this similarity to a common centre, a text cannot be similar to one that is linked with the centre.
 FAR = 2 * SIMILARITY - 1
 _SLOT_BITS = 18
+_SKETCH_BITS = 512
 _BASE = np.uint64(0x9E3779B97F4A7C15)
 _SPACE = np.isin(np.arange(256), [32, *range(9, 14)])
 
@@ -69,6 +73,14 @@ def _slots(grams: np.ndarray) -> np.ndarray:
     return (grams >> np.uint64(64 - _SLOT_BITS)).astype(np.int64)
 
 
+def sketches(sets: list[np.ndarray]) -> np.ndarray:
+    """One row of bits, as longs, for each set: whether an odd number of its n-grams falls on the bit."""
+    place = np.concatenate(sets) % np.uint64(_SKETCH_BITS) if sets else np.zeros(0, np.uint64)
+    owner = np.repeat(np.arange(len(sets)), [len(s) for s in sets])
+    odd = np.bincount(owner * _SKETCH_BITS + place.astype(np.int64), minlength=len(sets) * _SKETCH_BITS) % 2
+    return np.packbits(odd.astype(bool).reshape(len(sets), _SKETCH_BITS), axis=1).view(np.int64)
+
+
 def similarities(query: np.ndarray, paths: list[np.ndarray], least: float) -> np.ndarray:
     """The Jaccard similarity of a sorted set to each of ``paths``, sets that are all in one global
     order; NaN for those that a trie walk rules out to reach ``least``."""
@@ -91,7 +103,7 @@ def similarities(query: np.ndarray, paths: list[np.ndarray], least: float) -> np
 
 
 def _describe(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-    """Size and 128-bit key of every set; at the end, one row with how often n-grams fall in each slot."""
+    """Size, 128-bit key and sketch of every set; at the end, one row with how often n-grams fall in each slot."""
     total = np.zeros(1 << _SLOT_BITS, np.int64)
     for batch in batches:
         texts = batch["text"].tolist()
@@ -102,8 +114,11 @@ def _describe(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
             sums = [np.concatenate([[np.uint64(0)], np.cumsum(mix(grams ^ np.uint64(salt)))]) for salt in (1, 2)]
             end = np.cumsum(size)
             keys = [(s[end] - s[end - size]).tolist() for s in sums]
-            yield pd.DataFrame({"doc_id": batch["doc_id"].iloc[part], "size": size, "key": [f"{a:016x}{b:016x}" for a, b in zip(*keys)], "slots": None})
-    yield pd.DataFrame({"doc_id": [None], "size": [None], "key": [None], "slots": [total]})
+            yield pd.DataFrame({
+                "doc_id": batch["doc_id"].iloc[part], "size": size, "key": [f"{a:016x}{b:016x}" for a, b in zip(*keys)],
+                "sketch": list(sketches(sets)), "slots": None,
+            })
+    yield pd.DataFrame({"doc_id": [None], "size": [None], "key": [None], "sketch": [None], "slots": [total]})
 
 
 def _rarest(common: np.ndarray):
@@ -124,13 +139,38 @@ def _rarest(common: np.ndarray):
     return run
 
 
+def _met(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    """Of rows sorted by n-gram, set and doc_id, the first of each set, where an n-gram has several sets."""
+    held, meets = None, False
+    for batch in batches:
+        rows = batch if held is None else pd.concat([held, batch], ignore_index=True)
+        gram, whole = rows["gram"].to_numpy(), rows["whole"].to_numpy()
+        first = np.flatnonzero(np.r_[True, (gram[1:] != gram[:-1]) | (whole[1:] != whole[:-1])][: len(rows)])
+        if len(first):
+            same = gram[first[1:]] == gram[first[:-1]]
+            met = np.r_[meets, same] | np.r_[same, False]
+            held, meets = rows.iloc[first[-1:]], bool(met[-1])
+            yield rows.iloc[first[:-1][met[:-1]]].drop(columns="whole")
+    if meets:
+        yield held.drop(columns="whole")
+
+
 def _fits(size: str, place: str, other_size: str, other_place: str) -> Column:
     """Whether two sets can be similar if this is the first n-gram that they share."""
     rest = F.least(F.col(size) - F.col(place), F.col(other_size) - F.col(other_place))
     return rest >= (F.col(size) + F.col(other_size)) * (SIMILARITY / (1 + SIMILARITY)) - 1e-6
 
 
-def _compared(pairs: DataFrame, texts: DataFrame, common: np.ndarray, least: float) -> DataFrame:
+def _possible(pairs: DataFrame, sketched: DataFrame, least: float) -> DataFrame:
+    """The ``pairs`` whose sketches leave room for a similarity of ``least``."""
+    own = pairs.join(sketched, "doc_id")
+    both = own.join(sketched.select(F.col("doc_id").alias("centre"), F.col("size").alias("centre_size"), F.col("sketch").alias("centre_sketch")), "centre")
+    bits = F.zip_with("sketch", "centre_sketch", lambda a, b: F.bit_count(a.bitwiseXOR(b)))
+    room = (F.col("size") + F.col("centre_size")) * ((1 - least) / (1 + least)) + 1e-6
+    return both.where(F.aggregate(bits, F.lit(0), lambda total, n: total + n) <= room).select("doc_id", "centre").distinct()
+
+
+def _compared(pairs: DataFrame, sketched: DataFrame, texts: DataFrame, common: np.ndarray, least: float) -> DataFrame:
     """The (doc_id, centre) ``pairs`` with their ``similarity``, null if it is below ``least``."""
 
     def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
@@ -146,19 +186,21 @@ def _compared(pairs: DataFrame, texts: DataFrame, common: np.ndarray, least: flo
                 yield rows[["doc_id", "centre"]].assign(similarity=found)
 
     pairs = stage(pairs, "pairs")
-    wanted = stage(pairs.select("doc_id").union(pairs.select("centre")).distinct(), "compared-ids")  # few, so Spark may broadcast them
+    possible = stage(_possible(pairs, sketched, least), "possible-pairs")
+    wanted = stage(possible.select("doc_id").union(possible.select("centre")).distinct(), "compared-ids")  # few, so Spark may broadcast them
     texts = stage(texts.join(wanted, "doc_id", "left_semi"), "compared-texts")
-    with_text = pairs.join(texts, "doc_id")
+    with_text = possible.join(texts, "doc_id")
     both = with_text.join(texts.select(F.col("doc_id").alias("centre"), F.col("text").alias("centre_text")), "centre")
     found = both.mapInPandas(run, "doc_id long, centre long, similarity double")
-    return found.groupBy("doc_id", "centre").agg(F.max(F.nanvl("similarity", F.lit(None))).alias("similarity"))
+    found = found.groupBy("doc_id", "centre").agg(F.max(F.nanvl("similarity", F.lit(None))).alias("similarity"))
+    return pairs.join(found, ["doc_id", "centre"], "left")
 
 
 def similar_groups(documents: DataFrame) -> DataFrame:
     """``doc_id``, ``n_shingles`` (the size of its set) and ``component_id`` (the smallest doc_id of its
     group) of every document."""
     texts = documents.select(F.col("doc_id").cast("long").alias("doc_id"), F.col("text").cast("binary").alias("text"))
-    described = stage(texts.mapInPandas(_describe, "doc_id long, size long, key string, slots array<long>"), "ngram-sets")
+    described = stage(texts.mapInPandas(_describe, "doc_id long, size long, key string, sketch array<long>, slots array<long>"), "ngram-sets")
     counted = described.where("slots is not null").select(F.posexplode("slots").alias("slot", "n")).groupBy("slot").agg(F.sum("n").alias("n")).toPandas()
     common = np.zeros(1 << _SLOT_BITS, np.int64)
     common[counted["slot"]] = counted["n"]
@@ -169,21 +211,22 @@ def similar_groups(documents: DataFrame) -> DataFrame:
     lowest = members.groupBy("doc_id").agg(F.min("first_id").alias("low"), F.max("first_id").alias("high")).where("low < high")
     repeated = members.join(lowest, "doc_id").where("first_id > low").select(F.col("first_id").alias("a"), F.col("low").alias("b"))
 
-    firsts = members.where("doc_id = first_id and size > 1").select("doc_id").distinct()
-    listed = stage(texts.where("doc_id is not null").mapInPandas(_rarest(common), "gram long, doc_id long, whole long, place int, size int"), "rarest-ngrams")
-    met = listed.groupBy("gram").agg(F.count("*").alias("n"), F.min("whole").alias("low"), F.max("whole").alias("high")).where("low < high")
-    shared = stage(listed.drop("whole").join(met.select("gram", "n"), "gram").join(firsts, "doc_id", "left_semi"), "shared-ngrams")
-    rank = shared.groupBy("doc_id").agg(F.sum("n").alias("meetings"))
+    sketched = described.where("doc_id is not null and size > 0").select("doc_id", "size", "sketch")
+    listed = texts.where("doc_id is not null").mapInPandas(_rarest(common), "gram long, doc_id long, whole long, place int, size int")
+    together = listed.repartition("gram").sortWithinPartitions("gram", "whole", "doc_id")  # a document lists an n-gram once, so none is hot
+    shared = stage(together.mapInPandas(_met, "gram long, doc_id long, place int, size int"), "shared-ngrams")
+    met = shared.groupBy("gram").agg(F.count("*").alias("n"))
+    rank = shared.select("gram", "doc_id").join(met, "gram").groupBy("doc_id").agg(F.sum("n").alias("meetings"))
     best = F.max(F.struct("meetings", (-F.col("doc_id")).alias("first"), "place", "size")).alias("best")
     centres = shared.join(rank, "doc_id").groupBy("gram").agg(best).select("gram", (-F.col("best.first")).alias("centre"), F.col("best.place").alias("centre_place"), F.col("best.size").alias("centre_size"))
-    around = stage(shared.join(centres, "gram").drop("n"), "around-centres")
+    around = stage(shared.join(centres, "gram"), "around-centres")
     near = around.where((F.col("doc_id") != F.col("centre")) & _fits("size", "place", "centre_size", "centre_place"))
-    compared = stage(_compared(near.select("doc_id", "centre").distinct(), texts, common, FAR), "compared")
+    compared = stage(_compared(near.select("doc_id", "centre").distinct(), sketched, texts, common, FAR), "compared")
 
     link = F.col("similarity") >= SIMILARITY
     links = compared.where(link).select(F.col("doc_id").alias("a"), F.col("centre").alias("b")).unionByName(repeated)
     groups = connected(links)
-    more = stage(_compared(_open_pairs(around, compared, groups), texts, common, SIMILARITY), "compared").where(link)
+    more = stage(_compared(_open_pairs(around, compared, groups), sketched, texts, common, SIMILARITY), "compared").where(link)
     joined = more.select(F.col("doc_id").alias("a"), F.col("centre").alias("b")).unionByName(groups.where("node > component").select(F.col("node").alias("a"), F.col("component").alias("b")))
     found = members.join(connected(joined).withColumnRenamed("node", "first_id"), "first_id", "left")
     return found.select("doc_id", F.col("size").alias("n_shingles"), F.coalesce("component", "first_id").alias("component_id"))

@@ -2,6 +2,9 @@
 
 import random
 
+import numpy as np
+import pandas as pd
+
 from ledgerlake.llm import ngram_join
 
 
@@ -64,3 +67,23 @@ def test_odd_documents(odd_documents, no_documents):
     found = {r["doc_id"]: tuple(r)[1:] for r in ngram_join.similar_groups(odd_documents).collect()}
     assert found == {0: (0, 0), 1: (0, 1), 2: (0, 2), 3: (1, 3), 4: (1, 4), 5: (1, 4), 6: (1, 6), 7: (2, 7), 8: (3, 8)}
     assert ngram_join.similar_groups(no_documents).count() == 0
+
+
+def test_sketches_differ_in_no_more_bits_than_the_sets_in_ngrams():
+    draw = np.random.default_rng(3)
+    pool = draw.integers(0, 1 << 63, 3000).astype(np.uint64)
+    sets = [np.unique(draw.choice(pool, n)) for n in (0, 1, 3, 40, 700, 2900) for _ in range(4)]
+    rows = ngram_join.sketches(sets)
+    for a, first in zip(sets, rows):
+        for b, second in zip(sets, rows):
+            assert np.bitwise_count(first ^ second).sum() <= len(np.setxor1d(a, b))
+
+
+def test_ngrams_of_several_sets_are_found_across_batches():
+    rows = pd.DataFrame({
+        "gram": [1, 2, 2, 2, 3, 3, 4, 5, 5], "whole": [7, 7, 7, 8, 8, 8, 9, 7, 9], "doc_id": [1, 1, 2, 3, 3, 4, 5, 1, 5], "place": 0, "size": 9,
+    })
+    for length in range(1, 10):
+        batches = (rows.iloc[i : i + length] for i in range(0, len(rows), length))
+        found = pd.concat(list(ngram_join._met(batches)))
+        assert list(zip(found["gram"], found["doc_id"])) == [(2, 1), (2, 3), (5, 1), (5, 5)]
