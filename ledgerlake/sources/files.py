@@ -57,6 +57,12 @@ def create_text(spark: SparkSession, path: str, text: str) -> bool:
     return True
 
 
+def remove_folder(spark: SparkSession, path: str) -> None:
+    """Remove a folder that the calling job has made itself in this run."""
+    folder, files = locate(spark, path)
+    files.delete(folder, True)
+
+
 def task_storage(path: str) -> tuple[fs.FileSystem, str]:
     """For tasks, which have no Hadoop client in Python: the file system of a path or URI, and the path within it.
     The path is plain, without escapes."""
