@@ -76,7 +76,7 @@ def test_sketches_differ_in_no_more_bits_than_the_sets_in_ngrams():
     rows = ngram_join.sketches(sets)
     for a, first in zip(sets, rows):
         for b, second in zip(sets, rows):
-            assert np.bitwise_count(first ^ second).sum() <= len(np.setxor1d(a, b))
+            assert np.bitwise_count((first ^ second).view(np.uint64)).sum() <= len(np.setxor1d(a, b))
 
 
 def test_ngrams_of_several_sets_are_found_across_batches():
