@@ -11,7 +11,8 @@ windows.  Two such texts compare by it; any other two compare by their features,
 are alike whatever their lengths.
 
 Equal texts have equal digests.  A text of under 16 bytes has itself as its only feature; a null or
-empty text has an empty digest, which is like another empty one (1) and unlike all others (0).
+empty text has an empty digest, which is like another empty one (1) and unlike all others (0).  Rows
+without doc_id come after all others in the order of documents.
 """
 
 import base64
@@ -37,6 +38,7 @@ PER_FILTER = 160
 HASHES = 5
 BATCH_CHARS = 1 << 18
 _PIECE = 1 << 20
+_NO_ID = -(1 << 63)
 
 
 class Digest(NamedTuple):
@@ -168,10 +170,12 @@ def likeness(first: Digest, second: Digest) -> float:
 
 def with_next(documents: DataFrame) -> DataFrame:
     """``doc_id``, ``text``, ``part`` and ``tail``: documents in parts of falling doc_id, each part
-    sorted in one task and followed by the first document of the next part, marked ``tail``.
+    sorted in one task and followed by the first document of the next part, marked ``tail``.  A missing
+    doc_id becomes the lowest long.
 
     After the last part comes the first document of all.  So each task has every document of its
     part next to the one that follows it, and no task has them all."""
+    documents = documents.select(F.coalesce(F.col("doc_id").cast("long"), F.lit(_NO_ID)).alias("doc_id"), "text")
     n = int(documents.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     shares = F.array(*(F.lit(1 - i / n) for i in range(n)))
     top = documents.agg(F.max("doc_id"), F.percentile_approx("doc_id", shares, 100 * n)).first()
@@ -220,7 +224,7 @@ def digest_report(documents: DataFrame) -> DataFrame:
                 yield result[~tail[some] & (part[some] == part[some.start + 1 : some.stop + 1])]
 
     schema = "doc_id long, n_chars long, edited_sha256 string, fingerprint string, edited_fingerprint string, near_edited double, near_next double"
-    return with_next(documents).mapInPandas(run, schema)
+    return with_next(documents).mapInPandas(run, schema).withColumn("doc_id", F.nullif("doc_id", F.lit(_NO_ID)))
 
 
 def document_digests(spark: SparkSession, source_dir: str) -> DataFrame:

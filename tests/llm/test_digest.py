@@ -41,3 +41,10 @@ def test_odd_rows(odd_documents, no_documents):
     assert len(rows) == 9 and rows[0]["n_chars"] == 0 and rows[0]["fingerprint"] == rows[1]["fingerprint"] == ""
     assert rows[4]["fingerprint"] == rows[5]["fingerprint"] and rows[5]["near_next"] == 1
     assert digest.digest_report(no_documents).count() == 0
+
+
+def test_rows_without_id_are_digested(spark):
+    for ids in ([None], [None, None], [3, None, 7, None]):
+        rows = [(key, f"text number {i} of a few short ones") for i, key in enumerate(ids)]
+        found = digest.digest_report(spark.createDataFrame(rows, "doc_id long, text string")).collect()
+        assert sorted(str(r["doc_id"]) for r in found) == sorted(map(str, ids))
