@@ -1,8 +1,10 @@
 """Erasing customers from stored deliveries and the tables built on them; all records are made up."""
 
+import duckdb
 import pytest
 
 from ledgerlake.plans import erasure
+from ledgerlake.plans.reference_sql import ORACLE_SQL
 from ledgerlake.sources.files import child_names
 from ledgerlake.sources.tables import lake_root, read_table
 from tests.conftest import data_dir
@@ -48,3 +50,22 @@ def test_no_copy_from_before_the_erasure_stays(spark):
     assert all(r["rows_after"] <= r["rows_before"] for r in found.values())
     assert found["silver_profile"]["total_before"] is None and found["silver_transactions"]["total_before"] > 0
     assert not [name for name in child_names(spark, f"{lake_root(spark)}/runs") if name.startswith("before_erasure")]
+
+
+def test_figures_equal_sql_over_filtered_tables(spark):
+    """Silver figures before and after, from DuckDB over the tables with and without the customers' rows."""
+    source = data_dir("sf0.01")
+    with duckdb.connect() as database:
+        some = [r[0] for r in database.execute(f"select distinct customer_id from '{source}/txn_fields.parquet' order by 1 limit 40").fetchall()]
+        found = {r["table_name"]: r for r in erasure.customer_erasure(spark, source, some).collect()}
+        listed = ", ".join("'" + c.replace("'", "''") + "'" for c in some if c is not None)
+        for when, condition in (("before", "false"), ("after", "true")):
+            for name, customer in (("profile_fields", "customer_id"), ("txn_fields", "customer_id"), ("profile_lines", "split(line, ',')[1]"), ("txn_lines", "split(line, ',')[2]")):
+                header = "line_no > 1 and" if name.endswith("lines") else ""
+                database.execute(f"create or replace view {name} as from '{source}/{name}.parquet' where not coalesce({condition} and {header} {customer} in ({listed}), false)")
+                assert found[name][f"rows_{when}"] == database.execute(f"select count(*) from {name}").fetchone()[0]
+            count, total = database.execute(f"select count(*), sum(amount::decimal(38, 10)) from ({ORACLE_SQL['transactions_merge']})").fetchone()
+            assert found["silver_transactions"][f"rows_{when}"] == count
+            assert found["silver_transactions"][f"total_{when}"] == pytest.approx(float(total), abs=0.006)
+            assert found["silver_profile"][f"rows_{when}"] == database.execute(f"select count(*) from ({ORACLE_SQL['profile_merge']})").fetchone()[0]
+        assert found["txn_fields"]["rows_after"] < found["txn_fields"]["rows_before"]
