@@ -1,10 +1,10 @@
 """Toxicity scores from a small bidirectional recurrent network, trained here in numpy.
 
-Each word enters the network as two numbers: how much more often the word itself, and its most
-telling run of five characters, occur in toxic than in clean training documents.  Character
-runs catch inflected and new forms of known words.  A gated recurrent layer reads every window
-of 32 words in both directions, and attention pools it to one score.  Windows overlap by half
-and cover the whole text; the highest score counts.
+Each word enters the network by itself and by its most telling run of five characters, which
+catches inflected and new forms of known words.  Both bring a small vector that the network learns,
+and how much more often they occur in toxic than in clean training documents.  A gated recurrent layer
+reads every window of 32 words in both directions, and attention pools it to one score.  Windows
+overlap by half and cover the whole text; the highest score counts.
 
 A text without words (null, empty, symbols only) scores 0.  Equal texts score alike.
 """
@@ -27,10 +27,16 @@ STRIDE = 16
 HIDDEN = 8
 GRAM = 5
 PRIOR = 10
+VECTOR = 4
+NONE = 2 * BUCKETS
 
 
 class ToxicityModel(NamedTuple):
+    """Evidence and vector of each bucket, and the weights of the network.  The last row of both
+    tables, NONE, is 0: it stands for no word, or for a word too short to hold a run."""
+
     evidence: np.ndarray
+    vectors: np.ndarray
     weights: dict[str, np.ndarray]
 
 
@@ -74,25 +80,35 @@ def _evidence(clean: np.ndarray, toxic: np.ndarray, rate: float, own: int | None
     documents at the general rate keep rare buckets near 0.  ``own`` takes a training
     document's own class out of the counts."""
     clean, toxic = np.maximum(clean - (own == 0), 0), np.maximum(toxic - (own == 1), 0)
-    return (np.log((toxic + PRIOR * rate) / (clean + PRIOR * (1 - rate))) - np.log(rate / (1 - rate))).astype(np.float32)
+    found = np.log((toxic + PRIOR * rate) / (clean + PRIOR * (1 - rate))) - np.log(rate / (1 - rate))
+    return np.append(found, 0).astype(np.float32)
 
 
-def _inputs(block: Block, evidence: np.ndarray) -> np.ndarray:
-    """The two numbers of each word."""
+def _buckets(block: Block, evidence: np.ndarray) -> np.ndarray:
+    """The bucket of each word and of its most telling run."""
     word, gram, valid = _features(block)
-    runs = np.where(valid, evidence[gram.astype(np.int64)], 0)
+    gram = gram.astype(np.int64)
+    # Floats from 0 up sort like their bits, so one maximum finds the best run and its bucket.
+    runs = np.where(valid, np.maximum(evidence[gram], 0).view(np.int32).astype(np.int64) << 20 | gram, -1)
     best = np.maximum.reduceat(runs, block.starts - 1) if len(block.starts) else runs[:0]
-    return np.stack([evidence[word.astype(np.int64)], np.maximum(best, 0)], 1) / 2
+    return np.stack([word.astype(np.int64), np.where(best < 0, NONE, best & 0xFFFFF)], 1).astype(np.int32)
+
+
+def _inputs(buckets: np.ndarray, evidence: np.ndarray, vectors: np.ndarray) -> np.ndarray:
+    """What the network reads of each word, given its two buckets."""
+    known = evidence[buckets] / 2
+    known[..., 1] = np.maximum(known[..., 1], 0)
+    return np.concatenate([known, vectors[buckets].reshape(*buckets.shape[:-1], 2 * VECTOR)], -1)
 
 
-def _windows(document: np.ndarray, inputs: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """The document of each window, its inputs, and which of its places hold a word."""
+def _windows(document: np.ndarray, buckets: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """The document of each window, its buckets, and which of its places hold a word."""
     owner, first, count = np.unique(document, return_index=True, return_counts=True)
     of_each = np.maximum(-(-(count - WINDOW) // STRIDE), 0) + 1
     nth = np.arange(of_each.sum()) - np.repeat(np.cumsum(of_each) - of_each, of_each)
     place = (np.repeat(first, of_each) + nth * STRIDE)[:, None] + np.arange(WINDOW)
     filled = place < np.repeat(first + count, of_each)[:, None]
-    return np.repeat(owner, of_each), inputs[np.where(filled, place, 0)] * filled[:, :, None], filled
+    return np.repeat(owner, of_each), np.where(filled[:, :, None], buckets[np.where(filled, place, 0)], NONE), filled
 
 
 def _sigmoid(x: np.ndarray) -> np.ndarray:
@@ -124,17 +140,17 @@ def _pool(states: np.ndarray, filled: np.ndarray, w: dict) -> tuple[np.ndarray,
     return share, pooled, _sigmoid(pooled @ w["out"] + w["level"])
 
 
-def _scores(inputs: np.ndarray, filled: np.ndarray, w: dict) -> np.ndarray:
-    found = [np.zeros(0, np.float32)]
-    for i in range(0, len(inputs), 4096):
-        x = np.ascontiguousarray(inputs[i : i + 4096].transpose(1, 0, 2))
+def _scores(buckets: np.ndarray, filled: np.ndarray, model: ToxicityModel) -> np.ndarray:
+    found, w = [np.zeros(0, np.float32)], model.weights
+    for i in range(0, len(buckets), 4096):
+        x = _inputs(buckets[i : i + 4096].transpose(1, 0, 2), model.evidence, model.vectors)
         states = np.concatenate([_read(x, w, "+"), _read(x, w, "-")], 2)
         found.append(_pool(states, filled[i : i + 4096], w)[2])
     return np.concatenate(found)
 
 
 def _gradient(x: np.ndarray, filled: np.ndarray, y: np.ndarray, w: dict) -> dict:
-    """Of the mean cross entropy, by back-propagation through time."""
+    """Of the mean cross entropy, by back-propagation through time; ``x`` is that of the inputs."""
     steps = {"+": [], "-": []}
     states = np.concatenate([_read(x, w, way, steps[way]) for way in "+-"], 2)
     share, pooled, score = _pool(states, filled, w)
@@ -145,6 +161,7 @@ def _gradient(x: np.ndarray, filled: np.ndarray, y: np.ndarray, w: dict) -> dict
     d_match = share * (d_share - (share * d_share).sum(0))
     g["attend"] = np.einsum("tn,tnh->h", d_match, states)
     d_states = share[:, :, None] * d_pooled + d_match[:, :, None] * w["attend"]
+    g["x"] = np.zeros_like(x)
     for way, part in (("+", d_states[:, :, :HIDDEN]), ("-", d_states[:, :, HIDDEN:])):
         g |= {k + way: np.zeros_like(w[k + way]) for k in ("in", "back", "bias")}
         d_h = np.zeros_like(part[0])
@@ -156,36 +173,55 @@ def _gradient(x: np.ndarray, filled: np.ndarray, y: np.ndarray, w: dict) -> dict
             d_given = np.concatenate([d_reset, d_keep, d_new], 1)
             d_past = np.concatenate([d_reset, d_keep, d_new * reset], 1)
             g["in" + way] += x[t].T @ d_given
+            g["x"][t] += d_given @ w["in" + way].T
             g["bias" + way] += d_given.sum(0)
             g["back" + way] += h.T @ d_past
             d_h = d_h * keep + d_past @ w["back" + way].T
     return g
 
 
-def _train(inputs: np.ndarray, filled: np.ndarray, y: np.ndarray, rounds: int = 400) -> dict:
-    """Adam on random batches, of which a quarter is toxic."""
+def _train(buckets: np.ndarray, filled: np.ndarray, y: np.ndarray, tables: list[np.ndarray], steps: int = 400) -> tuple[np.ndarray, dict]:
+    """Vectors and weights, learned on random batches of which a quarter is toxic.
+
+    ``tables`` hold the evidence for clean and for toxic training documents.  Adam trains the weights.
+    Vectors take plain steps, so that rare words move little, and half of them are blanked in every
+    batch: the network then does not learn single documents by heart."""
     draw = np.random.default_rng(7)
-    shapes = {f"{k}{way}": s for way in "+-" for k, s in (("in", (2, 3 * HIDDEN)), ("back", (HIDDEN, 3 * HIDDEN)), ("bias", 3 * HIDDEN))}
+    size = 2 + 2 * VECTOR
+    shapes = {f"{k}{way}": s for way in "+-" for k, s in (("in", (size, 3 * HIDDEN)), ("back", (HIDDEN, 3 * HIDDEN)), ("bias", 3 * HIDDEN))}
     w = {k: draw.normal(0, 0.3, s).astype(np.float32) for k, s in (shapes | {"attend": 2 * HIDDEN, "out": 2 * HIDDEN}).items()}
     w["level"] = np.zeros(1, np.float32)
+    vectors = np.zeros((NONE + 1, VECTOR), np.float32)
     classes = [np.flatnonzero(y == c) for c in (0, 1)]
     if not all(map(len, classes)):
-        return w | {"out": 0 * w["out"], "level": np.full(1, 6 if len(classes[1]) else -6, np.float32)}
+        return vectors, w | {"out": 0 * w["out"], "level": np.full(1, 6 if len(classes[1]) else -6, np.float32)}
+    met, nth = np.unique(np.append(buckets, NONE), return_inverse=True)
+    nth = nth[:-1].reshape(buckets.shape)
+    own = np.zeros((len(met), VECTOR), np.float32)
     mean, square = ({k: np.zeros_like(v) for k, v in w.items()} for _ in range(2))
-    for step in range(1, rounds + 1):
+    for step in range(1, steps + 1):
         rows = np.concatenate([draw.choice(c, n) for c, n in zip(classes, (192, 64))])
-        g = _gradient(inputs[rows].transpose(1, 0, 2), filled[rows], y[rows], w)
+        known = np.concatenate([_inputs(buckets[rows[:192]], tables[0], vectors), _inputs(buckets[rows[192:]], tables[1], vectors)])
+        kept = 2 * (draw.random((*nth[rows].shape, 1)) < 0.5).astype(np.float32)
+        known[..., 2:] = (own[nth[rows]] * kept).reshape(*known.shape[:2], -1)
+        g = _gradient(known.transpose(1, 0, 2), filled[rows], y[rows], w)
+        slope = g["x"].transpose(1, 0, 2)[..., 2:].reshape(*kept.shape[:3], VECTOR) * kept
+        np.subtract.at(own, nth[rows], np.float32(0.3) * slope)
+        own[-1] = 0
         for k in w:
             mean[k] = 0.9 * mean[k] + 0.1 * g[k]
             square[k] = 0.99 * square[k] + 0.01 * g[k] ** 2
             w[k] = (w[k] - 0.02 * mean[k] / (1 - 0.9**step) / (np.sqrt(square[k] / (1 - 0.99**step)) + 1e-6)).astype(np.float32)
-    return w
+    vectors[met] = own
+    return vectors, w
 
 
 def fit(documents: DataFrame, labels: DataFrame, per_class: int = 4000) -> ToxicityModel:
-    """Train on at most ``per_class`` documents of each class.  Their texts stay on the
-    executors: the driver gets one count per bucket and, of each document, the windows with the
-    most evidence (one of a toxic document, two of a clean one)."""
+    """Train on at most ``per_class`` documents of each class.
+
+    The highest window decides a document's score, so the network learns from those with the most
+    evidence (one of a toxic document, two of a clean one).  Texts stay on the executors; the driver gets
+    one count per bucket, and the buckets of these windows."""
     sample = training_sample(documents, labels, "toxic", per_class)
     counted = (
         sample.mapInPandas(_count, "bucket long, clean long, toxic long")
@@ -196,20 +232,22 @@ def fit(documents: DataFrame, labels: DataFrame, per_class: int = 4000) -> Toxic
     rate = (sizes.get(1, 0) + 0.5) / (sum(sizes.values()) + 1)
 
     def strongest(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        tables = [_evidence(clean, toxic, rate, own) for own in (0, 1)]
+        own = [_evidence(clean, toxic, rate, label) for label in (0, 1)]
         for batch in batches:
-            for text, label in zip(batch["text"], batch["label"]):
-                for block in blocks([text]):
+            for label in (0, 1):
+                for block in blocks(batch["text"][batch["label"] == label].tolist()):
                     if len(block.starts):
-                        _, x, filled = _windows(block.document, _inputs(block, tables[label]))
-                        best = np.argsort(-np.maximum(x, 0).sum((1, 2)), kind="stable")[: 2 - label]
+                        document, x, filled = _windows(block.document, _buckets(block, own[label]))
+                        order = np.lexsort((-np.maximum(own[label][x], 0).sum((1, 2)), document))
+                        best = order[np.arange(len(order)) - np.searchsorted(document, document) < 2 - label]
                         yield pd.DataFrame({"x": list(x[best].reshape(len(best), -1)), "n": filled[best].sum(1), "label": label})
 
-    rows = sample.mapInPandas(strongest, "x array<float>, n int, label int").toPandas()
+    rows = sample.mapInPandas(strongest, "x array<int>, n int, label int").toPandas()
     rows = rows.assign(key=[tuple(x) for x in rows["x"]]).sort_values(["label", "n", "key"])
-    x = np.array(rows["x"].tolist(), np.float32).reshape(-1, WINDOW, 2)
+    x = np.array(rows["x"].tolist(), np.int32).reshape(-1, WINDOW, 2)
     filled = np.arange(WINDOW) < rows["n"].to_numpy()[:, None]
-    return ToxicityModel(_evidence(clean, toxic, rate), _train(x, filled, rows["label"].to_numpy(np.float32)))
+    tables = [_evidence(clean, toxic, rate, own) for own in (0, 1)]
+    return ToxicityModel(_evidence(clean, toxic, rate), *_train(x, filled, rows["label"].to_numpy(np.float32), tables))
 
 
 def score_texts(texts: list[str | None], model: ToxicityModel) -> np.ndarray:
@@ -217,14 +255,14 @@ def score_texts(texts: list[str | None], model: ToxicityModel) -> np.ndarray:
     best = np.zeros(len(texts))
     carried: tuple[np.ndarray, np.ndarray] | None = None
     for block in blocks(texts):
-        document, inputs = block.document, _inputs(block, model.evidence)
+        document, buckets = block.document, _buckets(block, model.evidence)
         if carried is not None and len(document) and document[0] == carried[0][0]:
-            document, inputs = np.concatenate([carried[0], document]), np.concatenate([carried[1], inputs])
+            document, buckets = np.concatenate([carried[0], document]), np.concatenate([carried[1], buckets])
         if len(document):
-            owner, x, filled = _windows(document, inputs)
-            np.maximum.at(best, owner, _scores(x, filled, model.weights))
+            owner, x, filled = _windows(document, buckets)
+            np.maximum.at(best, owner, _scores(x, filled, model))
             last = document[-WINDOW:] == document[-1]
-            carried = document[-WINDOW:][last], inputs[-WINDOW:][last]
+            carried = document[-WINDOW:][last], buckets[-WINDOW:][last]
     return np.clip(best, 0, 1)
 
 

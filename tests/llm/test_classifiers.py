@@ -51,11 +51,25 @@ def test_gradient_equals_small_differences():
         return -np.mean(y * np.log(p) + (1 - y) * np.log(1 - p))
 
     slopes = toxicity._gradient(x, filled, y, w)
-    for name in w:
-        place = tuple(0 for _ in w[name].shape)
-        old, values = w[name][place], []
+    for name, values_of in (w | {"x": x}).items():
+        place = tuple(0 for _ in values_of.shape)
+        old, values = values_of[place], []
         for step in (1e-2, -1e-2):
-            w[name][place] = old + step
+            values_of[place] = old + step
             values.append(loss())
-        w[name][place] = old
+        values_of[place] = old
         assert abs((values[0] - values[1]) / 2e-2 - slopes[name][place]) < 2e-3, name
+
+
+def test_words_enter_by_themselves_and_by_their_most_telling_run():
+    evidence = np.zeros(toxicity.NONE + 1, np.float32)
+    (block,) = toxicity.blocks(["ab unkindly unkindness"])
+    _, gram, valid = toxicity._features(block)
+    shared = gram[block.starts[1]]
+    assert valid[block.starts[1]] and shared == gram[block.starts[2]]
+    evidence[int(shared)] = 2
+    buckets = toxicity._buckets(block, evidence)
+    assert len(set(buckets[:, 0].tolist())) == 3 and buckets[:, 1].tolist() == [toxicity.NONE, shared, shared]
+    vectors = np.zeros((toxicity.NONE + 1, toxicity.VECTOR), np.float32)
+    vectors[int(shared)] = 3
+    assert toxicity._inputs(buckets, evidence, vectors)[:, [1, -1]].tolist() == [[0, 0], [1, 3], [1, 3]]
