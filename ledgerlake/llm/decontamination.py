@@ -20,6 +20,7 @@ import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from ledgerlake.llm.staging import unused_name
 from ledgerlake.llm.text import chunks, mix, words
 from ledgerlake.sources.tables import read_source
 
@@ -140,6 +141,6 @@ def without_benchmarks(documents: DataFrame, benchmark: DataFrame) -> DataFrame:
     """The documents that share no passage with the benchmark, with all their columns.
 
     They are told apart by a hash of the text, since a doc_id can be null or repeat with other texts."""
-    text = F.xxhash64("text")
-    shared = benchmark_overlaps(documents.select(text.alias("doc_id"), "text"), benchmark).select(F.col("doc_id").alias("_text"))
-    return documents.join(shared, text == F.col("_text"), "left_anti").select(documents.columns)
+    text, key = F.xxhash64("text"), unused_name(documents)
+    shared = benchmark_overlaps(documents.select(text.alias("doc_id"), "text"), benchmark).select(F.col("doc_id").alias(key))
+    return documents.join(shared, text == F.col(key), "left_anti").select(documents.columns)

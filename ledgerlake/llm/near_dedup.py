@@ -29,7 +29,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ledgerlake.llm.components import connected
-from ledgerlake.llm.staging import stage
+from ledgerlake.llm.staging import stage, unused_name
 from ledgerlake.llm.text import chunks, mix, shingles, words
 from ledgerlake.sources.tables import read_source
 
@@ -217,8 +217,9 @@ def one_of_each_group(documents: DataFrame) -> DataFrame:
 
     Rows are told apart by a number of their own, since a doc_id can be null or repeat with other
     texts.  A null doc_id counts as the largest."""
-    rows = stage(documents.withColumn("_row", F.monotonically_increasing_id()), "numbered-rows")
-    groups = near_duplicates(rows.select(F.col("_row").alias("doc_id"), "text")).withColumnRenamed("doc_id", "_row")
-    first = F.min(F.struct(F.col("doc_id").isNull().alias("unnamed"), "doc_id", "_row")).alias("first")
-    kept = rows.select("_row", "doc_id").join(groups, "_row").groupBy("group_id").agg(first).select("first._row")
-    return rows.join(kept, "_row", "left_semi").select(documents.columns)
+    row = unused_name(documents)
+    rows = stage(documents.withColumn(row, F.monotonically_increasing_id()), "numbered-rows")
+    groups = near_duplicates(rows.select(F.col(row).alias("doc_id"), "text")).withColumnRenamed("doc_id", row)
+    first = F.min(F.struct(F.col("doc_id").isNull().alias("unnamed"), "doc_id", row)).alias("first")
+    kept = rows.select(row, "doc_id").join(groups, row).groupBy("group_id").agg(first).select(F.col("first")[row].alias(row))
+    return rows.join(kept, row, "left_semi").select(documents.columns)
