@@ -9,14 +9,19 @@ Totals are kept as changes.  A batch adds, per group, what its records take from
 silver rows that the batches before it had left.  All amounts are exact decimals, so the sum of all
 changes equals the total of the silver table.
 
+A batch may hold several landed files, told apart by the column ``landed``.  They update the tables one
+after the other, in that order: each file's winners and changes are rows of their own, so the tables can
+also be read as they stood after any of the files.
+
 No batch changes what another has written, and one that runs again replaces only its own rows, with
 the same ones.  So a stop at any moment, an empty batch or a restart leaves the tables right.
 """
 
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass
+from datetime import datetime
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -45,9 +50,9 @@ class Rules:
     silver: Callable[[], list]
     columns: Sequence[str]
 
-    def finish(self, records: DataFrame) -> DataFrame:
-        """Silver rows of the records that pass the check."""
-        return records.where(self.check()).select(*self.silver())
+    def finish(self, records: DataFrame, keep: Sequence[str] = ()) -> DataFrame:
+        """Silver rows of the records that pass the check, with the ``keep`` columns."""
+        return records.where(self.check()).select(*self.silver(), *keep)
 
 
 TRANSACTION_RULES = Rules(
@@ -71,15 +76,26 @@ class Rollup:
     value: str = "amount"
 
 
+#: When a row's file landed; null for a batch that is one step, and in merged folders.
+LANDED = T.StructField("landed", T.TimestampType())
+
+
+def _in_one_step(rows: DataFrame) -> DataFrame:
+    return rows.withColumn("landed", F.lit(None).cast(LANDED.dataType))
+
+
 class Store:
-    """One source's incrementally kept silver table and its rollups."""
+    """One source's incrementally kept silver table and its rollups.
+
+    Readers see the tables after all batches or, with ``after=(batch, landed)``, as the file of that
+    batch and landing time left them."""
 
     def __init__(self, spark: SparkSession, rules: Rules, silver_path: str, rollups: Sequence[Rollup] = ()):
         self.rules = rules
         self.rollups = list(rollups)
         text = T.StringType()
-        self.winners = BatchTable(spark, silver_path, T.StructType([T.StructField(c, text) for c in [rules.key, *rules.order]]))
-        change = [T.StructField("total", T.DecimalType(38, 18)), T.StructField("n", T.LongType())]
+        self.winners = BatchTable(spark, silver_path, T.StructType([T.StructField(c, text) for c in [rules.key, *rules.order]] + [LANDED]))
+        change = [T.StructField("total", T.DecimalType(38, 18)), T.StructField("n", T.LongType()), LANDED]
         self.changes = {
             r.path: BatchTable(spark, r.path, T.StructType([T.StructField(k, text) for k in r.keys] + change)) for r in self.rollups
         }
@@ -87,43 +103,58 @@ class Store:
     def _greatest(self, records: DataFrame) -> DataFrame:
         return keep_greatest(records, self.rules.key, self.rules.order)
 
-    def silver(self) -> DataFrame:
+    def silver(self, after: tuple[int, datetime] | None = None) -> DataFrame:
         """The silver table."""
-        return self.rules.finish(self._greatest(self.winners.read()))
+        return self.rules.finish(self._greatest(self._rows(self.winners, after)))
 
-    def rollup(self, rollup: Rollup, total: str = "total_amount") -> DataFrame:
+    def rollup(self, rollup: Rollup, total: str = "total_amount", after: tuple[int, datetime] | None = None) -> DataFrame:
         """The rounded totals of all groups that have silver rows."""
-        summed = self._sum_changes(rollup, self.changes[rollup.path].read())
+        summed = self._sum_changes(rollup, self._rows(self.changes[rollup.path], after))
         return summed.where("n > 0").select(*rollup.keys, round_money(F.col("total")).alias(total))
 
     @staticmethod
-    def _sum_changes(rollup: Rollup, changes: DataFrame) -> DataFrame:
-        return changes.groupBy(*rollup.keys).agg(exact_sum(F.col("total")).alias("total"), F.sum("n").alias("n"))
+    def _rows(table: BatchTable, after: tuple[int, datetime] | None) -> DataFrame:
+        if after is None:
+            return table.read()
+        batch, landed = after
+        return table.read(before=batch).unionByName(table.read_batch(batch).where(F.col("landed") <= F.lit(landed)))
+
+    @staticmethod
+    def _sum_changes(rollup: Rollup, changes: DataFrame, *steps: str) -> DataFrame:
+        return changes.groupBy(*rollup.keys, *steps).agg(exact_sum(F.col("total")).alias("total"), F.sum("n").alias("n"))
 
     def apply(self, records: DataFrame, batch: int) -> None:
-        """Apply a batch of raw records (the key and the order columns) as batch ``batch``; batch
-        numbers must grow from one batch to the next."""
-        self.winners.merge(batch, self._greatest)
+        """Apply a batch of raw records (the key and the order columns, and ``landed`` if it holds several
+        files) as batch ``batch``; batch numbers must grow from one batch to the next."""
+        self.winners.merge(batch, lambda rows: _in_one_step(self._greatest(rows)))
         for rollup in self.rollups:
-            self.changes[rollup.path].merge(batch, lambda changes, r=rollup: self._sum_changes(r, changes))
-        self.winners.write(self._greatest(records), batch)
-        if not self.rollups:
-            return
-        key, own = self.rules.key, self.winners.read_batch(batch)
+            self.changes[rollup.path].merge(batch, lambda changes, r=rollup: _in_one_step(self._sum_changes(r, changes)))
+        records = records if "landed" in records.columns else _in_one_step(records)
+        self.winners.write(keep_greatest(records, [self.rules.key, "landed"], self.rules.order), batch)
+        if self.rollups:
+            moved = self._moved(batch)
+            for rollup in self.rollups:
+                value = (F.col("n") * F.col(rollup.value).cast("decimal(38,18)")).cast("decimal(38,18)")
+                changes = moved.select(*rollup.keys, value.alias("total"), "n", "landed")
+                self.changes[rollup.path].write(self._sum_changes(rollup, changes, "landed"), batch)
+
+    def _moved(self, batch: int) -> DataFrame:
+        """The silver rows that each file of a batch brings (``n`` is 1) and takes away (-1)."""
+        key, order, own = self.rules.key, self.rules.order, self.winners.read_batch(batch)
         before = self._greatest(self.winners.read(before=batch).join(own.select(key), key, "left_semi"))
-        gone, here = self.rules.finish(before), self.rules.finish(self._greatest(before.unionByName(own)))
-        for rollup in self.rollups:
-            value = F.col(rollup.value).cast("decimal(38,18)")
-            moved = here.select(*rollup.keys, value.alias("total"), F.lit(1).alias("n")).unionByName(
-                gone.select(*rollup.keys, (-value).cast("decimal(38,18)").alias("total"), F.lit(-1).alias("n"))
-            )
-            self.changes[rollup.path].write(self._sum_changes(rollup, moved), batch)
+        steps = own.withColumn("own", F.lit(True)).unionByName(before.withColumn("own", F.lit(False)), allowMissingColumns=True)
+        files = Window.partitionBy(key).orderBy("own", "landed")
+        kept = steps.select(key, "own", "landed", F.max(F.struct(*order)).over(files.rowsBetween(Window.unboundedPreceding, 0)).alias("here"))
+        changed = kept.withColumn("gone", F.lag("here").over(files)).where(F.col("own") & ~F.col("here").eqNullSafe(F.col("gone")))
+        sides = F.array(*(F.struct(F.lit(n).alias("n"), F.col(side).alias("record")) for n, side in ((1, "here"), (-1, "gone"))))
+        records = changed.select(key, "landed", F.inline(sides)).where(F.col("record").isNotNull())
+        return self.rules.finish(records.select(key, "record.*", "n", "landed"), ["n", "landed"])
 
     def compact(self) -> None:
         """Sum up older batches, so that reading the tables stays cheap."""
-        self.winners.compact(self._greatest)
+        self.winners.compact(lambda rows: _in_one_step(self._greatest(rows)))
         for rollup in self.rollups:
-            self.changes[rollup.path].compact(lambda changes, r=rollup: self._sum_changes(r, changes))
+            self.changes[rollup.path].compact(lambda changes, r=rollup: _in_one_step(self._sum_changes(r, changes)))
 
 
 def merge_batch(store: Store, records: DataFrame, batch: int) -> DataFrame:

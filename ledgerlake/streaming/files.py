@@ -1,15 +1,17 @@
 """Stream landed files into the raw area and into incrementally kept silver and gold tables.
 
 Delivered files are read with Spark's file stream source, which lists new files in
-modification-time order and records in its checkpoint which files each micro-batch took;
-``maxFilesPerTrigger=1`` makes every micro-batch exactly one landed file.  After a stop the
-query resumes from its checkpoint: committed files are never read again and the last
-uncommitted one is re-run.  Raw landing goes through the exactly-once Parquet file sink.
+modification-time order and records in its checkpoint which files each micro-batch took.
+By default every micro-batch is one landed file; to catch up with many files, a micro-batch may
+take up to ``files_per_batch`` of them, which still update the kept tables one after the other.
+After a stop the query resumes from its checkpoint: committed files are never read again and the
+last uncommitted micro-batch is re-run.  Raw landing goes through the exactly-once Parquet file sink.
 Silver and gold tables are kept by ``foreachBatch`` with the idempotent batch application of
 ``ledgerlake.plans.merge.Store``, so a re-run micro-batch changes nothing twice.
 """
 
-from collections.abc import Callable
+from collections.abc import Callable, Sequence
+from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -30,14 +32,15 @@ def read_delivered(
     """Landed-line files as a stream, oldest file first, ``files_per_batch`` per batch.
 
     A file counts however late it comes: copies keep their old modification times, and by default
-    Spark skips files a week older than the newest one."""
-    return (
+    Spark skips files a week older than the newest one.  ``landed`` is the file's modification time."""
+    lines = (
         spark.readStream.schema(schema)
         .option("maxFilesPerTrigger", files_per_batch)
         .option("latestFirst", "false")
         .option("maxFileAge", "36500d")
         .parquet(delivery_dir)
     )
+    return lines.select("*", F.col("_metadata.file_modification_time").alias("landed"))
 
 
 def start_landing(
@@ -60,12 +63,13 @@ def start_store(
     delivery_dir: str,
     checkpoint: str,
     store: Store,
-    scan: Callable[[DataFrame], DataFrame],
+    scan: Callable[[DataFrame, Sequence[str]], DataFrame],
     available_now: bool = True,
     first_batch: int = 0,
+    files_per_batch: int = 1,
 ) -> StreamingQuery:
     """Keep ``store`` current as files arrive: scan each file's lines (header dropped by
-    position, short lines left out) and apply them as one batch.
+    position, short lines left out) and apply them, file by file.
 
     Micro-batch ``i`` is applied as store batch ``first_batch + i``.  A stream that takes
     over a store already holding batches passes a ``first_batch`` above them, and the same
@@ -73,10 +77,10 @@ def start_store(
     rules = store.rules
 
     def apply_file(lines: DataFrame, batch_id: int) -> None:
-        store.apply(scan(lines).select(rules.key, *rules.order), first_batch + batch_id)
+        store.apply(scan(lines, ["landed"]).select(rules.key, *rules.order, "landed"), first_batch + batch_id)
 
     writer = (
-        read_delivered(spark, delivery_dir)
+        read_delivered(spark, delivery_dir, files_per_batch=files_per_batch)
         .writeStream.foreachBatch(apply_file)
         .option("checkpointLocation", checkpoint)
     )
@@ -84,28 +88,34 @@ def start_store(
 
 
 def start_spending(
-    spark: SparkSession, delivery_dir: str, checkpoint: str, profiles: Store, transactions: Store, available_now: bool = True
+    spark: SparkSession,
+    delivery_dir: str,
+    checkpoint: str,
+    profiles: Store,
+    transactions: Store,
+    available_now: bool = True,
+    files_per_batch: int = 1,
 ) -> StreamingQuery:
-    """Keep the spending report current as files of both sources arrive, one file at a time.  Read it
-    with ``spending_report``."""
+    """Keep the spending report current as files of both sources arrive, file by file.  Read it with
+    ``spending_report``."""
 
     def apply_file(lines: DataFrame, batch_id: int) -> None:
         for source, store, scan in ((PROFILES, profiles, profile_scan), (TRANSACTIONS, transactions, transaction_scan)):
-            own = scan(lines.where(F.col("source") == source))
-            store.apply(own.select(store.rules.key, *store.rules.order), batch_id)
+            own = scan(lines.where(F.col("source") == source), ["landed"])
+            store.apply(own.select(store.rules.key, *store.rules.order, "landed"), batch_id)
 
     writer = (
-        read_delivered(spark, delivery_dir, DELIVERY_SCHEMA)
+        read_delivered(spark, delivery_dir, DELIVERY_SCHEMA, files_per_batch)
         .writeStream.foreachBatch(apply_file)
         .option("checkpointLocation", checkpoint)
     )
     return _trigger(writer, available_now).start()
 
 
-def spending_report(profiles: Store, transactions: Store) -> DataFrame:
+def spending_report(profiles: Store, transactions: Store, after: tuple[int, datetime] | None = None) -> DataFrame:
     """Every silver profile with its total, from a transaction store that keeps customer totals."""
-    totals = transactions.rollup(transactions.rollups[0], "total_spending")
-    return profiles.silver().join(totals, "customer_id", "left")
+    totals = transactions.rollup(transactions.rollups[0], "total_spending", after)
+    return profiles.silver(after).join(totals, "customer_id", "left")
 
 
 def _trigger(writer, available_now: bool):

@@ -1,11 +1,16 @@
 """Incremental batches equal one batch over all records, and re-applying a batch is a no-op."""
 
+import datetime
 import os
+from functools import reduce
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from ledgerlake.operators import rollups
 from ledgerlake.plans import silver
 from ledgerlake.plans.merge import PROFILE_RULES, TRANSACTION_RULES, Rollup, Store
-from tests.helpers import profile_records, transaction_records
+from tests.helpers import ARRIVED, profile_records, transaction_records
 
 # Made-up records: a correction that wins, one that loses, a winner that starts failing,
 # a new id, and ids only in the first batch.
@@ -90,3 +95,20 @@ def test_a_stop_during_a_write_is_made_good_by_the_retry(spark, scratch_dir):
         store.silver().count()
         store.apply(transaction_records(spark, records), batch)
     assert rows(store.silver()) == rows(silver.silver_transactions(transaction_records(spark, FIRST + SECOND)))
+
+
+def test_files_of_one_batch_update_the_tables_one_after_the_other(spark, scratch_dir):
+    # Made-up files: a correction that wins, one that fails and hides its id, and a record that changes nothing.
+    files = [FIRST, SECOND, [("a", "c9", "2024-01-09 00:00:00", "7", "Zoo"), ("b", "c9", "2024-01-09 00:00:00", "7", "Art")]]
+    times = [ARRIVED + datetime.timedelta(minutes=m) for m in range(3)]
+    landed = reduce(DataFrame.unionByName, (transaction_records(spark, f).withColumn("landed", F.lit(t)) for f, t in zip(files, times)))
+    totals = Rollup(f"{scratch_dir}/by_customer", ["customer_id"])
+    store = Store(spark, TRANSACTION_RULES, f"{scratch_dir}/silver", [totals])
+    old = [("d", "c4", "2024-01-04 00:00:00", "41", "Zoo")]
+    store.apply(transaction_records(spark, old), 0)
+    store.apply(landed, 1)
+    for i, time in enumerate(times):
+        want = silver.silver_transactions(transaction_records(spark, sum(files[: i + 1], old)))
+        assert rows(store.silver(after=(1, time))) == rows(want)
+        assert rows(store.rollup(totals, after=(1, time))) == rows(rollups.customer_totals(want))
+    assert rows(store.rollup(totals)) == rows(rollups.customer_totals(want))
