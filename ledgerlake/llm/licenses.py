@@ -104,6 +104,18 @@ def _telling(asked: DataFrame) -> list[str]:
     return sorted(telling)
 
 
+def _can_match(words: Column, rarity: dict[str, float], rarest: float) -> Column:
+    """Whether words that notices use make up enough of a sentence for any notice to be similar enough.
+
+    A word of no notice counts at least once, with the weight of the rarest."""
+    known = F.array(*map(F.lit, sorted(rarity)))
+    weight = F.create_map(*(F.lit(x) for item in sorted(rarity.items()) for x in item))
+    met = F.filter(words, lambda w: w.isin(*rarity))
+    squares = F.transform(F.array_distinct(met), lambda w: (F.size(F.filter(met, lambda x: x == w)) * weight[w]) ** 2)
+    shared = F.aggregate(squares, F.lit(0.0), lambda total, square: total + square)
+    return shared >= (SIMILARITY**2 - 1e-6) * (shared + F.size(F.array_except(words, known)) * rarest**2)
+
+
 def own_licences(files: DataFrame) -> DataFrame:
     """``path``, ``licence`` and ``similarity`` of every licence that a file in (path, text) names.
 
@@ -116,7 +128,8 @@ def own_licences(files: DataFrame) -> DataFrame:
     total = files.count()
     rarity = files.select(F.explode(met).alias("word")).groupBy("word").count().select("word", (F.log((total + 1) / (F.col("count") + 1)) + 1).alias("rarity"))
     rarest = float(spark.range(1).select(F.log(F.lit(total + 1.0)) + 1).first()[0])
-    rarity = spark.createDataFrame(rarity.collect(), "word string, rarity double")
+    rarities = {w: rarest for w in known} | dict(map(tuple, rarity.collect()))
+    rarity = spark.createDataFrame(list(rarities.items()), "word string, rarity double")
     asked = _weighted(notices, ["notice", "licence"], rarity, rarest).withColumnRenamed("weight", "wanted")
 
     sentences = (
@@ -124,7 +137,7 @@ def own_licences(files: DataFrame) -> DataFrame:
         .where(F.arrays_overlap("words", F.array(*map(F.lit, _telling(asked)))))
     )
     said = stage(sentences.select("path", F.array_join("words", " ").alias("sentence")).distinct(), "notices")
-    different = said.select("sentence").distinct().withColumn("words", F.split("sentence", " "))
+    different = said.select("sentence").distinct().withColumn("words", F.split("sentence", " ")).where(_can_match(F.col("words"), rarities, rarest))
     matches = (
         _weighted(different, ["sentence"], rarity, rarest).join(F.broadcast(asked), "word")
         .groupBy("sentence", "notice", "licence").agg(F.round(F.sum(F.col("weight") * F.col("wanted")), 9).alias("similarity"))

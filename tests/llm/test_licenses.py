@@ -104,3 +104,12 @@ def test_similarity_is_the_cosine_of_weighted_counts(spark):
     best = {i: max(cosine(s, re.findall(r"[a-z]+|[0-9]+(?:[.][0-9]+)*", notice.lower())) for _, notice in licenses.NOTICES) for i, s in enumerate(split) if s}
     got = {r["path"]: r["similarity"] for r in licenses.own_licences(spark.createDataFrame(files, "path string, text string")).collect()}
     assert got == pytest.approx({f"{i}.txt": s for i, s in best.items() if s >= licenses.SIMILARITY}, abs=1e-8) and "0.txt" in got
+
+
+def test_long_sentences_that_only_touch_on_licences_are_not_compared(spark):
+    # Made-up sentences; the rarities are those of words that few files have.
+    rarity = {w: 3.0 for w in "licensed under the mit license released".split()}
+    long = "licensed under the " + " ".join(f"word{chr(97 + i)}" for i in range(20))
+    texts = ["licensed under the mit license", "released under the mit license today", long, "license " * 30 + "x", "nothing"]
+    df = spark.createDataFrame([(i, t.split()) for i, t in enumerate(texts)], "i int, words array<string>")
+    assert [r[0] for r in df.where(licenses._can_match(df.words, rarity, 4.0)).select("i").orderBy("i").collect()] == [0, 1, 3]
