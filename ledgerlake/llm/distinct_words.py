@@ -25,7 +25,7 @@ def number_words(texts: Sequence[str], cuts: dict[str, str] | None = None) -> tu
         marked = pc.replace_substring_regex(marked, pattern, cut)
     split = pc.split_pattern(marked, BORDER)
     coded = split.flatten().dictionary_encode()
-    words, number, size = coded.dictionary.to_pylist(), coded.indices.to_numpy(), pc.list_value_length(split).to_numpy()
+    words, number, size = coded.dictionary.to_numpy(zero_copy_only=False).tolist(), coded.indices.to_numpy(), pc.list_value_length(split).to_numpy()
     if odd:
         known = {w: n for n, w in enumerate(words)}
         numbers = np.split(number, np.cumsum(size)[:-1])

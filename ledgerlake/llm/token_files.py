@@ -17,6 +17,7 @@ import uuid
 import zlib
 from collections.abc import Iterator, Sequence
 from functools import lru_cache
+from itertools import accumulate, chain
 
 import numpy as np
 import pandas as pd
@@ -63,17 +64,25 @@ class TokenEncoder:
         result = []
         for part in chunks(texts, BATCH_CHARS):
             words, number, size = number_words([t or "" for t in texts[part]], _CUTS)
-            fresh = [w for w in words if w not in self.words]
+            known = list(map(self.words.get, words))
+            fresh = [i for i, ids in enumerate(known) if ids is None]
             if len(self.words) + len(fresh) > CACHED_WORDS:
-                fresh, self.words = words, {}
-            for word, found in zip(fresh, self.model.encode_batch_fast(fresh, add_special_tokens=False)):
-                self.words[word] = np.array(found.ids, "<i4").tobytes()
-            result += join_ids([self.words[w] for w in words], number, size)
+                fresh, self.words = range(len(words)), {}
+            for i, ids in zip(fresh, self._encode_words([words[i] for i in fresh])):
+                known[i] = self.words[words[i]] = ids
+            result += join_ids(known, number, size)
         for i, text in enumerate(texts):
             if text and any(s in text for s in self.special):
                 result[i] = np.array(self.model.encode(text, add_special_tokens=False).ids, "<i4")
         return result
 
+    def _encode_words(self, words: list[str]) -> Iterator[bytes]:
+        """The ids of each word as 32-bit little-endian integers."""
+        found = [e.ids for e in self.model.encode_batch_fast(words, add_special_tokens=False)]
+        packed = np.fromiter(chain.from_iterable(found), "<i4").tobytes()
+        ends = list(accumulate(4 * len(ids) for ids in found))
+        return (packed[start:end] for start, end in zip([0, *ends], ends))
+
 
 @lru_cache(2)
 def token_encoder(path: str) -> TokenEncoder:
