@@ -20,6 +20,7 @@ the same ones.  So a stop at any moment, an empty batch or a restart leaves the
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 from datetime import datetime
+from functools import partial
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -59,7 +60,7 @@ TRANSACTION_RULES = Rules(
     "transaction_id",
     TRANSACTION_ORDER_BY_CATEGORY,
     transaction_ok,
-    transaction_silver_columns,
+    partial(transaction_silver_columns, checked=True),
     SILVER_TRANSACTION_COLUMNS,
 )
 PROFILE_RULES = Rules(

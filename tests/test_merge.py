@@ -112,3 +112,8 @@ def test_files_of_one_batch_update_the_tables_one_after_the_other(spark, scratch
         assert rows(store.silver(after=(1, time))) == rows(want)
         assert rows(store.rollup(totals, after=(1, time))) == rows(rollups.customer_totals(want))
     assert rows(store.rollup(totals)) == rows(rollups.customer_totals(want))
+
+
+def test_the_shape_of_an_amount_is_checked_once(spark):
+    plan = TRANSACTION_RULES.finish(transaction_records(spark, FIRST))._jdf.queryExecution().optimizedPlan().toString()
+    assert plan.count("RLIKE") == 1
