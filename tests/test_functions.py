@@ -1,4 +1,5 @@
 import math
+import re
 
 import pytest
 from pyspark.sql import functions as F
@@ -10,6 +11,7 @@ from ledgerlake.functions import (
     parse_amount,
     parse_timestamp,
     strip_whitespace,
+    transaction_date_ok,
     transaction_date_parts,
 )
 
@@ -125,3 +127,17 @@ def test_parse_timestamp(spark, text, ok):
     df = spark.createDataFrame([(text,)], "d string")
     ts = df.select(parse_timestamp(F.col("d"))).first()[0]
     assert (ts is not None) == ok
+
+
+def test_transaction_date_needs_two_dashes_before_the_first_space(spark):
+    texts = ["2024-01-02", "2024-01-02 03:04:05", "2024-01 -02", " 2024-01-02", "--", "-", "", "2024/01/02", "a\nb-c-d", "2024-01-02-03", "é- -x"]
+    df = spark.createDataFrame([(t,) for t in texts] + [(None,)], "t string")
+    got = dict(df.select("t", transaction_date_ok(F.col("t"))).collect())
+    assert got == {t: t.split(" ")[0].count("-") >= 2 for t in texts} | {None: False}
+
+
+def test_clean_category_leaves_only_plain_words_untouched(spark):
+    texts = ["Books", "Home 2 Go", "a  b", " a", "a ", "a\n", "a\tb", "", " ", "Toys & Games", "a -", "é", " a b"]
+    df = spark.createDataFrame([(t,) for t in texts], "t string")
+    got = dict(df.select("t", clean_category(F.col("t"))).collect())
+    assert got == {t: re.sub(r"[^a-zA-Z0-9\s]", "", t.strip()) for t in texts}
