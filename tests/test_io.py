@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 
 from ledgerlake.plans.storage import delivered_lines, land_lines, land_text_files, read_landed, read_text_landing
 from ledgerlake.schema import SILVER_TRANSACTION_SCHEMA
+from ledgerlake.sources.partition_files import partition_folder
 from ledgerlake.sources.tables import read_partitioned, read_table, write_append, write_overwrite, write_partitioned
 from ledgerlake.sources.text_files import read_text_lines
 from tests.helpers import lines_df
@@ -59,6 +60,26 @@ def test_partitioned_round_trip_keeps_text(spark, scratch_dir):
     assert os.path.isdir(f"{path}/year=2024/month=03/day=05")
 
 
+def test_partition_folders_have_spark_names_and_hold_one_file_each(spark, scratch_dir):
+    values = ["", "a b", "é", *map(chr, range(1, 128))]
+    df = spark.createDataFrame([(n, v) for n, v in enumerate(values)], "n int, v string")
+    df.write.partitionBy("v").parquet(f"{scratch_dir}/spark")
+    names = sorted(name for name in os.listdir(f"{scratch_dir}/spark") if "=" in name)
+    assert sorted(partition_folder("v", v) for v in values) == names
+    write_partitioned(df, f"{scratch_dir}/own", ["v"])
+    assert sorted(name for name in os.listdir(f"{scratch_dir}/own") if "=" in name) == names
+    assert {len(os.listdir(f"{scratch_dir}/own/{name}")) for name in names} == {1}
+    back = read_partitioned(spark, f"{scratch_dir}/own", df.schema, ["v"])
+    assert sorted(map(tuple, back.collect())) == sorted(map(tuple, df.collect()))
+
+
+def test_partitioned_write_of_no_rows_empties_the_folder(spark, scratch_dir):
+    df = spark.createDataFrame([("1", None), ("2", "")], "k string, v string")
+    for rows, count in ((df, 2), (df.where("k = '3'"), 0)):
+        write_partitioned(rows, f"{scratch_dir}/p", ["v"])
+        assert read_partitioned(spark, f"{scratch_dir}/p", df.schema, ["v"]).count() == count
+
+
 def test_text_reader_numbers_lines_across_files_and_splits(spark, scratch_dir):
     folder = f"{scratch_dir}/text"
     os.makedirs(folder)
