@@ -13,6 +13,7 @@ in a folder ``base=<number>``.  Folders are never changed by a merge, only joine
 from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from ledgerlake.sources.files import child_names, path_exists
@@ -65,7 +66,8 @@ class BatchTable:
         """The rows of all batches, or of those from ``since`` on and below ``before``."""
         folders = [f"{self.path}/{name}" for name in self.folders(before, since)]
         if not folders:
-            return self.spark.createDataFrame([], self.schema)
+            # No rows, as the optimizer can tell: it drops the joins and shuffles that would read them.
+            return self.spark.range(1).where("false").select(*(F.lit(None).cast(f.dataType).alias(f.name) for f in self.schema))
         return self.spark.read.schema(self.schema).parquet(*folders)
 
     def read_batch(self, batch: int) -> DataFrame:

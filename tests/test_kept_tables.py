@@ -27,6 +27,14 @@ def test_folders_read_grow_with_the_logarithm_of_the_batches(spark, scratch_dir)
     assert again.read(before=FAN).agg(F.sum("v")).first()[0] == sum(range(FAN))
 
 
+def test_a_table_without_batches_costs_no_join(spark, scratch_dir, capsys):
+    table = BatchTable(spark, f"{scratch_dir}/t", T.StructType([T.StructField("v", T.LongType())]))
+    assert table.read().schema == table.schema and table.read().count() == 0
+    table.read().join(spark.range(5).withColumnRenamed("id", "v"), "v", "left_semi").explain()
+    plan = capsys.readouterr().out
+    assert "Join" not in plan and "Exchange" not in plan
+
+
 def test_a_stopped_write_leaves_the_named_table(spark):
     create_database(spark, "shop")
     replace_named_table(spark.range(3), "shop", "t")
