@@ -22,13 +22,13 @@ from ledgerlake.sources.files import locate, task_storage
 
 #: Characters that Spark writes as %XX in the names of partition folders.
 _ESCAPED = re.compile(r"""[\x01-\x1f\x7f"#%'*/:=?\\{\[\]^]""")
-_NO_VALUE = "__HIVE_DEFAULT_PARTITION__"
+NO_VALUE = "__HIVE_DEFAULT_PARTITION__"
 
 
 def partition_folder(column: str, value: str) -> str:
     """The name that Spark gives the folder of a partition value."""
     column, text = (_ESCAPED.sub(lambda c: f"%{ord(c[0]):02X}", part) for part in (column, value))
-    return f"{column}={text or _NO_VALUE}"
+    return f"{column}={text or NO_VALUE}"
 
 
 def _by_folder(batches: Iterable[pa.RecordBatch], columns: Sequence[str]) -> Iterator[tuple[str, pa.RecordBatch]]:

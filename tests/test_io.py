@@ -73,6 +73,16 @@ def test_partition_folders_have_spark_names_and_hold_one_file_each(spark, scratc
     assert sorted(map(tuple, back.collect())) == sorted(map(tuple, df.collect()))
 
 
+def test_reading_many_folders_needs_no_partition_discovery(spark, scratch_dir, capsys):
+    df = spark.createDataFrame([("1", "+%2B 5"), ("2", "%")], "k string, v string")
+    write_partitioned(df, f"{scratch_dir}/v=1/p", ["v"])
+    back = read_partitioned(spark, f"{scratch_dir}/v=1/p", df.schema, ["v"])
+    assert sorted(map(tuple, back.collect())) == [("1", "+%2B 5"), ("2", "%")]
+    back.explain()
+    assert "PartitionFilters: []" in (plan := capsys.readouterr().out) and "ReadSchema: struct<k:string>" in plan
+    assert back.where("v = '%'").count() == 1
+
+
 def test_partitioned_write_of_no_rows_empties_the_folder(spark, scratch_dir):
     df = spark.createDataFrame([("1", None), ("2", "")], "k string, v string")
     for rows, count in ((df, 2), (df.where("k = '3'"), 0)):
